@@ -47,7 +47,8 @@ features AS (
   SELECT dataset_id, domain, entity_ref, metric_name, count(*) AS obs_count,
          avg(metric_value) AS avg_value, stddev_samp(metric_value) AS std_value,
          min(metric_value) AS min_value, max(metric_value) AS max_value,
-         arg_max(metric_value, x) AS last_value, regr_slope(metric_value, x) AS trend_slope
+         arg_max(metric_value, x) AS last_value,
+         CASE WHEN count(*) >= 2 THEN regr_slope(metric_value, x) END AS trend_slope
   FROM ordered GROUP BY ALL
 )"""
 
@@ -167,7 +168,7 @@ res AS (
   FROM fit f JOIN filled g USING (dataset_id, domain, metric_name) GROUP BY ALL
 ),
 fc AS (
-  SELECT f.dataset_id, f.domain, f.metric_name, CAST(f.last_day + h AS DATE) AS forecast_date,
+  SELECT f.dataset_id, f.domain, f.metric_name, CAST(f.last_day + CAST(h AS INTEGER) AS DATE) AS forecast_date,
          f.a + f.b * (f.n - 1 + h) AS forecast_value, r.s
   FROM fit f JOIN res r USING (dataset_id, domain, metric_name), range(1, 8) t(h)
 ),
@@ -252,9 +253,9 @@ WHERE abs((p.value - s.mu) / s.sd) >= 2.5
 """
 
 RISK_CORE = FEATURE_ALERTS_CORE + """,
-ent AS (
+rent AS (
   SELECT dataset_id, domain, entity_ref AS entity_id,
-         coalesce(avg(trend_slope), 0) AS S, coalesce(avg(std_value), 0) AS D, coalesce(avg(avg_value), 0) AS A
+         coalesce(avg(trend_slope), 0) AS slope_m, coalesce(avg(std_value), 0) AS std_m, coalesce(avg(avg_value), 0) AS avg_m
   FROM features WHERE domain IN ('assets', 'maintenance') GROUP BY ALL
 ),
 aw AS (
@@ -264,10 +265,10 @@ aw AS (
 ),
 comp AS (
   SELECT e.dataset_id, e.domain, e.entity_id,
-         CASE WHEN e.domain = 'assets' THEN greatest(-S, 0) ELSE greatest(S, 0) END AS trend,
-         CASE WHEN abs(A) < 1e-9 THEN 1.0 ELSE abs(D) / abs(A) END AS vol,
+         CASE WHEN e.domain = 'assets' THEN greatest(-slope_m, 0.0) ELSE greatest(slope_m, 0.0) END AS trend,
+         CASE WHEN abs(avg_m) < 1e-9 THEN 1.0 ELSE abs(std_m) / abs(avg_m) END AS vol,
          coalesce(aw.anom, 0) AS anom
-  FROM ent e LEFT JOIN aw USING (dataset_id, domain, entity_id)
+  FROM rent e LEFT JOIN aw USING (dataset_id, domain, entity_id)
 ),
 b AS (
   SELECT domain, min(trend) t0, max(trend) t1, min(vol) v0, max(vol) v1, min(anom) a0, max(anom) a1
