@@ -207,3 +207,53 @@ def domain_intelligence_rollup(metrics: DataFrame, forecasts: DataFrame, alerts:
         (-F.col("risk_score")).alias("neg_score"), "entity_id", "risk_score", "risk_level")))
         .alias("risks"))
     return cur.join(fut, key, "full_outer").join(al, key, "full_outer").join(rk, key, "full_outer")
+
+
+def domain_scores(risks: DataFrame) -> DataFrame:
+    """Per (dataset, domain): 0.7 mean + 0.3 max of entity risk scores, clamped to 0..100."""
+    return (risks.groupBy("dataset_id", "domain")
+            .agg(F.avg("risk_score").alias("_m"), F.max("risk_score").alias("_x"))
+            .select("dataset_id", "domain",
+                    F.least(F.greatest(0.7 * F.col("_m") + 0.3 * F.col("_x"), F.lit(0.0)),
+                            F.lit(100.0)).alias("domain_score")))
+
+
+def executive_summary(datasets: DataFrame, index: DataFrame, counters: DataFrame, scores: DataFrame,
+                      alerts_top: DataFrame, risks_top: DataFrame, headlines: DataFrame,
+                      insights: DataFrame, n_insights: int = 3) -> DataFrame:
+    """One executive record per dataset assembled from bounded per-dataset parts.
+
+    Every nested list is already bounded (eight domains, top-8 alerts, top-5
+    risks, five headlines, top-3 insights) before it is collected.
+    """
+    def nest(df: DataFrame, name: str, order_cols: list[str], fields: list[str]) -> DataFrame:
+        return df.groupBy("dataset_id").agg(
+            F.sort_array(F.collect_list(F.struct(*order_cols, *fields))).alias("_l")) \
+            .select("dataset_id", F.transform("_l", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name))
+
+    parts = [
+        nest(counters, "domains", ["domain_order"], ["domain", "alerts", "high_alerts", "at_risk"]),
+        nest(scores, "domain_scores", ["domain"], ["domain_score"]),
+        nest(alerts_top.withColumnRenamed("rank", "alert_rank"), "top_alerts", ["alert_rank"],
+             ["domain", "entity_id", "metric_name", "anomaly_date", "severity", "observed_value", "expected_value"]),
+        nest(risks_top.withColumnRenamed("rank", "risk_rank"), "top_risks", ["risk_rank"],
+             ["domain", "entity_id", "risk_score", "risk_level", "trend_slope"]),
+        nest(headlines, "headline_forecasts", ["metric_name", "domain"],
+             ["last_value", "forecast_value", "pct_change", "dates", "values"]),
+        nest(insights.where(F.col("rank") <= n_insights).withColumnRenamed("rank", "insight_rank"),
+             "top_insights", ["insight_rank"], ["root", "score", "is_loop", "narrative", "recommendation"]),
+    ]
+    a = F.col("alerts_total")
+    out = datasets.select("dataset_id", "business_name", "industry").join(index, "dataset_id", "left")
+    totals = counters.groupBy("dataset_id").agg(F.sum("alerts").alias("alerts_total"),
+                                                F.sum("high_alerts").alias("high_alerts_total"),
+                                                F.sum("at_risk").alias("entities_at_risk"))
+    out = out.join(totals, "dataset_id", "left")
+    for p in parts:
+        out = out.join(p, "dataset_id", "left")
+    return out.select("dataset_id", "business_name", "industry", "risk_index",
+                      F.coalesce("band", F.lit("No signal")).alias("band"), "mean_score", "peak_score",
+                      "peak_domain", F.coalesce(a, F.lit(0)).alias("open_alerts"),
+                      F.coalesce("high_alerts_total", F.lit(0)).alias("high_alerts"),
+                      F.coalesce("entities_at_risk", F.lit(0)).alias("entities_at_risk"),
+                      "domains", "domain_scores", "top_alerts", "top_risks", "headline_forecasts", "top_insights")

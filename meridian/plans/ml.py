@@ -6,7 +6,7 @@ results partitioned by dataset and domain and append a model-registry row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,43 +15,58 @@ from meridian.operators import anomaly as N
 from meridian.operators import risk as R
 from meridian.operators import series as S
 from meridian.sources.store import append_rows, registry_row, replace_partitions
+from meridian.session import ensure_checkpoint_dir
 from meridian.sources.tables import load_datasets, load_readings
 
 
-@dataclass
 class ModelInputs:
-    """The derived tables the model outputs build on, for one scope."""
-
-    readings: DataFrame
-    datasets: DataFrame
-
-    @property
+    """The derived tables the model outputs build on, for one scope.
+
+    Each table is built once per job and its lineage is cut with ``checkpoint()``
+    into the session's checkpoint folder, so composite reports (board, signals,
+    executive record) reuse stored results instead of re-planning the whole
+    chain from readings for every reference.
+    """
+
+    def __init__(self, readings: DataFrame, datasets: DataFrame, materialize: bool = True):
+        self.readings = readings
+        self.datasets = datasets
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self._materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
+    @cached_property
     def features(self) -> DataFrame:
-        return A.entity_features(self.readings, self.datasets)
+        return self._keep(A.entity_features(self.readings, self.datasets))
 
-    @property
+    @cached_property
     def zscore(self) -> DataFrame:
-        return N.anomaly_zscore(self.readings, self.datasets)
+        return self._keep(N.anomaly_zscore(self.readings, self.datasets))
 
-    @property
+    @cached_property
     def feature_alerts(self) -> DataFrame:
-        return N.feature_level_anomalies(self.features, self.zscore)
+        return self._keep(N.feature_level_anomalies(self.features, self.zscore))
 
-    @property
+    @cached_property
     def alerts(self) -> DataFrame:
         return N.alerts(self.zscore, self.feature_alerts)
 
-    @property
+    @cached_property
     def forecasts(self) -> DataFrame:
-        return S.forecast_linear(self.readings, self.datasets)
+        return self._keep(S.forecast_linear(self.readings, self.datasets))
 
-    @property
+    @cached_property
     def risk(self) -> DataFrame:
-        return R.risk_scores(self.features, self.alerts)
+        return self._keep(R.risk_scores(self.features, self.alerts))
 
 
-def model_inputs(spark: SparkSession, base: str, dataset_ids: list[int] | None = None) -> ModelInputs:
-    return ModelInputs(load_readings(spark, base, dataset_ids), load_datasets(spark, base))
+def model_inputs(spark: SparkSession, base: str, dataset_ids: list[int] | None = None,
+                 materialize: bool = True) -> ModelInputs:
+    return ModelInputs(load_readings(spark, base, dataset_ids), load_datasets(spark, base), materialize)
 
 
 def gap_filled_series(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +74,7 @@ def gap_filled_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_linear(spark: SparkSession, base: str) -> DataFrame:
-    return model_inputs(spark, base).forecasts
+    return model_inputs(spark, base, materialize=False).forecasts
 
 
 def forecast_smoothing(spark: SparkSession, base: str) -> DataFrame:
@@ -73,11 +88,11 @@ def forecast_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def anomaly_zscore(spark: SparkSession, base: str) -> DataFrame:
-    return model_inputs(spark, base).zscore
+    return model_inputs(spark, base, materialize=False).zscore
 
 
 def feature_level_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return model_inputs(spark, base).feature_alerts
+    return model_inputs(spark, base, materialize=False).feature_alerts
 
 
 def entity_anomaly_zscore(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +104,7 @@ def anomaly_isolation_forest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def anomaly_detection_job(spark: SparkSession, base: str) -> DataFrame:
-    m = model_inputs(spark, base)
+    m = model_inputs(spark, base, materialize=False)
     return N.anomaly_job(m.readings, m.features)
 
 

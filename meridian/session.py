@@ -24,6 +24,8 @@ def build_session(app_name: str = "meridian", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.memory", "16g")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -41,10 +43,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Use the configured checkpoint folder; set one only when none is set.
+
+    Without an explicit ``fallback`` the folder goes under the session's
+    warehouse location, which on a cluster is shared storage like the tables.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if fallback is None:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        fallback = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
