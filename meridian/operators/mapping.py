@@ -27,10 +27,10 @@ def mapping_validation(entries: DataFrame) -> DataFrame:
             .when((F.col("role") == "metric") & (F.col("metric_name").isNull() | (F.col("metric_name") == "")),
                   "missing_metric_name"))
     message = (F.when(code == "missing_column_name", F.concat(F.lit("entry "), pos, F.lit(": column_name is missing")))
-               .when(code == "invalid_role", F.concat(F.lit("entry "), pos, F.lit(": role '"),
-                                                      F.coalesce("role", F.lit("")), F.lit("' is not metric, entity or skip")))
-               .when(code == "invalid_domain", F.concat(F.lit("entry "), pos, F.lit(": domain '"),
-                                                        F.coalesce("domain", F.lit("")), F.lit("' is not a known domain")))
+               .when(code == "invalid_role", F.concat(F.lit("entry "), pos, F.lit(": role "),
+                                                      F.coalesce("role", F.lit("")), F.lit(" is not metric, entity or skip")))
+               .when(code == "invalid_domain", F.concat(F.lit("entry "), pos, F.lit(": domain "),
+                                                        F.coalesce("domain", F.lit("")), F.lit(" is not a known domain")))
                .when(code == "missing_metric_name", F.concat(F.lit("entry "), pos, F.lit(": metric needs a metric_name"))))
     return (df.withColumn("code", code).where(F.col("code").isNotNull())
             .select("mapping_id", "dataset_id", "config_version", "position", "column_name", "code",

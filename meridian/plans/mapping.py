@@ -33,7 +33,3 @@ def feature_records(spark: SparkSession, base: str) -> DataFrame:
 def unknown_domain_buckets(spark: SparkSession, base: str) -> DataFrame:
     return M.unknown_domain_buckets(read_table(spark, base, "readings"), read_table(spark, base, "mapping_entries"))
 
-
-def mapping_validation_codes(spark: SparkSession, base: str) -> DataFrame:
-    """Validation rows without the free-text message (for comparison with the statement)."""
-    return mapping_validation(spark, base).drop("message")

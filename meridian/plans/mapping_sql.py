@@ -22,8 +22,14 @@ cur AS (
   USING (dataset_id, config_version)
 )"""
 
-MAPPING_VALIDATION_CODES_SQL = "WITH " + VALIDATION + """
-SELECT mapping_id, dataset_id, config_version, position, column_name, code FROM bad
+MAPPING_VALIDATION_SQL = "WITH " + VALIDATION + """
+SELECT mapping_id, dataset_id, config_version, position, column_name, code,
+       CASE code
+         WHEN 'missing_column_name' THEN 'entry ' || position || ': column_name is missing'
+         WHEN 'invalid_role' THEN 'entry ' || position || ': role ' || coalesce(role, '') || ' is not metric, entity or skip'
+         WHEN 'invalid_domain' THEN 'entry ' || position || ': domain ' || coalesce(domain, '') || ' is not a known domain'
+         ELSE 'entry ' || position || ': metric needs a metric_name' END AS message
+FROM bad
 """
 
 CURRENT_MAPPING_CONFIG_SQL = "WITH " + VALIDATION + """
