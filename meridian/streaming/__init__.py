@@ -1,0 +1,139 @@
+"""Structured Streaming jobs: incremental file-drop ingestion and the live daily trend."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meridian.functions import utc_day
+from meridian.operators import uploads as U
+from meridian.plans.uploads import Onboarding
+from meridian.session import ensure_checkpoint_dir
+from meridian.sources.store import replace_partitions
+from meridian.sources.tables import clean_readings, table_path
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the session's shared checkpoint folder."""
+    root = ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_reader(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming scan of a Parquet table folder (or of one Parquet file inside a folder)."""
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+LEDGER_SCHEMA = ("file_name string, received_at timestamp, business_name string, status string, "
+                 "data_lines long, readings_written long, dataset_id long, batch_id long")
+
+
+def file_drop_ingestion(spark: SparkSession, lines_path: str, datasets: DataFrame, out_dir: str,
+                        checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest newly arrived CSV drops (held as lines) once each, and return the per-file ledger.
+
+    The stream discovers lines as they land; each micro-batch onboards the files it
+    holds that the ledger has not seen (a left anti-join, so a replayed batch loads
+    nothing twice), writes their readings partitioned by dataset and domain, and
+    appends one ledger row per file.  Source offsets live in ``checkpoint``, so a
+    stopped job resumes where it left off.  Processed files are recorded as
+    archived in the ledger; the landing table itself is never modified.
+    """
+    checkpoint = checkpoint or f"{out_dir.rstrip('/')}/_checkpoint"
+    ledger_path = f"{out_dir.rstrip('/')}/ledger"
+    stream = stream_reader(spark, lines_path, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+        fresh = batch.join(ledger.select("file_name"), "file_name", "left_anti")
+        if fresh.isEmpty():
+            return
+        fresh = fresh.persist()
+        known = datasets.select("dataset_id").unionByName(ledger.select("dataset_id"))
+        ob = Onboarding(fresh, known)
+        readings = ob.readings()
+        replace_partitions(readings.drop("file_name"), f"{out_dir.rstrip('/')}/readings")
+        ids = U.assign_dataset_ids(ob.loadable_files(), known)
+        written = readings.groupBy("file_name").agg(F.count(F.lit(1)).alias("readings_written"))
+        rows = (ob.checks.join(written, "file_name", "left").join(ids, "file_name", "left")
+                .select("file_name", "received_at", U.business_name(F.col("file_name")).alias("business_name"),
+                        "status", "data_lines",
+                        F.coalesce("readings_written", F.lit(0)).cast("long").alias("readings_written"),
+                        "dataset_id", F.lit(int(batch_id)).cast("long").alias("batch_id")))
+        rows.write.mode("append").parquet(ledger_path)
+        fresh.unpersist()
+
+    query = (stream.writeStream.foreachBatch(process)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(ledger_path).select(
+        "file_name", "received_at", "business_name", "status", "data_lines", "readings_written")
+
+
+def ingestion_run_summary(ledger: DataFrame) -> DataFrame:
+    """Run summary over a ledger: files, accepted files, rows and distinct businesses."""
+    return ledger.agg(F.count(F.lit(1)).alias("files"),
+                      F.count_if(F.col("status") == "ok").alias("accepted"),
+                      F.sum("readings_written").alias("rows"),
+                      F.countDistinct("business_name").alias("businesses"))
+
+
+TREND_COLUMNS = ["dataset_id", "domain", "metric_name", "day", "row_count", "sum_value", "avg_value"]
+
+
+def streaming_daily_trend(spark: SparkSession, readings_path: str, out_path: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the daily trend up to date from readings arriving as a stream.
+
+    Counts and sums are kept in streaming state per (dataset, domain, metric, day);
+    the average is sum over the number of non-null values, so the state merges
+    exactly whatever the arrival order.  Each micro-batch writes the complete
+    trend table, and the checkpoint makes a restart resume without counting any
+    reading twice.  Late readings (up to weeks after their day) simply update
+    their day's group.
+    """
+    rows = clean_readings(stream_reader(spark, readings_path, max_files_per_trigger)).where(F.col("recorded_at").isNotNull())
+    agg = (rows.withColumn("day", utc_day("recorded_at"))
+           .groupBy("dataset_id", "domain", "metric_name", "day")
+           .agg(F.count(F.lit(1)).alias("row_count"), F.sum("metric_value").alias("sum_value"),
+                F.count("metric_value").alias("_valued")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
+                      .alias("avg_value"))
+         .write.mode("overwrite").partitionBy("dataset_id").parquet(out_path))
+
+    query = (agg.writeStream.outputMode("complete").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(out_path).select(*TREND_COLUMNS)
+
+
+def file_drop_ingestion_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the file-drop ingestion over the stored drops into a fresh folder and return its ledger."""
+    from meridian.sources.tables import read_table
+    out = scratch_dir(spark, "file-drop")
+    return file_drop_ingestion(spark, table_path(base, "upload_lines"), read_table(spark, base, "datasets"), out)
+
+
+def streaming_daily_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming daily trend over the stored readings into a fresh folder."""
+    out = scratch_dir(spark, "stream-trend")
+    return streaming_daily_trend(spark, table_path(base, "readings"), f"{out}/daily_trend", f"{out}/_checkpoint")
