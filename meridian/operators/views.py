@@ -13,7 +13,8 @@ from meridian.functions import severity_rank
 from meridian.model import DOMAINS
 from meridian.operators.analytics import METRIC_KEY, daily_points
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def ml_overview(datasets: DataFrame, forecasts: DataFrame, alerts: DataFrame, risks: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def ml_overview(datasets: DataFrame, forecasts: DataFrame, alerts: DataFrame, ri
     return (datasets.select("dataset_id").join(per, "dataset_id", "left")
             .select("dataset_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                     for c in ("forecasts", "anomalies", "risks", "high_risks")],
-                    F.coalesce("domains", EMPTY_STRINGS).alias("domains")))
+                    F.coalesce("domains", empty_strings()).alias("domains")))
 
 
 def severity_counts(alerts: DataFrame) -> DataFrame:
@@ -174,8 +175,8 @@ def active_domains(datasets: DataFrame, risks: DataFrame, alerts: DataFrame, fea
         F.sort_array(F.collect_list("domain")).alias("active_domains"),
         F.sort_array(F.collect_list(F.when(F.col("is_risk"), F.col("domain")))).alias("insight_domains"))
     return (datasets.select("dataset_id").join(per, "dataset_id", "left")
-            .select("dataset_id", F.coalesce("active_domains", EMPTY_STRINGS).alias("active_domains"),
-                    F.coalesce("insight_domains", EMPTY_STRINGS).alias("insight_domains")))
+            .select("dataset_id", F.coalesce("active_domains", empty_strings()).alias("active_domains"),
+                    F.coalesce("insight_domains", empty_strings()).alias("insight_domains")))
 
 
 def _top_per_domain(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -257,3 +258,44 @@ def executive_summary(datasets: DataFrame, index: DataFrame, counters: DataFrame
                       F.coalesce("high_alerts_total", F.lit(0)).alias("high_alerts"),
                       F.coalesce("entities_at_risk", F.lit(0)).alias("entities_at_risk"),
                       "domains", "domain_scores", "top_alerts", "top_risks", "headline_forecasts", "top_insights")
+
+
+def series_movement(readings: DataFrame) -> DataFrame:
+    """Per daily series: first and last valid average, direction (±2 %) and relative movement."""
+    pts = daily_points(readings).where(F.col("avg_value").isNotNull())
+    agg = pts.groupBy(*METRIC_KEY).agg(F.min_by("avg_value", "day").alias("start_value"),
+                                       F.max_by("avg_value", "day").alias("end_value"))
+    s, e = F.col("start_value"), F.col("end_value")
+    change = F.when(s != 0, (e - s) / F.abs(s))
+    direction = (F.when(s.isNull() | e.isNull(), "unknown")
+                 .when(s == 0, F.when(e > 0, "rising").when(e < 0, "falling").otherwise("flat"))
+                 .when(change > 0.02, "rising").when(change < -0.02, "falling").otherwise("flat"))
+    movement = F.when(s == 0, F.abs(e)).otherwise(F.abs((e - s) / s))
+    return agg.select(*METRIC_KEY, "start_value", "end_value", (change * 100).alias("change_pct"),
+                      direction.alias("direction"), movement.alias("movement"))
+
+
+def trend_movement(readings: DataFrame, k: int = 4) -> DataFrame:
+    """Per dataset: the strongest-moving series and other domains' series moving opposite or together.
+
+    The anchor is the series with the largest relative movement (domain, metric
+    break ties); every moving series of another domain goes to ``opposite`` or
+    ``together`` by its direction, and the ``k`` strongest of each are kept.
+    """
+    mv = series_movement(readings)
+    anchor = mv.groupBy("dataset_id").agg(F.min_by(F.struct("domain", "metric_name", "direction"),
+                                                   F.struct(-F.col("movement"), F.col("domain"), F.col("metric_name")))
+                                          .alias("_a"))
+    anchor = anchor.select("dataset_id", F.col("_a.domain").alias("_ad"), F.col("_a.metric_name").alias("_am"),
+                           F.col("_a.direction").alias("_adir"))
+    j = mv.join(anchor, "dataset_id")
+    is_anchor = (F.col("domain") == F.col("_ad")) & (F.col("metric_name") == F.col("_am"))
+    moving = F.col("direction").isin("rising", "falling") & F.col("_adir").isin("rising", "falling")
+    role = (F.when(is_anchor, "anchor")
+            .when((F.col("domain") != F.col("_ad")) & moving,
+                  F.when(F.col("direction") != F.col("_adir"), "opposite").otherwise("together")))
+    tagged = j.withColumn("role", role).where(F.col("role").isNotNull())
+    w = Window.partitionBy("dataset_id", "role").orderBy(F.col("movement").desc(), "domain", "metric_name")
+    return (tagged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("dataset_id", "role", F.col("rank").cast("int"), "domain", "metric_name", "start_value",
+                    "end_value", "change_pct", "direction", "movement"))

@@ -308,3 +308,7 @@ SELECT dataset_id, risk_index,
        round(m, 1) AS mean_score, round(x, 1) AS peak_score, peak_domain, domain_count
 FROM idx
 """
+
+STREAMING_DAILY_TREND_SQL = "WITH " + DAILY + """
+SELECT dataset_id, domain, metric_name, day, row_count, sum_value, avg_value FROM daily
+"""

@@ -63,3 +63,7 @@ def active_domains(spark: SparkSession, base: str) -> DataFrame:
 def domain_intelligence_rollup(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
     return V.domain_intelligence_rollup(A.domain_metrics(m.readings, m.datasets), m.forecasts, m.alerts, m.risk)
+
+
+def trend_movement(spark: SparkSession, base: str) -> DataFrame:
+    return V.trend_movement(load_readings(spark, base))
