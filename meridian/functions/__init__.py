@@ -74,3 +74,14 @@ def token_estimate(text: str | Column) -> Column:
 def median(c: str | Column) -> Column:
     """Exact median (mean of the two middle values for an even count)."""
     return F.median(col_(c))
+
+
+def spread_groups(df, keys: list[str]):
+    """Hash-partition rows by ``keys`` over every core before a pandas group operator.
+
+    Grouped pandas kernels are CPU-bound while their input is small, so adaptive
+    execution would otherwise coalesce the shuffle into very few tasks; an explicit
+    partition count keeps every core busy and the group-by reuses this partitioning.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism) * 2
+    return df.repartition(n, *keys)

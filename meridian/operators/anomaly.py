@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meridian.functions import z_severity
+from meridian.functions import spread_groups, z_severity
 from meridian.operators.analytics import METRIC_KEY, daily_points, label_with_business
 
 Z_CUT = 2.5
@@ -105,30 +105,38 @@ def isolation_scores(x: np.ndarray, n_trees: int = 100, seed: int = 42, max_samp
     """Isolation-forest anomaly scores of 1-D values (higher = more isolated, 0..1).
 
     Each tree isolates a random subsample by random split points between the
-    current minimum and maximum; a point's score is ``2 ** (-E[h] / c(psi))``.
+    node's minimum and maximum; a point's score is ``2 ** (-E[h] / c(psi))``.
+    In one dimension every node holds a contiguous range of the sorted sample and
+    of the sorted data, so a node is four indexes and a split is two binary
+    searches.
     """
     x = np.asarray(x, dtype=float)
     n = len(x)
+    order = np.argsort(x, kind="stable")
+    xs = x[order]
     rng = np.random.default_rng(seed)
     psi = min(max_samples, n)
     limit = int(np.ceil(np.log2(max(psi, 2))))
     depth = np.zeros(n)
     for _ in range(n_trees):
-        sample = x[rng.choice(n, size=psi, replace=False)]
-        nodes = [(sample, np.arange(n), 0)]
-        while nodes:
-            vals, idx, d = nodes.pop()
-            if len(idx) == 0:
+        sample = np.sort(x[rng.choice(n, size=psi, replace=False)])
+        stack = [(0, psi, 0, n, 0)]
+        while stack:
+            a, b, c, d, dep = stack.pop()
+            if c >= d:
                 continue
-            if d >= limit or len(vals) <= 1 or vals.min() == vals.max():
-                depth[idx] += d + _c_factor(len(vals))
+            size = b - a
+            if dep >= limit or size <= 1 or sample[a] == sample[b - 1]:
+                depth[c:d] += dep + _c_factor(size)
                 continue
-            cut = rng.uniform(vals.min(), vals.max())
-            xi = x[idx]
-            nodes.append((vals[vals < cut], idx[xi < cut], d + 1))
-            nodes.append((vals[vals >= cut], idx[xi >= cut], d + 1))
-    mean_depth = depth / n_trees
-    return np.power(2.0, -mean_depth / _c_factor(psi))
+            cut = rng.uniform(sample[a], sample[b - 1])
+            m = a + int(np.searchsorted(sample[a:b], cut, side="left"))
+            k = c + int(np.searchsorted(xs[c:d], cut, side="left"))
+            stack.append((a, m, c, k, dep + 1))
+            stack.append((m, b, k, d, dep + 1))
+    scores = np.empty(n)
+    scores[order] = np.power(2.0, -(depth / n_trees) / _c_factor(psi))
+    return scores
 
 
 FOREST_SCHEMA = ("dataset_id long, domain string, metric_name string, anomaly_date date, "
@@ -163,7 +171,7 @@ def anomaly_isolation_forest(readings: DataFrame, contamination: float = 0.1, n_
     pts = metric_points(readings)
     lengths = pts.groupBy(*METRIC_KEY).agg(F.count(F.lit(1)).alias("_n"))
     eligible = pts.join(lengths.where(F.col("_n") >= MIN_POINTS_FOREST), METRIC_KEY, "left_semi")
-    flags = eligible.groupBy(*METRIC_KEY).applyInPandas(
+    flags = spread_groups(eligible, METRIC_KEY).groupBy(*METRIC_KEY).applyInPandas(
         lambda pdf: _forest_group(pdf, contamination, n_trees), FOREST_SCHEMA)
     return flags.join(series_entity(readings), METRIC_KEY, "left").select(*ALERT_COLUMNS)
 

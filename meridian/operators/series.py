@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.functions import spread_groups
 from meridian.operators.analytics import METRIC_KEY, daily_points, label_with_business
 
 HORIZON = 7
@@ -80,34 +81,49 @@ def forecast_linear(readings: DataFrame, datasets: DataFrame, min_days: int = 3,
     return label_with_business(out, datasets).select(*FORECAST_COLUMNS)
 
 
+def _holt_sse(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
+    """One-step errors of additive-trend smoothing for many (alpha, beta) pairs at once."""
+    level = np.full(alpha.shape, y[0])
+    trend = np.full(alpha.shape, y[1] - y[0])
+    sse = np.zeros(alpha.shape)
+    for t in range(1, len(y)):
+        err = y[t] - (level + trend)
+        sse += err * err
+        new_level = alpha * y[t] + (1 - alpha) * (level + trend)
+        trend = beta * (new_level - level) + (1 - beta) * trend
+        level = new_level
+    return sse, level, trend
+
+
 def holt_fit(y: np.ndarray) -> tuple[float, float, float, float, np.ndarray]:
     """Additive-trend exponential smoothing fitted by least squares of one-step errors.
 
     Returns (alpha, beta, final level, final trend, one-step residuals).  A coarse
-    grid over (alpha, beta) is refined once around the best point; the start
-    level and trend are the first value and the first difference.
+    grid over (alpha, beta) is refined once around the best point, every grid
+    evaluated as one vector pass over the series; the start level and trend are
+    the first value and the first difference.
     """
     y = np.asarray(y, dtype=float)
-
-    def run(alpha: float, beta: float):
-        level, trend = y[0], y[1] - y[0]
-        resid = np.empty(len(y) - 1)
-        for t in range(1, len(y)):
-            pred = level + trend
-            resid[t - 1] = y[t] - pred
-            new_level = alpha * y[t] + (1 - alpha) * (level + trend)
-            trend = beta * (new_level - level) + (1 - beta) * trend
-            level = new_level
-        return float(np.dot(resid, resid)), level, trend, resid
-
     grid = np.linspace(0.05, 0.95, 10)
-    best = min(((run(a, b)[0], a, b) for a in grid for b in grid))
+    a, b = (g.ravel() for g in np.meshgrid(grid, grid))
+    sse, _, _ = _holt_sse(y, a, b)
+    best = int(np.argmin(sse))
     step = grid[1] - grid[0]
-    fine_a = np.clip(np.linspace(best[1] - step, best[1] + step, 7), 0.01, 0.99)
-    fine_b = np.clip(np.linspace(best[2] - step, best[2] + step, 7), 0.01, 0.99)
-    best = min([best] + [(run(a, b)[0], a, b) for a in fine_a for b in fine_b])
-    _, level, trend, resid = run(best[1], best[2])
-    return best[1], best[2], level, trend, resid
+    fa = np.clip(np.linspace(a[best] - step, a[best] + step, 7), 0.01, 0.99)
+    fb = np.clip(np.linspace(b[best] - step, b[best] + step, 7), 0.01, 0.99)
+    a2, b2 = (g.ravel() for g in np.meshgrid(fa, fb))
+    a2, b2 = np.r_[a[best], a2], np.r_[b[best], b2]
+    sse2, _, _ = _holt_sse(y, a2, b2)
+    k = int(np.argmin(sse2))
+    alpha, beta = float(a2[k]), float(b2[k])
+    level, trend = y[0], y[1] - y[0]
+    resid = np.empty(len(y) - 1)
+    for t in range(1, len(y)):
+        resid[t - 1] = y[t] - (level + trend)
+        new_level = alpha * y[t] + (1 - alpha) * (level + trend)
+        trend = beta * (new_level - level) + (1 - beta) * trend
+        level = new_level
+    return alpha, beta, level, trend, resid
 
 
 SMOOTHING_SCHEMA = ("dataset_id long, domain string, metric_name string, forecast_date date, "
@@ -145,7 +161,7 @@ def forecast_smoothing(readings: DataFrame, datasets: DataFrame, min_days: int =
     series = gap_filled_series(readings)
     lengths = series.groupBy(*METRIC_KEY).agg(F.count(F.lit(1)).alias("n"))
     eligible = series.join(lengths.where(F.col("n") >= min_days), METRIC_KEY, "left_semi")
-    out = (eligible.select(*METRIC_KEY, "day", "value")
+    out = (spread_groups(eligible.select(*METRIC_KEY, "day", "value"), METRIC_KEY)
            .groupBy(*METRIC_KEY)
            .applyInPandas(lambda pdf: _smooth_group(pdf, horizon), SMOOTHING_SCHEMA))
     return label_with_business(out, datasets).select(*FORECAST_COLUMNS)
