@@ -18,9 +18,14 @@ ENTITY_KEY = ["dataset_id", "domain", "entity_ref", "metric_name"]
 
 
 def label_with_business(df: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Left-join business name and industry by dataset_id (null when absent)."""
+    """Left-join business name and industry by dataset_id (null when absent).
+
+    No broadcast hint: the dataset dimension is usually tiny and the planner
+    (and adaptive execution, on the measured size) broadcasts it; should it ever
+    grow past the threshold the join falls back to a shuffle join by itself.
+    """
     labels = datasets.select("dataset_id", "business_name", "industry")
-    return df.join(F.broadcast(labels), "dataset_id", "left")
+    return df.join(labels, "dataset_id", "left")
 
 
 def domain_metrics(readings: DataFrame, datasets: DataFrame) -> DataFrame:
