@@ -90,14 +90,15 @@ def ordered_group_stats(df: DataFrame, group_cols: list[str], order_cols: list[s
                 F.min("_y").alias("_min"),
                 F.max("_y").alias("_max"),
                 F.max_by("_y", "_pos").alias("_last")))
-    w = Window.partitionBy(*group_cols).orderBy("_pid")
-    seg = seg.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # Offsets and group totals are window aggregates over one partitioning of the
+    # small segment table, so the segment pipeline (scan, range shuffle) runs once.
+    whole = Window.partitionBy(*group_cols)
+    before = whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = (seg.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .withColumn("n", F.sum("_n").over(whole))
+              .withColumn("_ybar", F.sum(F.col("_n") * F.col("_my")).over(whole) / F.col("n")))
     seg = seg.withColumn("_gx", F.col("_off") + F.col("_px") - F.col("_p0") + F.lit(1.0))
-    tot = seg.groupBy(*group_cols).agg(
-        F.sum("_n").alias("n"),
-        (F.sum(F.col("_n") * F.col("_my")) / F.sum("_n")).alias("_ybar"))
-    merged = seg.join(tot, list(group_cols))
+    merged = seg
     n = F.col("n").cast("double")
     xbar = (n + F.lit(1.0)) / F.lit(2.0)
     out = merged.groupBy(*group_cols).agg(
