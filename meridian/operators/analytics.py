@@ -28,9 +28,9 @@ def label_with_business(df: DataFrame, datasets: DataFrame) -> DataFrame:
     return df.join(labels, "dataset_id", "left")
 
 
-def domain_metrics(readings: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Per (dataset, domain, metric): counts with nulls included, stats over values."""
-    agg = readings.groupBy(*METRIC_KEY).agg(
+def metric_rollup(readings: DataFrame) -> DataFrame:
+    """One grouped pass per (dataset, domain, metric): counts, value statistics, first entity."""
+    return readings.groupBy(*METRIC_KEY).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("entity_ref").alias("distinct_entities"),
         F.count_if(F.col("metric_value").isNull()).alias("null_value_count"),
@@ -38,7 +38,13 @@ def domain_metrics(readings: DataFrame, datasets: DataFrame) -> DataFrame:
         F.avg("metric_value").alias("avg_value"),
         F.min("metric_value").alias("min_value"),
         F.max("metric_value").alias("max_value"),
+        F.min("entity_ref").alias("first_entity"),
     )
+
+
+def domain_metrics(readings: DataFrame, datasets: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
+    """Per (dataset, domain, metric): counts with nulls included, stats over values."""
+    agg = rollup if rollup is not None else metric_rollup(readings)
     return label_with_business(agg, datasets).select(
         "dataset_id", "business_name", "industry", "domain", "metric_name", "row_count",
         "distinct_entities", "null_value_count", "sum_value", "avg_value", "min_value", "max_value")

@@ -37,20 +37,25 @@ def _zscore_flags(points: DataFrame, keys: list[str]) -> DataFrame:
                     z_severity("_z").alias("severity")))
 
 
-def series_entity(readings: DataFrame) -> DataFrame:
+def series_entity(readings: DataFrame, rollup: DataFrame | None = None) -> DataFrame:
     """Smallest entity_ref per (dataset, domain, metric): the entity a metric series is filed under."""
+    if rollup is not None:
+        return rollup.select(*METRIC_KEY, F.col("first_entity").alias("entity_id"))
     return readings.groupBy(*METRIC_KEY).agg(F.min("entity_ref").alias("entity_id"))
 
 
-def metric_points(readings: DataFrame) -> DataFrame:
-    return (daily_points(readings).where(F.col("avg_value").isNotNull())
+def metric_points(readings: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """Daily series points (keys, day, value) with days of null average left out."""
+    source = daily if daily is not None else daily_points(readings)
+    return (source.where(F.col("avg_value").isNotNull())
             .select(*METRIC_KEY, "day", F.col("avg_value").alias("value")))
 
 
-def anomaly_zscore(readings: DataFrame, datasets: DataFrame) -> DataFrame:
+def anomaly_zscore(readings: DataFrame, datasets: DataFrame, daily: DataFrame | None = None,
+                   rollup: DataFrame | None = None) -> DataFrame:
     """Days of each daily metric series 2.5 or more population deviations from its mean."""
-    flags = _zscore_flags(metric_points(readings), METRIC_KEY)
-    out = flags.join(series_entity(readings), METRIC_KEY, "left").withColumn("method", F.lit("zscore"))
+    flags = _zscore_flags(metric_points(readings, daily), METRIC_KEY)
+    out = flags.join(series_entity(readings, rollup), METRIC_KEY, "left").withColumn("method", F.lit("zscore"))
     return label_with_business(out, datasets).select(
         "dataset_id", "business_name", "industry", "domain", "entity_id", "metric_name",
         "anomaly_date", "observed_value", "expected_value", "deviation", "severity", "method")

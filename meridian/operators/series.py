@@ -17,7 +17,7 @@ FORECAST_COLUMNS = ["dataset_id", "business_name", "industry", "domain", "metric
                     "forecast_date", "forecast_value", "lower_bound", "upper_bound", "model_name"]
 
 
-def gap_filled_series(readings: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def gap_filled_series(readings: DataFrame, keys: list[str] | None = None, daily: DataFrame | None = None) -> DataFrame:
     """One value per calendar day between a series' first and last day.
 
     Missing days and days with a null average are filled by straight-line
@@ -26,7 +26,8 @@ def gap_filled_series(readings: DataFrame, keys: list[str] | None = None) -> Dat
     """
     keys = keys or METRIC_KEY
     extra = [k for k in keys if k not in ("dataset_id", "domain", "metric_name")]
-    pts = daily_points(readings, extra).select(*keys, "day", "avg_value")
+    source = daily if daily is not None and not extra else daily_points(readings, extra)
+    pts = source.select(*keys, "day", "avg_value")
     span = (pts.groupBy(*keys)
             .agg(F.min("day").alias("_d0"), F.max("day").alias("_d1"),
                  F.count("avg_value").alias("_valued"))
@@ -64,9 +65,9 @@ def linear_fit(series: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def forecast_linear(readings: DataFrame, datasets: DataFrame, min_days: int = 3,
-                    max_days: int | None = None, horizon: int = HORIZON) -> DataFrame:
+                    max_days: int | None = None, horizon: int = HORIZON, daily: DataFrame | None = None) -> DataFrame:
     """Seven-day straight-line forecast with a 95 % band for series of ``min_days`` or more."""
-    fit = linear_fit(gap_filled_series(readings))
+    fit = linear_fit(gap_filled_series(readings, daily=daily))
     fit = fit.where(F.col("n") >= min_days)
     if max_days is not None:
         fit = fit.where(F.col("n") <= max_days)
@@ -152,13 +153,13 @@ SMOOTHING_SCHEMA_COLS = [c.split()[0] for c in SMOOTHING_SCHEMA.split(", ")]
 
 
 def forecast_smoothing(readings: DataFrame, datasets: DataFrame, min_days: int = 6,
-                       horizon: int = HORIZON) -> DataFrame:
+                       horizon: int = HORIZON, daily: DataFrame | None = None) -> DataFrame:
     """Seven-day additive-trend smoothing forecast for gap-filled series of ``min_days`` or more.
 
     Each series (at most one row per day) is one pandas group; series are spread
     over tasks by the group-by shuffle.
     """
-    series = gap_filled_series(readings)
+    series = gap_filled_series(readings, daily=daily)
     lengths = series.groupBy(*METRIC_KEY).agg(F.count(F.lit(1)).alias("n"))
     eligible = series.join(lengths.where(F.col("n") >= min_days), METRIC_KEY, "left_semi")
     out = (spread_groups(eligible.select(*METRIC_KEY, "day", "value"), METRIC_KEY)
@@ -167,8 +168,8 @@ def forecast_smoothing(readings: DataFrame, datasets: DataFrame, min_days: int =
     return label_with_business(out, datasets).select(*FORECAST_COLUMNS)
 
 
-def forecast_job(readings: DataFrame, datasets: DataFrame) -> DataFrame:
+def forecast_job(readings: DataFrame, datasets: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Smoothing for series of six or more days, straight line for three to five."""
-    smooth = forecast_smoothing(readings, datasets, min_days=6)
-    line = forecast_linear(readings, datasets, min_days=3, max_days=5)
+    smooth = forecast_smoothing(readings, datasets, min_days=6, daily=daily)
+    line = forecast_linear(readings, datasets, min_days=3, max_days=5, daily=daily)
     return smooth.unionByName(line)

@@ -96,9 +96,9 @@ def forecast_movement(forecasts: DataFrame) -> DataFrame:
                       .otherwise("flat").alias("direction"), "horizon_days")
 
 
-def history_tail(readings: DataFrame, days: int = 14) -> DataFrame:
+def history_tail(readings: DataFrame, days: int = 14, daily: DataFrame | None = None) -> DataFrame:
     """Per daily series, the last ``days`` days of averages (null days dropped after the cut)."""
-    pts = daily_points(readings)
+    pts = daily if daily is not None else daily_points(readings)
     w = Window.partitionBy(*METRIC_KEY).orderBy(F.col("day").desc())
     tail = (pts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= days)
             .where(F.col("avg_value").isNotNull()))

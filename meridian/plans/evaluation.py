@@ -66,7 +66,7 @@ def retrieval_generation_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def detector_profile(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base, materialize=False)
-    return E.detector_profile(N.metric_points(m.readings), m.zscore)
+    return E.detector_profile(N.metric_points(m.readings, m.daily), m.zscore)
 
 
 def anomaly_injection_benchmark(spark: SparkSession, base: str) -> DataFrame:

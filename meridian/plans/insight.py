@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.operators import analytics as A
 from meridian.operators import insight as I
 from meridian.operators import risk as R
 from meridian.operators import views as V
@@ -51,7 +50,7 @@ def feedback_loop_merge(spark: SparkSession, base: str) -> DataFrame:
 def _narratives(spark: SparkSession, base: str, m: ModelInputs) -> DataFrame:
     sig, paths, scores = _insights(spark, base, m)
     merged = I.feedback_loop_merge(scores, paths)
-    return I.insight_narratives(merged, paths, sig, graph(spark, base), A.domain_metrics(m.readings, m.datasets))
+    return I.insight_narratives(merged, paths, sig, graph(spark, base), m.metrics)
 
 
 def insight_narratives(spark: SparkSession, base: str) -> DataFrame:
@@ -64,4 +63,4 @@ def executive_summary(spark: SparkSession, base: str) -> DataFrame:
     return V.executive_summary(
         m.datasets, R.risk_index(risk), V.executive_counters(m.datasets, alerts, risk), V.domain_scores(risk),
         V.top_alerts(alerts), V.top_risks(risk, m.features),
-        V.headline_forecasts(m.forecasts, V.history_tail(m.readings)), _narratives(spark, base, m))
+        V.headline_forecasts(m.forecasts, V.history_tail(m.readings, daily=m.daily)), _narratives(spark, base, m))

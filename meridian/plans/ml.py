@@ -15,17 +15,17 @@ from meridian.operators import anomaly as N
 from meridian.operators import risk as R
 from meridian.operators import series as S
 from meridian.sources.store import append_rows, registry_row, replace_partitions
-from meridian.session import ensure_checkpoint_dir
+from meridian.session import materialize
 from meridian.sources.tables import load_datasets, load_readings
 
 
 class ModelInputs:
     """The derived tables the model outputs build on, for one scope.
 
-    Each table is built once per job and its lineage is cut with ``checkpoint()``
-    into the session's checkpoint folder, so composite reports (board, signals,
-    executive record) reuse stored results instead of re-planning the whole
-    chain from readings for every reference.
+    Each table is built once per job and stored as Parquet in the session's
+    checkpoint folder (cutting its lineage), so composite reports (board,
+    signals, executive record) reuse stored results instead of re-planning the
+    whole chain from readings for every reference.
     """
 
     def __init__(self, readings: DataFrame, datasets: DataFrame, materialize: bool = True):
@@ -34,10 +34,21 @@ class ModelInputs:
         self._materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        if not self._materialize:
-            return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df) if self._materialize else df
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        """Daily points of every metric series (one scan of the readings)."""
+        return self._keep(A.daily_points(self.readings))
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """Per-metric counts, statistics and first entity (one scan of the readings)."""
+        return self._keep(A.metric_rollup(self.readings))
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return A.domain_metrics(self.readings, self.datasets, self.rollup)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -45,7 +56,7 @@ class ModelInputs:
 
     @cached_property
     def zscore(self) -> DataFrame:
-        return self._keep(N.anomaly_zscore(self.readings, self.datasets))
+        return self._keep(N.anomaly_zscore(self.readings, self.datasets, self.daily, self.rollup))
 
     @cached_property
     def feature_alerts(self) -> DataFrame:
@@ -57,7 +68,7 @@ class ModelInputs:
 
     @cached_property
     def forecasts(self) -> DataFrame:
-        return self._keep(S.forecast_linear(self.readings, self.datasets))
+        return self._keep(S.forecast_linear(self.readings, self.datasets, daily=self.daily))
 
     @cached_property
     def risk(self) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.operators import analytics as A
 from meridian.operators import views as V
 from meridian.plans.ml import model_inputs
 from meridian.sources.tables import load_readings
@@ -21,7 +20,7 @@ def severity_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_board(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.metric_board(A.domain_metrics(m.readings, m.datasets), m.forecasts, m.alerts, m.risk)
+    return V.metric_board(m.metrics, m.forecasts, m.alerts, m.risk)
 
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +37,7 @@ def history_tail(spark: SparkSession, base: str) -> DataFrame:
 
 def headline_forecasts(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.headline_forecasts(m.forecasts, V.history_tail(m.readings))
+    return V.headline_forecasts(m.forecasts, V.history_tail(m.readings, daily=m.daily))
 
 
 def executive_counters(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +61,7 @@ def active_domains(spark: SparkSession, base: str) -> DataFrame:
 
 def domain_intelligence_rollup(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.domain_intelligence_rollup(A.domain_metrics(m.readings, m.datasets), m.forecasts, m.alerts, m.risk)
+    return V.domain_intelligence_rollup(m.metrics, m.forecasts, m.alerts, m.risk)
 
 
 def trend_movement(spark: SparkSession, base: str) -> DataFrame:

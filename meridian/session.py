@@ -57,3 +57,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         fallback = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Store ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but runs the plan once, writes
+    columnar files and lets later scans prune columns and push filters.  The
+    folder comes from the cluster's ``spark.checkpoint.dir`` (see
+    :func:`ensure_checkpoint_dir`); each call writes a new sub-folder.
+    """
+    import uuid
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
