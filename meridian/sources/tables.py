@@ -50,3 +50,12 @@ def load_datasets(spark: SparkSession, base: str) -> DataFrame:
 def business_labels(spark: SparkSession, base: str) -> DataFrame:
     """(dataset_id, business_name, industry): the small dataset dimension."""
     return load_datasets(spark, base).select("dataset_id", "business_name", "industry")
+
+
+def table_exists(spark: SparkSession, base: str, name: str) -> bool:
+    """Whether a stored table is present; a missing optional table contributes no rows."""
+    path = table_path(base, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

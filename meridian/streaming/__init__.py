@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meridian.functions import utc_day
 from meridian.operators import uploads as U
 from meridian.plans.uploads import Onboarding
-from meridian.session import ensure_checkpoint_dir
+from meridian.session import ensure_checkpoint_dir, materialize
 from meridian.sources.store import replace_partitions
 from meridian.sources.tables import clean_readings, table_path
 
@@ -103,27 +103,41 @@ def streaming_daily_trend(spark: SparkSession, readings_path: str, out_path: str
     """Keep the daily trend up to date from readings arriving as a stream.
 
     Counts and sums are kept in streaming state per (dataset, domain, metric, day);
-    the average is sum over the number of non-null values, so the state merges
-    exactly whatever the arrival order.  Each micro-batch writes the complete
-    trend table, and the checkpoint makes a restart resume without counting any
-    reading twice.  Late readings (up to weeks after their day) simply update
-    their day's group.
+    the average is the sum over the number of non-null values, so the state merges
+    exactly whatever the arrival order, and late readings (weeks after their day)
+    simply update their day's group.  Each micro-batch emits only the groups it
+    changed (update mode) and rewrites just the (dataset, day) partitions that
+    hold them: unchanged rows of those partitions are kept, changed rows replace
+    their old values.  The checkpoint makes a restart resume without counting any
+    reading twice.
     """
     rows = clean_readings(stream_reader(spark, readings_path, max_files_per_trigger)).where(F.col("recorded_at").isNotNull())
     agg = (rows.withColumn("day", utc_day("recorded_at"))
            .groupBy("dataset_id", "domain", "metric_name", "day")
            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("metric_value").alias("sum_value"),
                 F.count("metric_value").alias("_valued")))
+    key = ["dataset_id", "domain", "metric_name", "day"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
-                      .alias("avg_value"))
-         .write.mode("overwrite").partitionBy("dataset_id").parquet(out_path))
-
-    query = (agg.writeStream.outputMode("complete").foreachBatch(write)
+        changed = batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
+                               .alias("avg_value"))
+        stored = _read_or_empty(spark, out_path, ", ".join(
+            ["dataset_id long", "domain string", "metric_name string", "day date", "row_count long",
+             "sum_value double", "avg_value double"]))
+        stored = stored.withColumn("dataset_id", F.col("dataset_id").cast("long")) \
+            .withColumn("day", F.col("day").cast("date"))
+        touched = changed.select("dataset_id", "day").distinct()
+        kept = (stored.select(*TREND_COLUMNS).join(touched, ["dataset_id", "day"], "left_semi")
+                .join(changed.select(*key), key, "left_anti"))
+        merged = materialize(kept.unionByName(changed.select(*TREND_COLUMNS)))
+        replace_partitions(merged, out_path, ("dataset_id", "day"))
+
+    query = (agg.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out_path).select(*TREND_COLUMNS)
+    return spark.read.parquet(out_path).select(
+        F.col("dataset_id").cast("long"), "domain", "metric_name", F.col("day").cast("date"),
+        F.col("row_count").cast("long"), "sum_value", "avg_value")
 
 
 def file_drop_ingestion_job(spark: SparkSession, base: str) -> DataFrame:
