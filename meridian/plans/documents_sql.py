@@ -43,20 +43,24 @@ SELECT question_id, CAST(rank AS INTEGER) AS rank, chunk_id, document_id, filena
 FROM ranked WHERE rank <= 5
 """
 
-RETRIEVE_PASSAGES_SQL = "WITH " + VALID + """,
+RETRIEVED = VALID + """,
 kept AS (SELECT * FROM ranked WHERE rank <= 10 AND distance <= 0.75),
 kept5 AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY rank) AS r5 FROM kept),
 agg AS (SELECT question_id, list(chunk_id ORDER BY rank) AS chunk_ids, list(distance ORDER BY rank) AS distances
         FROM kept5 WHERE r5 <= 5 GROUP BY 1),
 nearest AS (SELECT question_id, distance AS nearest_distance FROM ranked WHERE rank = 1),
-docs AS (SELECT DISTINCT dataset_id FROM valid)
-SELECT q.question_id,
-       CASE WHEN q.dataset_id NOT IN (SELECT dataset_id FROM docs) THEN 'no_documents'
-            WHEN agg.chunk_ids IS NULL THEN 'no_match' ELSE 'ok' END AS status,
-       coalesce(agg.chunk_ids, []::BIGINT[]) AS chunk_ids, coalesce(agg.distances, []::DOUBLE[]) AS distances,
-       nearest.nearest_distance
-FROM q LEFT JOIN agg USING (question_id) LEFT JOIN nearest USING (question_id)
-"""
+docs AS (SELECT DISTINCT dataset_id FROM valid),
+retrieved AS (
+  SELECT q.question_id,
+         CASE WHEN q.dataset_id NOT IN (SELECT dataset_id FROM docs) THEN 'no_documents'
+              WHEN agg.chunk_ids IS NULL THEN 'no_match' ELSE 'ok' END AS status,
+         coalesce(agg.chunk_ids, []::BIGINT[]) AS chunk_ids, coalesce(agg.distances, []::DOUBLE[]) AS distances,
+         nearest.nearest_distance
+  FROM q LEFT JOIN agg USING (question_id) LEFT JOIN nearest USING (question_id)
+)"""
+
+RETRIEVE_PASSAGES_SQL = "WITH " + RETRIEVED + "\nSELECT * FROM retrieved"
+
 
 DELETE_DATASET_ROWS_SQL = """
 WITH pick AS (SELECT dataset_id FROM datasets ORDER BY uploaded_at DESC, dataset_id DESC LIMIT 1)

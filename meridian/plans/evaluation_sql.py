@@ -1,8 +1,19 @@
 """Independent DuckDB statements of the evaluation queries (see ``hub_sql``)."""
 
-from meridian.plans.documents_sql import VALID
+from meridian.operators.evaluation import REFUSAL_PATTERNS
+from meridian.operators.retrieval import NO_DOCUMENTS_MESSAGE, NO_MATCH_MESSAGE
+from meridian.plans.documents_sql import RETRIEVED, VALID
 from meridian.plans.hub_sql import RISK_CORE
 
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+# the refusal phrases (and the two fixed no-answer messages) as a SQL list
+REFUSAL_LIST = "[" + ", ".join(_sql_text(p) for p in REFUSAL_PATTERNS
+                               + [NO_DOCUMENTS_MESSAGE.lower(), NO_MATCH_MESSAGE.lower()]) + "]"
+
 QUESTIONS = """
 dq AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY question_id) AS rn FROM questions) WHERE rn = 1)"""
 
@@ -89,3 +100,78 @@ SELECT domain, count(*) AS n, min(risk_score) AS min_score, median(risk_score) A
        count(*) FILTER (WHERE risk_level = 'low') AS low, count(*) < 6 AS small_population
 FROM risk GROUP BY 1
 """
+
+SCORED = QUESTIONS + r""",
+sa AS (
+  SELECT a.answer_id, a.question_id, a.run_name, q.scope, q.answer_keywords, a.answer, a.seconds,
+         lower(regexp_replace(a.answer, '^\s+|\s+$', '', 'g')) AS low
+  FROM answers a JOIN dq q USING (question_id)
+),
+scored AS (
+  SELECT answer_id, question_id, run_name, scope, seconds,
+         low = '' OR len(list_filter(""" + REFUSAL_LIST + r""", lambda p: contains(low, p))) > 0 AS refusal,
+         list_filter(answer_keywords, lambda k: contains(lower(answer), lower(k))) AS keywords_found,
+         answer_keywords,
+         regexp_extract_all(answer, '\d+(?:\.\d+)?') AS numbers,
+         regexp_matches(answer, '(?i)\[\s*source\s*\d+\s*\]') AS cited
+  FROM sa
+),
+scored2 AS (
+  SELECT *, CASE WHEN scope = 'out_of_scope' THEN NULL
+                 ELSE NOT refusal AND len(keywords_found) = len(answer_keywords) END AS correct
+  FROM scored
+)"""
+
+ANSWER_SCORING_SQL = "WITH " + SCORED + """
+SELECT answer_id, question_id, run_name, scope, refusal, keywords_found, correct, numbers, cited FROM scored2
+"""
+
+GENERATION_RATES_SQL = "WITH " + SCORED + """,
+tagged AS (SELECT *, unnest([scope, 'all']) AS grp FROM scored2)
+SELECT run_name, grp AS scope, count(*) AS answers, avg(CAST(refusal AS DOUBLE)) AS refusal_rate,
+       avg(CAST(correct AS DOUBLE)) AS correct_rate, avg(CAST(cited AS DOUBLE)) AS citation_rate,
+       avg(seconds) AS mean_seconds
+FROM tagged GROUP BY ALL
+"""
+
+OUTCOMES = RETRIEVED + "," + GOLD + """,
+o AS (
+  SELECT d.question_id, d.scope, g.gold_chunk_ids, coalesce(g.resolved, false) AS resolved, r.status,
+         coalesce(r.chunk_ids, []::BIGINT[]) AS ids
+  FROM dq d LEFT JOIN gold g USING (question_id) LEFT JOIN retrieved r USING (question_id)
+)"""
+
+RETRIEVAL_METRICS_SQL = "WITH " + OUTCOMES + """,
+grp AS (SELECT *, unnest(['answerable', scope]) AS scope_group FROM o WHERE resolved),
+ks AS (SELECT *, unnest([1, 3, 5]) AS k FROM grp),
+per AS (
+  SELECT scope_group, k, len(list_intersect(ids[1:k], gold_chunk_ids)) AS hk, len(gold_chunk_ids) AS ng,
+         coalesce(list_position(list_transform(ids, lambda c: list_contains(gold_chunk_ids, c)), true), 0) AS fr
+  FROM ks
+)
+SELECT scope_group, CAST(k AS INTEGER) AS k, count(*) AS questions,
+       avg(CASE WHEN hk > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate, avg(hk / ng) AS recall, avg(hk / k) AS precision,
+       avg(CASE WHEN fr > 0 THEN 1.0 / fr ELSE 0.0 END) AS mrr, CAST(NULL AS DOUBLE) AS abstention_rate
+FROM per GROUP BY ALL
+UNION ALL
+SELECT 'out_of_scope', NULL, count(*), NULL, NULL, NULL, NULL,
+       avg(CASE WHEN coalesce(status, 'no_documents') <> 'ok' THEN 1.0 ELSE 0.0 END)
+FROM o WHERE scope = 'out_of_scope'
+"""
+
+RETRIEVAL_GENERATION_MATRIX_SQL = "WITH " + OUTCOMES + "," + SCORED.replace(QUESTIONS + ",", "", 1) + """,
+hit AS (
+  SELECT r.question_id, len(list_intersect(r.chunk_ids, g.gold_chunk_ids)) > 0 AS hit
+  FROM retrieved r JOIN gold g USING (question_id)
+),
+a AS (
+  SELECT s.run_name, coalesce(h.hit, false) AS hit, coalesce(s.correct, false) AS correct
+  FROM scored2 s LEFT JOIN hit h USING (question_id) WHERE s.scope IN ('in_scope', 'distractor')
+),
+cells AS (
+  SELECT DISTINCT run_name, h AS hit, c AS correct FROM a, (VALUES (true), (false)) t1(h), (VALUES (true), (false)) t2(c)
+)
+SELECT cells.run_name, cells.hit, cells.correct, count(a.run_name) AS answers
+FROM cells LEFT JOIN a ON a.run_name = cells.run_name AND a.hit = cells.hit AND a.correct = cells.correct
+GROUP BY ALL
+"""
