@@ -79,7 +79,7 @@ def _components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def risk_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return E.risk_distribution(model_inputs(spark, base).risk)
+    return E.risk_distribution(model_inputs(spark, base).risk_plan)
 
 
 def weight_ablation(spark: SparkSession, base: str) -> DataFrame:
@@ -92,8 +92,23 @@ def leave_one_out_stability(spark: SparkSession, base: str) -> DataFrame:
 
 def convergent_validity(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return E.convergent_validity(m.risk, m.features)
+    return E.convergent_validity(m.risk_plan, m.features)
 
 
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return E.forecast_backtest(S.gap_filled_series(load_readings(spark, base)))
+
+
+def require_clean_ground_truth(questions: DataFrame) -> None:
+    """Fail an evaluation run when the question set has any structural problem."""
+    problems = E.ground_truth_check(questions)
+    found = problems.limit(20).collect()
+    if found:
+        raise ValueError("question set has problems: " + ", ".join(f"{r.question_id}:{r.code}" for r in found))
+
+
+def require_resolved_gold(gold: DataFrame) -> None:
+    """Fail an evaluation run when an answerable question has no gold chunk."""
+    missing = gold.where(~gold["resolved"]).limit(20).collect()
+    if missing:
+        raise ValueError("questions without gold chunks: " + ", ".join(str(r.question_id) for r in missing))

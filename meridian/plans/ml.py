@@ -9,12 +9,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.operators import analytics as A
 from meridian.operators import anomaly as N
 from meridian.operators import risk as R
 from meridian.operators import series as S
-from meridian.sources.store import append_rows, registry_row, replace_partitions
+from meridian.sources.store import append_rows, clear_partitions, registry_row, replace_partitions
 from meridian.session import materialize
 from meridian.sources.tables import load_datasets, load_readings
 
@@ -70,9 +71,15 @@ class ModelInputs:
     def forecasts(self) -> DataFrame:
         return self._keep(S.forecast_linear(self.readings, self.datasets, daily=self.daily))
 
+    @cached_property
+    def risk_plan(self) -> DataFrame:
+        """Risk scores as a lazy plan over the stored features and alerts."""
+        return R.risk_scores(self.features, self.alerts)
+
     @cached_property
     def risk(self) -> DataFrame:
-        return self._keep(R.risk_scores(self.features, self.alerts))
+        """Risk scores stored once for reports that read them several times."""
+        return self._keep(self.risk_plan)
 
 
 def model_inputs(spark: SparkSession, base: str, dataset_ids: list[int] | None = None,
@@ -120,11 +127,11 @@ def anomaly_detection_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, base: str) -> DataFrame:
-    return model_inputs(spark, base).risk
+    return model_inputs(spark, base).risk_plan
 
 
 def risk_index(spark: SparkSession, base: str) -> DataFrame:
-    return R.risk_index(model_inputs(spark, base).risk)
+    return R.risk_index(model_inputs(spark, base).risk_plan)
 
 
 def _write_with_registry(spark: SparkSession, df: DataFrame, out_dir: str, table: str,
@@ -134,7 +141,13 @@ def _write_with_registry(spark: SparkSession, df: DataFrame, out_dir: str, table
     replace_partitions(df, path)
     written = spark.read.parquet(path)
     if scope is not None:
-        written = written.where(written["dataset_id"].isin([int(i) for i in scope]))
+        ids = [int(i) for i in scope]
+        # datasets in scope that produced nothing this time must not keep old rows
+        produced = {r[0] for r in df.select("dataset_id").distinct().collect()}
+        stale = [i for i in ids if i not in produced]
+        if stale:
+            clear_partitions(spark, path, "dataset_id", stale)
+        written = spark.read.parquet(path).where(F.col("dataset_id").isin(ids))
     n = written.count()
     append_rows(registry_row(spark, model_name, model_type, scope, params, {"rows": n}, n),
                 f"{out_dir.rstrip('/')}/model_registry")
@@ -159,5 +172,5 @@ def run_anomaly_job(spark: SparkSession, base: str, out_dir: str, dataset_ids: l
 def run_risk_job(spark: SparkSession, base: str, out_dir: str, dataset_ids: list[int] | None = None) -> int:
     """Write risk scores (after the anomaly job's alerts) and a registry row."""
     m = model_inputs(spark, base, dataset_ids)
-    return _write_with_registry(spark, m.risk, out_dir, "risk_scores", "unsupervised_risk", "risk",
+    return _write_with_registry(spark, m.risk_plan, out_dir, "risk_scores", "unsupervised_risk", "risk",
                                 dataset_ids, {"weights": R.WEIGHTS})

@@ -11,7 +11,7 @@ from meridian.sources.tables import load_readings
 
 def ml_overview(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.ml_overview(m.datasets, m.forecasts, m.alerts, m.risk)
+    return V.ml_overview(m.datasets, m.forecasts, m.alerts, m.risk_plan)
 
 
 def severity_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -20,7 +20,7 @@ def severity_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_board(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.metric_board(m.metrics, m.forecasts, m.alerts, m.risk)
+    return V.metric_board(m.metrics, m.forecasts, m.alerts, m.risk_plan)
 
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +42,7 @@ def headline_forecasts(spark: SparkSession, base: str) -> DataFrame:
 
 def executive_counters(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.executive_counters(m.datasets, m.alerts, m.risk)
+    return V.executive_counters(m.datasets, m.alerts, m.risk_plan)
 
 
 def top_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -51,17 +51,17 @@ def top_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def top_risks(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.top_risks(m.risk, m.features)
+    return V.top_risks(m.risk_plan, m.features)
 
 
 def active_domains(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.active_domains(m.datasets, m.risk, m.alerts, m.features)
+    return V.active_domains(m.datasets, m.risk_plan, m.alerts, m.features)
 
 
 def domain_intelligence_rollup(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.domain_intelligence_rollup(m.metrics, m.forecasts, m.alerts, m.risk)
+    return V.domain_intelligence_rollup(m.metrics, m.forecasts, m.alerts, m.risk_plan)
 
 
 def trend_movement(spark: SparkSession, base: str) -> DataFrame:

@@ -50,3 +50,63 @@ def registry_row(spark: SparkSession, model_name: str, model_type: str, scope: l
           json.dumps(metrics, sort_keys=True), int(row_count), "completed", now)],
         "model_name string, model_type string, model_version string, scope string, params string, "
         "metrics string, row_count long, status string, created_at timestamp")
+
+
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
+    """Empty the ``column=value`` partitions of a stored table, leaving every other partition alone.
+
+    Dynamic partition overwrite cannot empty a partition (an empty result writes
+    nothing), so this registers the folder as an external table for the length
+    of the call and lets Spark's static partition overwrite replace each named
+    partition with no rows.  Deeper partition levels under it are cleared too.
+    """
+    import uuid
+    values = [v for v in values]
+    if not values:
+        return
+    stored = spark.read.parquet(path)
+    parts = _partition_columns(spark, path)
+    if column not in parts:
+        raise ValueError(f"{path} is not partitioned by {column}")
+    data_cols = [f for f in stored.schema.fields if f.name not in parts]
+    cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    part_ddl = ", ".join(f"`{p}` {stored.schema[p].dataType.simpleString()}" for p in parts)
+    table = f"meridian_clear_{uuid.uuid4().hex[:12]}"
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.sql(f"CREATE TABLE {table} ({cols_ddl}, {part_ddl}) USING parquet "
+              f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        rest = [p for p in parts if p != column]
+        rest_nulls = "".join(f", CAST(NULL AS {stored.schema[p].dataType.simpleString()}) AS `{p}`" for p in rest)
+        for v in values:
+            spec = ", ".join([f"`{column}` = {_sql_literal(v)}"] + [f"`{p}`" for p in rest])
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls}{rest_nulls} WHERE false")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, (int, float)):
+        return str(v)
+    return "'" + str(v).replace("'", "''") + "'"
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Partition columns of a stored folder, outermost first (from its directory names)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    cols = []
+    while True:
+        subdirs = [s for s in fs.listStatus(p) if s.isDirectory() and "=" in s.getPath().getName()]
+        if not subdirs:
+            return cols
+        name = subdirs[0].getPath().getName()
+        cols.append(name.split("=", 1)[0])
+        p = subdirs[0].getPath()

@@ -93,3 +93,48 @@ def test_file_drop_ingestion_loads_each_file_once(spark, odd, tmp_path):
     second = streaming.file_drop_ingestion(spark, lines, datasets, out)
     assert first.count() == second.count()
     assert spark.read.parquet(out + "/ledger").groupBy("file_name").count().where("count > 1").count() == 0
+
+
+def test_document_delete_rewrites_only_its_dataset(spark, odd, tmp_path):
+    from meridian.plans import documents
+    from meridian.sources.store import replace_partitions
+    stored = {}
+    for name in ("doc_pages", "chunk_store"):
+        path = str(tmp_path / "in" / name)
+        replace_partitions(read_table(spark, odd, name), path, ("dataset_id",))
+        stored[name] = path
+    first = read_table(spark, odd, "doc_pages").orderBy("document_id").first()
+    out = str(tmp_path / "in")
+    wrong = documents.delete_document(spark, stored, first.dataset_id + 1000, first.document_id, out)
+    assert wrong.first().deleted is False
+    before = spark.read.parquet(stored["doc_pages"]).count()
+    rep = documents.delete_document(spark, stored, first.dataset_id, first.document_id, out).first()
+    assert rep.deleted and rep.pages_removed > 0
+    after = spark.read.parquet(stored["doc_pages"])
+    assert after.where(F.col("document_id") == first.document_id).count() == 0
+    assert after.count() == before - rep.pages_removed
+
+
+def test_evaluation_checks_fail_loudly(spark, odd):
+    from meridian.plans.evaluation import require_clean_ground_truth
+    with pytest.raises(ValueError):
+        require_clean_ground_truth(read_table(spark, odd, "questions"))
+
+
+def test_deleting_datasets_clears_only_their_partitions(spark, odd, tmp_path):
+    from meridian.plans import documents
+    from meridian.sources.store import replace_partitions
+    stored = {}
+    for name in ("readings", "chunk_store"):
+        path = str(tmp_path / name)
+        replace_partitions(read_table(spark, odd, name), path, ("dataset_id",))
+        stored[name] = path
+    before = {n: spark.read.parquet(p).groupBy("dataset_id").count().collect() for n, p in stored.items()}
+    with pytest.raises(ValueError):
+        documents.delete_datasets(spark, stored, [3, "not-an-id"])
+    report = {r.table_name: r for r in documents.delete_datasets(spark, stored, [3]).collect()}
+    for name, path in stored.items():
+        after = {r.dataset_id: r["count"] for r in spark.read.parquet(path).groupBy("dataset_id").count().collect()}
+        want = {r.dataset_id: r["count"] for r in before[name] if r.dataset_id != 3}
+        assert after == want
+        assert report[name].removed == sum(r["count"] for r in before[name] if r.dataset_id == 3)
