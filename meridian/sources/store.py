@@ -11,9 +11,12 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | tup
 
     Dynamic partition overwrite: partitions of other datasets (or domains) already
     stored under ``path`` are left as they are, so rerunning one dataset is
-    idempotent and never touches the rest of the table.
+    idempotent and never touches the rest of the table.  Rows are rebalanced on
+    the partition columns first (adaptive execution splits oversized partitions
+    and merges small ones), so each partition gets a few well-sized files rather
+    than one file per task.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))

@@ -106,9 +106,10 @@ def streaming_daily_trend(spark: SparkSession, readings_path: str, out_path: str
     the average is the sum over the number of non-null values, so the state merges
     exactly whatever the arrival order, and late readings (weeks after their day)
     simply update their day's group.  Each micro-batch emits only the groups it
-    changed (update mode) and rewrites just the (dataset, day) partitions that
+    changed (update mode) and rewrites just the (dataset, month) partitions that
     hold them: unchanged rows of those partitions are kept, changed rows replace
-    their old values.  The checkpoint makes a restart resume without counting any
+    their old values.  Readings arrive at most weeks late, so a batch touches one
+    or two months per dataset.  The checkpoint makes a restart resume without counting any
     reading twice.
     """
     rows = clean_readings(stream_reader(spark, readings_path, max_files_per_trigger)).where(F.col("recorded_at").isNotNull())
@@ -119,18 +120,21 @@ def streaming_daily_trend(spark: SparkSession, readings_path: str, out_path: str
     key = ["dataset_id", "domain", "metric_name", "day"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
-                               .alias("avg_value"))
+        batch = batch.persist()  # read three times below; computed once
+        changed = (batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
+                                .alias("avg_value"))
+                   .withColumn("month", F.trunc("day", "month")))
         stored = _read_or_empty(spark, out_path, ", ".join(
             ["dataset_id long", "domain string", "metric_name string", "day date", "row_count long",
-             "sum_value double", "avg_value double"]))
-        stored = stored.withColumn("dataset_id", F.col("dataset_id").cast("long")) \
-            .withColumn("day", F.col("day").cast("date"))
-        touched = changed.select("dataset_id", "day").distinct()
-        kept = (stored.select(*TREND_COLUMNS).join(touched, ["dataset_id", "day"], "left_semi")
+             "sum_value double", "avg_value double", "month date"]))
+        stored = (stored.withColumn("dataset_id", F.col("dataset_id").cast("long"))
+                  .withColumn("day", F.col("day").cast("date")).withColumn("month", F.col("month").cast("date")))
+        touched = changed.select("dataset_id", "month").distinct()
+        kept = (stored.select(*TREND_COLUMNS, "month").join(touched, ["dataset_id", "month"], "left_semi")
                 .join(changed.select(*key), key, "left_anti"))
-        merged = materialize(kept.unionByName(changed.select(*TREND_COLUMNS)))
-        replace_partitions(merged, out_path, ("dataset_id", "day"))
+        merged = materialize(kept.unionByName(changed.select(*TREND_COLUMNS, "month")))
+        batch.unpersist()
+        replace_partitions(merged, out_path, ("dataset_id", "month"))
 
     query = (agg.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
