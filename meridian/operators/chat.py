@@ -86,15 +86,19 @@ def next_turn_index(messages: DataFrame) -> DataFrame:
     return messages.groupBy("session_id").agg((F.max("turn_index") + 1).cast("int").alias("next_turn"))
 
 
-EVIDENCE_SCHEMA = "array<map<string,string>>"
+def metrics_seen(messages: DataFrame) -> DataFrame:
+    """Per session the distinct metric names cited in evidence.
 
+    Evidence is parsed as an array of raw JSON elements, so one malformed
+    element does not hide the others; null or unparsable evidence, non-object
+    elements and elements without a metric contribute nothing.
+    """
+    items = F.from_json(F.col("evidence"), "array<string>")
+    def metric(e: F.Column) -> F.Column:
+        return F.when(F.ltrim(e).startswith("{"), F.get_json_object(e, "$.metric"))
 
-def metrics_seen(messages: DataFrame) -> DataFrame:
-    """Per session the distinct metric names cited in evidence (unparsable evidence ignored)."""
-    items = F.from_json(F.col("evidence"), EVIDENCE_SCHEMA)
     metrics = (messages.where(F.col("evidence").isNotNull())
-               .select("session_id", F.explode_outer(items).alias("e"))
-               .select("session_id", F.col("e")["metric"].alias("metric"))
+               .select("session_id", F.explode(F.transform(items, metric)).alias("metric"))
                .where(F.col("metric").isNotNull()).distinct())
     return (metrics.groupBy("session_id").agg(F.sort_array(F.collect_list("metric")).alias("metrics"))
             .select("session_id", F.size("metrics").cast("int").alias("metric_count"), "metrics"))

@@ -185,19 +185,21 @@ def _top_per_domain(df: DataFrame, order: list, k: int) -> DataFrame:
 
 
 def domain_intelligence_rollup(metrics: DataFrame, forecasts: DataFrame, alerts: DataFrame,
-                               risks: DataFrame, k: int = 50) -> DataFrame:
+                               risks: DataFrame, k: int = 500) -> DataFrame:
     """Per (dataset, domain): nested current metrics, forecasts, alerts and risks for a domain page.
 
     Metrics and forecasts are bounded by the mapped columns of a domain; alerts
-    and risks grow with entities, so the page carries the ``k`` most urgent of
-    each (a per-domain top-k, computed before anything is collected).
+    and risks grow with entities, so the page carries one page (``k``, 500 by
+    default) of each: alerts by severity then metric, risks by score; the
+    per-domain top-k is computed before anything is collected.
     """
     key = ["dataset_id", "domain"]
-    alerts = _top_per_domain(alerts, [severity_rank("severity"), F.col("anomaly_date").desc_nulls_last(),
-                                      "metric_name", "entity_id"], k)
+    alerts = _top_per_domain(alerts, [F.least(severity_rank("severity"), F.lit(2)), "metric_name",
+                                      F.col("anomaly_date").desc_nulls_last(), "entity_id"], k)
     risks = _top_per_domain(risks, [F.col("risk_score").desc_nulls_last(), "entity_id"], k)
     cur = metrics.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(
-        "metric_name", "row_count", "avg_value", "min_value", "max_value"))).alias("current"))
+        "metric_name", "row_count", "distinct_entities", "sum_value", "avg_value", "min_value",
+        "max_value"))).alias("current"))
     fser = forecasts.groupBy(*METRIC_KEY).agg(F.sort_array(F.collect_list(F.struct(
         "forecast_date", "forecast_value", "lower_bound", "upper_bound"))).alias("points"))
     fut = fser.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("metric_name", "points"))).alias("future"))

@@ -29,3 +29,13 @@ FROM last
 NEXT_TURN_INDEX_SQL = """
 SELECT session_id, CAST(max(turn_index) + 1 AS INTEGER) AS next_turn FROM messages GROUP BY 1
 """
+
+METRICS_SEEN_SQL = """
+WITH e AS (
+  SELECT session_id, unnest(json_extract_string(evidence, '$[*].metric')) AS metric
+  FROM messages WHERE evidence IS NOT NULL AND json_valid(evidence)
+)
+SELECT session_id, CAST(count(DISTINCT metric) AS INTEGER) AS metric_count,
+       list_sort(list_distinct(list(metric))) AS metrics
+FROM e WHERE metric IS NOT NULL GROUP BY 1
+"""

@@ -1,5 +1,7 @@
 """Independent DuckDB statements of the upload checks (see ``hub_sql``)."""
 
+from meridian.model import DOMAIN_ALIASES, DOMAINS
+
 NULL_TOKENS = "('', 'nan', 'NaN', 'N/A', 'NA', 'null', 'NULL', 'None', 'n/a', '<NA>')"
 
 FILES = r"""
@@ -91,7 +93,7 @@ SELECT f.file_name, f.position, f.raw_name, f.clean_name, f.null_ratio, f.droppe
 FROM flagged f LEFT JOIN names n USING (file_name, position)
 """
 
-PROFILE_UPLOAD_COLUMNS_SQL = "WITH " + FINALS + r""",
+PROFILES = FINALS + r""",
 pc AS (SELECT c.file_name, n.final_name AS column_name, c.line_no, c.value
        FROM cells c JOIN names n USING (file_name, position)),
 firsts AS (SELECT file_name, column_name, value, min(line_no) AS first_line FROM pc WHERE value IS NOT NULL GROUP BY ALL),
@@ -106,7 +108,8 @@ st AS (
          count(*) FILTER (WHERE regexp_full_match(value, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?')) AS ndate,
          count(x) AS nnum, count(*) FILTER (WHERE x IS NOT NULL AND x <> floor(x)) AS nfrac
   FROM num GROUP BY ALL
-)
+),
+profiles AS (
 SELECT st.file_name, st.column_name,
        CASE WHEN nn = 0 THEN 'empty'
             WHEN nbool = nn THEN 'boolean'
@@ -119,4 +122,35 @@ SELECT st.file_name, st.column_name,
        column_name = 'id' OR suffix(column_name, '_id') OR suffix(column_name, '_ref')
          OR distinct_count / total >= 0.95 AS is_identifier
 FROM st LEFT JOIN samples USING (file_name, column_name)
+)"""
+
+PROFILE_UPLOAD_COLUMNS_SQL = "WITH " + PROFILES + "\nSELECT * FROM profiles"
+
+
+# every alias with its domain and registry position, as a SQL VALUES list
+ALIAS_VALUES = ", ".join(f"('{a}', '{d}', {i})" for i, (a, d) in
+                         enumerate((a, d) for d in DOMAINS for a in DOMAIN_ALIASES[d]))
+
+SUGGEST_COLUMN_MAPPING_SQL = "WITH " + PROFILES + """,
+aliases AS (SELECT * FROM (VALUES """ + ALIAS_VALUES + """) t(alias, domain, ord)),
+dom AS (
+  SELECT p.file_name, p.column_name, arg_min(a.domain, a.ord) AS d
+  FROM profiles p JOIN aliases a ON contains(lower(p.column_name), a.alias) GROUP BY ALL
+),
+pp AS (
+  SELECT p.*, n.position, dom.d, p.logical_type IN ('integer', 'float') AS numeric
+  FROM profiles p JOIN names n ON n.file_name = p.file_name AND n.final_name = p.column_name
+  LEFT JOIN dom ON dom.file_name = p.file_name AND dom.column_name = p.column_name
+)
+SELECT file_name, column_name, position,
+       CASE WHEN is_identifier THEN 'entity' WHEN d IS NOT NULL OR numeric THEN 'metric' ELSE 'skip' END AS role,
+       d AS suggested_domain,
+       CASE WHEN NOT is_identifier AND (d IS NOT NULL OR numeric)
+            THEN regexp_replace(regexp_replace(lower(trim(column_name)), '[ \\-]', '_', 'g'), '[^\\p{L}\\p{N}_]', '', 'g')
+       END AS suggested_metric,
+       CAST(CASE WHEN is_identifier THEN CASE WHEN d IS NOT NULL THEN 0.5 ELSE 0.3 END
+                 WHEN d IS NOT NULL AND numeric THEN 0.6 WHEN d IS NOT NULL THEN 0.4
+                 WHEN numeric THEN 0.3 ELSE 0.2 END AS DOUBLE) AS confidence,
+       CASE WHEN d IS NOT NULL THEN 'keyword' ELSE 'none' END AS source
+FROM pp
 """
