@@ -26,7 +26,7 @@ class ModelInputs:
     Each table is built once per job and stored as Parquet in the session's
     checkpoint folder (cutting its lineage), so composite reports (board,
     signals, executive record) reuse stored results instead of re-planning the
-    whole chain from readings for every reference.
+    whole chain from readings for every use.
     """
 
     def __init__(self, readings: DataFrame, datasets: DataFrame, materialize: bool = True):
