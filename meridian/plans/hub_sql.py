@@ -312,3 +312,28 @@ FROM idx
 STREAMING_DAILY_TREND_SQL = "WITH " + DAILY + """
 SELECT dataset_id, domain, metric_name, day, row_count, sum_value, avg_value FROM daily
 """
+
+def _registry_values() -> str:
+    from meridian.model import DOMAINS, REGISTRY_FEATURES
+    return ", ".join(f"('{d}', '{name}', '{agg}')" for d in DOMAINS for name, agg, _ in REGISTRY_FEATURES[d])
+
+
+REGISTRY_FEATURE_VALUES_SQL = "WITH " + DAILY + """,
+base AS (
+  SELECT dataset_id, domain, metric_name, sum(metric_value) AS v_sum, avg(metric_value) AS v_avg,
+         min(metric_value) AS v_min, max(metric_value) AS v_max, CAST(count(*) AS DOUBLE) AS v_count,
+         CAST(count(DISTINCT entity_ref) AS DOUBLE) AS v_dc, var_samp(metric_value) AS v_var
+  FROM clean GROUP BY ALL
+),
+tr AS (
+  SELECT dataset_id, domain, metric_name, regr_slope(value, CAST(day - DATE '1970-01-01' AS DOUBLE)) AS v_trend
+  FROM points GROUP BY ALL
+),
+reg AS (SELECT * FROM (VALUES """ + _registry_values() + """) t(domain, feature_name, aggregation))
+SELECT b.dataset_id, b.domain, b.metric_name, reg.feature_name, reg.aggregation,
+       CASE reg.aggregation WHEN 'sum' THEN v_sum WHEN 'avg' THEN v_avg WHEN 'min' THEN v_min WHEN 'max' THEN v_max
+            WHEN 'count' THEN v_count WHEN 'distinct_count' THEN v_dc WHEN 'variance' THEN v_var
+            WHEN 'trend' THEN v_trend END AS value,
+       reg.aggregation <> 'rate' AS defined
+FROM base b LEFT JOIN tr USING (dataset_id, domain, metric_name) JOIN reg ON reg.domain = b.domain
+"""

@@ -154,3 +154,39 @@ SELECT d.dataset_id, coalesce(active_domains, []::VARCHAR[]) AS active_domains,
        coalesce(insight_domains, []::VARCHAR[]) AS insight_domains
 FROM datasets d LEFT JOIN per USING (dataset_id)
 """
+
+TREND_MOVEMENT_SQL = "WITH " + DAILY + """,
+mv AS (
+  SELECT dataset_id, domain, metric_name, arg_min(value, day) AS start_value, arg_max(value, day) AS end_value
+  FROM points GROUP BY ALL
+),
+mv2 AS (
+  SELECT *, CASE WHEN start_value <> 0 THEN (end_value - start_value) / abs(start_value) END AS ch,
+         CASE WHEN start_value IS NULL OR end_value IS NULL THEN 'unknown'
+              WHEN start_value = 0 THEN CASE WHEN end_value > 0 THEN 'rising' WHEN end_value < 0 THEN 'falling'
+                                             ELSE 'flat' END
+              WHEN (end_value - start_value) / abs(start_value) > 0.02 THEN 'rising'
+              WHEN (end_value - start_value) / abs(start_value) < -0.02 THEN 'falling' ELSE 'flat' END AS direction,
+         CASE WHEN start_value = 0 THEN abs(end_value) ELSE abs((end_value - start_value) / start_value) END AS movement
+  FROM mv
+),
+anchor AS (
+  SELECT dataset_id, arg_min(domain, (-movement, domain, metric_name)) AS ad,
+         arg_min(metric_name, (-movement, domain, metric_name)) AS am,
+         arg_min(direction, (-movement, domain, metric_name)) AS adir
+  FROM mv2 GROUP BY 1
+),
+tagged AS (
+  SELECT m.*, CASE WHEN m.domain = a.ad AND m.metric_name = a.am THEN 'anchor'
+                   WHEN m.domain <> a.ad AND m.direction IN ('rising', 'falling') AND a.adir IN ('rising', 'falling')
+                     THEN CASE WHEN m.direction <> a.adir THEN 'opposite' ELSE 'together' END END AS role
+  FROM mv2 m JOIN anchor a USING (dataset_id)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, role ORDER BY movement DESC, domain, metric_name) AS rank
+  FROM tagged WHERE role IS NOT NULL
+)
+SELECT dataset_id, role, CAST(rank AS INTEGER) AS rank, domain, metric_name, start_value, end_value,
+       ch * 100 AS change_pct, direction, movement
+FROM ranked WHERE rank <= 4
+"""
