@@ -442,20 +442,23 @@ def forecast_backtest(series: DataFrame, horizon: int = 7, folds: int = 3, min_t
     line = F.col("a") + F.col("b") * F.col("position")
     preds = t.select(*fk, "value", F.explode(F.array(
         F.struct(F.lit("linear_trend").alias("method"), line.alias("pred"),
-                 (F.abs(F.col("value") - line) <= 1.96 * F.col("s")).alias("covered")),
+                 # a tolerance of 1e-9 relative keeps exact fits (band of width 0) covered despite rounding
+                 (F.abs(F.col("value") - line) <= 1.96 * F.col("s") + 1e-9 * (1 + F.abs(line))).alias("covered")),
         F.struct(F.lit("last_value").alias("method"), F.col("last").alias("pred"), F.lit(None).cast("boolean").alias("covered")),
         F.struct(F.lit("seasonal_naive_7").alias("method"), F.col("_sv").alias("pred"), F.lit(None).cast("boolean").alias("covered")),
         F.struct(F.lit("mean").alias("method"), F.col("mean").alias("pred"), F.lit(None).cast("boolean").alias("covered")),
     )).alias("p")).select(*fk, "value", "p.method", "p.pred", "p.covered").where(F.col("pred").isNotNull())
     err = F.col("value") - F.col("pred")
     denom = (F.abs("value") + F.abs("pred")) / 2
-    stats = preds.withColumn("domain", F.explode(F.array(F.col("domain"), F.lit("all")))).groupBy("method", "domain").agg(
-        F.count(F.lit(1)).alias("points"), F.countDistinct("dataset_id", "metric_name", "fold").alias("folds"),
+    stats = (preds.withColumn("_series_domain", F.col("domain"))
+             .withColumn("domain", F.explode(F.array(F.col("domain"), F.lit("all")))).groupBy("method", "domain").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.countDistinct("dataset_id", "_series_domain", "metric_name", "fold").alias("folds"),
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
         (100 * F.avg(F.when(F.col("value") != 0, F.abs(err) / F.abs("value")))).alias("mape"),
         F.count_if(F.col("value") == 0).alias("mape_zeros_excluded"),
         (100 * F.avg(F.when(denom > 0, F.abs(err) / denom).otherwise(F.lit(0.0)))).alias("smape"),
-        F.avg(F.col("covered").cast("double")).alias("coverage"))
+        F.avg(F.col("covered").cast("double")).alias("coverage")))
     base = stats.where(F.col("method") != "linear_trend").select(
         "domain", F.col("method").alias("baseline"), F.col("mae").alias("_bmae"))
     skill = (stats.where(F.col("method") == "linear_trend").join(base, "domain")

@@ -3,7 +3,7 @@
 from meridian.operators.evaluation import REFUSAL_PATTERNS
 from meridian.operators.retrieval import NO_DOCUMENTS_MESSAGE, NO_MATCH_MESSAGE
 from meridian.plans.documents_sql import RETRIEVED, VALID
-from meridian.plans.hub_sql import RISK_CORE
+from meridian.plans.hub_sql import GAP_FILLED, RISK_CORE
 
 
 def _sql_text(value: str) -> str:
@@ -175,3 +175,55 @@ SELECT cells.run_name, cells.hit, cells.correct, count(a.run_name) AS answers
 FROM cells LEFT JOIN a ON a.run_name = cells.run_name AND a.hit = cells.hit AND a.correct = cells.correct
 GROUP BY ALL
 """
+
+
+FORECAST_BACKTEST_SQL = "WITH " + GAP_FILLED + """,
+lens AS (SELECT dataset_id, domain, metric_name, count(*) AS n FROM filled GROUP BY ALL),
+folded AS (
+  SELECT f.*, t.fold, l.n - 7 * (t.fold + 1) AS train_n
+  FROM filled f JOIN lens l USING (dataset_id, domain, metric_name), (VALUES (0), (1), (2)) t(fold)
+  WHERE l.n - 7 * (t.fold + 1) >= 10
+),
+train AS (SELECT * FROM folded WHERE position < train_n),
+fit AS (
+  SELECT dataset_id, domain, metric_name, fold, regr_slope(value, position) AS b,
+         regr_intercept(value, position) AS a, arg_max(value, position) AS last, avg(value) AS mean
+  FROM train GROUP BY ALL
+),
+res AS (
+  SELECT t.dataset_id, t.domain, t.metric_name, t.fold, stddev_pop(t.value - (f.a + f.b * t.position)) AS s
+  FROM train t JOIN fit f USING (dataset_id, domain, metric_name, fold) GROUP BY ALL
+),
+test AS (
+  SELECT x.*, f.a, f.b, f.last, f.mean, r.s, sv.value AS seasonal
+  FROM folded x JOIN fit f USING (dataset_id, domain, metric_name, fold)
+  JOIN res r USING (dataset_id, domain, metric_name, fold)
+  LEFT JOIN train sv ON sv.dataset_id = x.dataset_id AND sv.domain = x.domain AND sv.metric_name = x.metric_name
+       AND sv.fold = x.fold AND sv.position = x.train_n - 7 + (x.position - x.train_n) % 7
+  WHERE x.position >= x.train_n AND x.position < x.train_n + 7
+),
+preds AS (
+  SELECT dataset_id, domain, metric_name, fold, value, 'linear_trend' AS method, a + b * position AS pred,
+         abs(value - (a + b * position)) <= 1.96 * s + 1e-9 * (1 + abs(a + b * position)) AS covered FROM test
+  UNION ALL SELECT dataset_id, domain, metric_name, fold, value, 'last_value', last, NULL FROM test
+  UNION ALL SELECT dataset_id, domain, metric_name, fold, value, 'seasonal_naive_7', seasonal, NULL FROM test
+  UNION ALL SELECT dataset_id, domain, metric_name, fold, value, 'mean', mean, NULL FROM test
+),
+tagged AS (SELECT *, domain AS series_domain, unnest([domain, 'all']) AS grp FROM preds WHERE pred IS NOT NULL),
+stats AS (
+  SELECT method, grp AS domain, count(*) AS points,
+         count(DISTINCT (dataset_id, series_domain, metric_name, fold)) AS folds,
+         avg(abs(value - pred)) AS mae, sqrt(avg((value - pred) * (value - pred))) AS rmse,
+         100 * avg(CASE WHEN value <> 0 THEN abs(value - pred) / abs(value) END) AS mape,
+         count(*) FILTER (WHERE value = 0) AS mape_zeros_excluded,
+         100 * avg(CASE WHEN (abs(value) + abs(pred)) / 2 > 0 THEN abs(value - pred) / ((abs(value) + abs(pred)) / 2)
+                        ELSE 0.0 END) AS smape,
+         avg(CAST(covered AS DOUBLE)) AS coverage
+  FROM tagged GROUP BY ALL
+)
+SELECT s.*,
+       CASE WHEN s.method = 'linear_trend' THEN 1 - s.mae / (SELECT mae FROM stats b WHERE b.domain = s.domain AND b.method = 'last_value') END AS skill_vs_last_value,
+       CASE WHEN s.method = 'linear_trend' THEN 1 - s.mae / (SELECT mae FROM stats b WHERE b.domain = s.domain AND b.method = 'seasonal_naive_7') END AS skill_vs_seasonal_naive_7,
+       CASE WHEN s.method = 'linear_trend' THEN 1 - s.mae / (SELECT mae FROM stats b WHERE b.domain = s.domain AND b.method = 'mean') END AS skill_vs_mean
+FROM stats s
+"""
