@@ -1,5 +1,7 @@
 """Independent DuckDB statements of the document and retrieval queries (see ``hub_sql``)."""
 
+from meridian.operators.retrieval import NO_DOCUMENTS_MESSAGE, NO_MATCH_MESSAGE
+
 CLEAN_PAGES_SQL = r"""
 WITH t AS (
   SELECT page_id, document_id, dataset_id, filename, page_number,
@@ -85,3 +87,77 @@ SELECT owned.deleted,
        CASE WHEN owned.deleted THEN (SELECT count(*) FROM chunk_store WHERE document_id = (SELECT document_id FROM pick)) ELSE 0 END AS chunks_removed
 FROM owned
 """
+
+# white space as in a Unicode-aware regex: ASCII spaces plus Unicode separators
+WS = r"[\s\x{0B}\x{85}\pZ]"
+
+SENTENCE_SPLIT_SQL = "WITH cp AS (" + CLEAN_PAGES_SQL + r"""),
+marked AS (
+  SELECT page_id, document_id,
+         regexp_replace(regexp_replace(text, '([.!?])""" + WS + r"""+', '\1' || chr(1), 'g'), '\n{2,}', chr(1), 'g') AS m
+  FROM cp
+),
+pieces AS (
+  SELECT page_id, document_id,
+         list_filter(list_transform(string_split(m, chr(1)),
+                                    lambda p: regexp_replace(p, '^""" + WS + r"""+|""" + WS + r"""+$', '', 'g')),
+                     lambda p: length(p) > 0) AS parts
+  FROM marked
+)
+SELECT page_id, document_id, CAST(i - 1 AS INTEGER) AS sentence_index, parts[i] AS sentence,
+       CAST(greatest(1, floor(length(parts[i]) / 4)) AS INTEGER) AS token_estimate
+FROM pieces, range(1, len(parts) + 1) r(i)
+"""
+
+
+ITEMS = RETRIEVED + r""",
+items AS (
+  SELECT r.question_id, r.status, i AS rank, r.chunk_ids[i] AS chunk_id, c.filename, c.page_number, c.content,
+         c.filename || CASE WHEN c.page_number IS NOT NULL AND c.page_number <> 0 THEN ', p.' || c.page_number ELSE '' END
+           AS src
+  FROM retrieved r, range(1, len(r.chunk_ids) + 1) t(i)
+  JOIN chunk_store c ON c.chunk_id = r.chunk_ids[i]
+)"""
+
+CONTEXT_BLOCKS_SQL = "WITH " + ITEMS + r""",
+blocks AS (
+  SELECT *, '[Source ' || rank || ': ' || src || ']' || chr(10)
+            || regexp_replace(content, '^""" + WS + r"""+|""" + WS + r"""+$', '', 'g') AS block
+  FROM items WHERE status = 'ok'
+),
+budget AS (SELECT *, sum(length(block)) OVER (PARTITION BY question_id ORDER BY rank) AS used FROM blocks),
+text AS (
+  SELECT question_id, string_agg(block, chr(10) || chr(10) ORDER BY rank) AS context, count(*) AS n
+  FROM budget WHERE used <= 8000 GROUP BY 1
+),
+firsts AS (SELECT question_id, filename, page_number, min(rank) AS first_rank FROM blocks GROUP BY ALL),
+sources AS (
+  SELECT question_id, list({'filename': filename, 'page_number': page_number} ORDER BY first_rank) AS sources
+  FROM firsts GROUP BY 1
+)
+SELECT r.question_id, coalesce(t.context, '') AS context, CAST(coalesce(t.n, 0) AS INTEGER) AS n_blocks, s.sources
+FROM retrieved r LEFT JOIN text t USING (question_id) LEFT JOIN sources s USING (question_id)
+WHERE r.status = 'ok'
+"""
+
+EXTRACTIVE_ANSWERS_SQL = "WITH " + ITEMS + r""",
+snip AS (
+  SELECT *, regexp_replace(content, '^""" + WS + r"""+|""" + WS + r"""+$', '', 'g') AS s FROM items WHERE rank <= 3
+),
+lines AS (
+  SELECT question_id, rank,
+         '[Source ' || rank || ': ' || src || ']' || chr(10)
+         || CASE WHEN length(s) <= 600 THEN s
+                 ELSE CASE WHEN regexp_extract(substring(s, 1, 600), '(?s)^(.*) ', 1) = '' THEN substring(s, 1, 600)
+                           ELSE regexp_extract(substring(s, 1, 600), '(?s)^(.*) ', 1) END || ' …' END
+         || chr(10) AS line
+  FROM snip
+),
+body AS (SELECT question_id, string_agg(line, chr(10) ORDER BY rank) AS joined FROM lines GROUP BY 1)
+SELECT r.question_id, r.status = 'ok' AS grounded, CAST(least(3, len(r.chunk_ids)) AS INTEGER) AS n_passages,
+       CASE WHEN r.status = 'no_documents' THEN """ + "'" + NO_DOCUMENTS_MESSAGE.replace("'", "''") + "'" + r"""
+            WHEN r.status = 'no_match' THEN """ + "'" + NO_MATCH_MESSAGE.replace("'", "''") + "'" + r"""
+            ELSE regexp_replace('Here are the most relevant passages from the documents:' || chr(10) || chr(10)
+                                || b.joined, '^""" + WS + r"""+|""" + WS + r"""+$', '', 'g') END AS answer
+FROM retrieved r LEFT JOIN body b USING (question_id)
+"""
