@@ -1,0 +1 @@
+"""DataFrame operators: each takes DataFrames and returns a lazy DataFrame."""

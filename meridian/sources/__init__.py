@@ -1,0 +1 @@
+"""Readers of stored tables and raw files, and partitioned sinks."""
