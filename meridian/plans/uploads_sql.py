@@ -154,3 +154,78 @@ SELECT file_name, column_name, position,
        CASE WHEN d IS NOT NULL THEN 'keyword' ELSE 'none' END AS source
 FROM pp
 """
+
+ONBOARD_UPLOAD_FILE_SQL = "WITH " + PROFILES + """,
+aliases AS (SELECT * FROM (VALUES """ + ALIAS_VALUES + """) t(alias, domain, ord)),
+dom AS (
+  SELECT p.file_name, p.column_name, arg_min(a.domain, a.ord) AS d
+  FROM profiles p JOIN aliases a ON contains(lower(p.column_name), a.alias) GROUP BY ALL
+),
+sugg AS (
+  SELECT p.file_name, p.column_name, n.position, dom.d AS suggested_domain,
+         p.logical_type IN ('integer', 'float') AS numeric, p.is_identifier,
+         CASE WHEN p.is_identifier THEN 'entity' WHEN dom.d IS NOT NULL OR p.logical_type IN ('integer', 'float')
+              THEN 'metric' ELSE 'skip' END AS role
+  FROM profiles p JOIN names n ON n.file_name = p.file_name AND n.final_name = p.column_name
+  LEFT JOIN dom ON dom.file_name = p.file_name AND dom.column_name = p.column_name
+),
+timed AS (
+  SELECT *, list_has_any(string_split(lower(column_name), '_'), ['date', 'time', 'timestamp'])
+            OR suffix(lower(column_name), '_at') OR suffix(lower(column_name), '_on') AS is_time
+  FROM sugg
+),
+mapping AS (
+  SELECT file_name, column_name, position, CASE WHEN is_time THEN NULL ELSE suggested_domain END AS domain,
+         CASE WHEN is_time THEN 'skip' ELSE role END AS role, is_time
+  FROM timed WHERE is_time OR (role <> 'skip' AND suggested_domain IS NOT NULL)
+),
+numrate AS (
+  SELECT c.file_name, n.final_name AS column_name,
+         count(c.value) AS nn,
+         count(CASE WHEN NOT isinf(TRY_CAST(c.value AS DOUBLE)) AND NOT isnan(TRY_CAST(c.value AS DOUBLE))
+                    THEN 1 END) AS nnum
+  FROM cells c JOIN names n USING (file_name, position) GROUP BY ALL
+),
+blocked AS (
+  SELECT DISTINCT m.file_name FROM mapping m JOIN numrate USING (file_name, column_name)
+  WHERE m.role = 'metric' AND numrate.nnum = 0
+  UNION
+  SELECT file_name FROM okf WHERE file_name NOT IN (SELECT file_name FROM mapping WHERE role IN ('metric', 'entity'))
+),
+loadable AS (
+  SELECT c.file_name, c.received_at FROM checks c JOIN okf USING (file_name)
+  WHERE c.file_name NOT IN (SELECT file_name FROM blocked)
+),
+ids AS (
+  SELECT file_name, (SELECT coalesce(max(dataset_id), 0) FROM datasets)
+                    + row_number() OVER (ORDER BY received_at, file_name) AS dataset_id
+  FROM loadable
+),
+roles AS (
+  SELECT file_name,
+         arg_min(column_name, position) FILTER (WHERE role = 'entity') AS entity_col,
+         arg_min(column_name, position) FILTER (WHERE is_time) AS time_col
+  FROM mapping GROUP BY 1
+),
+lc AS (SELECT c.file_name, c.line_no, n.final_name AS column_name, c.value FROM cells c JOIN names n USING (file_name, position)),
+per_line AS (
+  SELECT lc.file_name, lc.line_no,
+         max(lc.value) FILTER (WHERE lc.column_name = r.entity_col) AS ent,
+         max(lc.value) FILTER (WHERE lc.column_name = r.time_col) AS tm,
+         list({'k': lc.column_name, 'v': lc.value} ORDER BY lc.column_name)
+           FILTER (WHERE m.role = 'entity' AND lc.column_name <> r.entity_col AND lc.value IS NOT NULL) AS attrs
+  FROM lc JOIN roles r USING (file_name)
+  LEFT JOIN mapping m ON m.file_name = lc.file_name AND m.column_name = lc.column_name
+  GROUP BY ALL
+)
+SELECT i.dataset_id, lc.file_name, m.domain,
+       coalesce(pl.ent, 'row_' || (lc.line_no - 1)) AS entity_ref, m.column_name AS metric_name,
+       CASE WHEN NOT isinf(TRY_CAST(lc.value AS DOUBLE)) AND NOT isnan(TRY_CAST(lc.value AS DOUBLE))
+            THEN TRY_CAST(lc.value AS DOUBLE) END AS metric_value,
+       CASE WHEN len(coalesce(pl.attrs, [])) > 0 THEN map_from_entries(pl.attrs) END AS attributes,
+       try_strptime(pl.tm, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS recorded_at,
+       CAST(lc.line_no - 1 AS BIGINT) AS row_idx
+FROM lc JOIN mapping m ON m.file_name = lc.file_name AND m.column_name = lc.column_name AND m.role = 'metric'
+JOIN ids i ON i.file_name = lc.file_name
+JOIN per_line pl ON pl.file_name = lc.file_name AND pl.line_no = lc.line_no
+"""
