@@ -155,7 +155,7 @@ SELECT file_name, column_name, position,
 FROM pp
 """
 
-ONBOARD_UPLOAD_FILE_SQL = "WITH " + PROFILES + """,
+ONBOARD = PROFILES + """,
 aliases AS (SELECT * FROM (VALUES """ + ALIAS_VALUES + """) t(alias, domain, ord)),
 dom AS (
   SELECT p.file_name, p.column_name, arg_min(a.domain, a.ord) AS d
@@ -217,7 +217,8 @@ per_line AS (
   FROM lc JOIN roles r USING (file_name)
   LEFT JOIN mapping m ON m.file_name = lc.file_name AND m.column_name = lc.column_name
   GROUP BY ALL
-)
+),
+onboarded AS (
 SELECT i.dataset_id, lc.file_name, m.domain,
        coalesce(pl.ent, 'row_' || (lc.line_no - 1)) AS entity_ref, m.column_name AS metric_name,
        CASE WHEN NOT isinf(TRY_CAST(lc.value AS DOUBLE)) AND NOT isnan(TRY_CAST(lc.value AS DOUBLE))
@@ -228,4 +229,18 @@ SELECT i.dataset_id, lc.file_name, m.domain,
 FROM lc JOIN mapping m ON m.file_name = lc.file_name AND m.column_name = lc.column_name AND m.role = 'metric'
 JOIN ids i ON i.file_name = lc.file_name
 JOIN per_line pl ON pl.file_name = lc.file_name AND pl.line_no = lc.line_no
+)"""
+
+ONBOARD_UPLOAD_FILE_SQL = "WITH " + ONBOARD + "\nSELECT * FROM onboarded"
+
+
+FILE_DROP_INGESTION_SQL = "WITH " + ONBOARD + r""",
+written AS (SELECT file_name, count(*) AS n FROM onboarded GROUP BY 1)
+SELECT c.file_name, c.received_at,
+       array_to_string(list_transform(string_split(trim(regexp_replace(regexp_replace(c.file_name, '(?i)\.csv$', ''),
+                                                                      '[_\-]', ' ', 'g')), ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS business_name,
+       CASE WHEN c.ragged_lines > 0 OR c.data_lines = 0 OR c.blank THEN 'rejected' ELSE 'ok' END AS status,
+       c.data_lines, coalesce(w.n, 0) AS readings_written
+FROM checks c LEFT JOIN written w USING (file_name)
 """

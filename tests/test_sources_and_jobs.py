@@ -138,3 +138,11 @@ def test_deleting_datasets_clears_only_their_partitions(spark, odd, tmp_path):
         want = {r.dataset_id: r["count"] for r in before[name] if r.dataset_id != 3}
         assert after == want
         assert report[name].removed == sum(r["count"] for r in before[name] if r.dataset_id == 3)
+
+
+def test_file_drop_ledger_matches_statement(spark, odd, tmp_path):
+    from meridian.plans.compare import compare
+    from meridian.plans.uploads_sql import FILE_DROP_INGESTION_SQL
+    ledger = streaming.file_drop_ingestion(spark, os.path.join(odd, "upload_lines.parquet"),
+                                           read_table(spark, odd, "datasets"), str(tmp_path / "drops"))
+    assert not compare(ledger, FILE_DROP_INGESTION_SQL, odd)
