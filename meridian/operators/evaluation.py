@@ -313,7 +313,8 @@ def _score(comp: pd.DataFrame, weights: dict[str, float]) -> np.ndarray:
     raw = 100.0 * (weights["trend"] * mm(comp["trend"].to_numpy(float))
                    + weights["volatility"] * mm(comp["vol"].to_numpy(float))
                    + weights["anomaly"] * mm(comp["anom"].to_numpy(float)))
-    return np.round(raw + 0.0, 2)
+    # half-up to two decimals, as the stored risk scores are rounded (scores are never negative)
+    return np.floor(raw * 100.0 + 0.5) / 100.0
 
 
 ABLATION_SCHEMA = "domain string, component string, weight double, tau double, mean_abs_change double"

@@ -227,3 +227,57 @@ SELECT s.*,
        CASE WHEN s.method = 'linear_trend' THEN 1 - s.mae / (SELECT mae FROM stats b WHERE b.domain = s.domain AND b.method = 'mean') END AS skill_vs_mean
 FROM stats s
 """
+
+WEIGHT_ABLATION_SQL = "WITH " + RISK_CORE + """,
+abl AS (
+  SELECT s.dataset_id, s.domain, s.entity_id, t.component, t.weight,
+         round(100 * (0.45 * tc + 0.25 * vc + 0.30 * ac), 2) AS base,
+         round(100 * (CASE WHEN t.component = 'trend' THEN 0 ELSE 0.45 END * tc
+                      + CASE WHEN t.component = 'volatility' THEN 0 ELSE 0.25 END * vc
+                      + CASE WHEN t.component = 'anomaly' THEN 0 ELSE 0.30 END * ac), 2) AS abl
+  FROM scaled s, (VALUES ('trend', 0.45), ('volatility', 0.25), ('anomaly', 0.30)) t(component, weight)
+),
+pairs AS (
+  SELECT a.domain, a.component, sign(a.base - b.base) * sign(a.abl - b.abl) AS s,
+         a.base = b.base AS tx, a.abl = b.abl AS ty
+  FROM abl a JOIN abl b ON a.domain = b.domain AND a.component = b.component
+   AND (a.dataset_id, a.entity_id) < (b.dataset_id, b.entity_id)
+),
+tau AS (
+  SELECT domain, component, sum(s) AS cd, count(*) AS n0, count(*) FILTER (WHERE tx) AS n1,
+         count(*) FILTER (WHERE ty) AS n2
+  FROM pairs GROUP BY ALL
+),
+chg AS (SELECT domain, component, weight, avg(abs(abl - base)) AS mac FROM abl GROUP BY ALL)
+SELECT chg.domain, chg.component, CAST(chg.weight AS DOUBLE) AS weight,
+       CASE WHEN (n0 - n1) * (n0 - n2) > 0 THEN cd / sqrt((n0 - n1) * (n0 - n2)) END AS tau,
+       mac AS mean_abs_change
+FROM chg LEFT JOIN tau USING (domain, component)
+"""
+
+CONVERGENT_VALIDITY_SQL = "WITH " + RISK_CORE + """,
+lvl AS (
+  SELECT dataset_id, entity_ref AS entity_id, avg(avg_value) AS level
+  FROM features WHERE metric_name IN ('downtime_minutes', 'breakdowns') GROUP BY ALL
+),
+paired AS (SELECT r.domain, r.dataset_id, r.entity_id, r.risk_score AS x, l.level AS y
+           FROM risk r JOIN lvl l USING (dataset_id, entity_id)),
+rk AS (
+  SELECT *, rank() OVER (PARTITION BY domain ORDER BY x) + (count(*) OVER (PARTITION BY domain, x) - 1) / 2.0 AS rx,
+            rank() OVER (PARTITION BY domain ORDER BY y) + (count(*) OVER (PARTITION BY domain, y) - 1) / 2.0 AS ry
+  FROM paired
+),
+sp AS (SELECT domain, count(*) AS n, corr(rx, ry) AS rho, max(x) > min(x) AND max(y) > min(y) AS varied
+       FROM rk GROUP BY 1),
+pairs AS (
+  SELECT a.domain, sign(a.x - b.x) * sign(a.y - b.y) AS s, a.x = b.x AS tx, a.y = b.y AS ty
+  FROM paired a JOIN paired b ON a.domain = b.domain AND (a.dataset_id, a.entity_id) < (b.dataset_id, b.entity_id)
+),
+tau AS (SELECT domain, sum(s) AS cd, count(*) AS n0, count(*) FILTER (WHERE tx) AS n1, count(*) FILTER (WHERE ty) AS n2
+        FROM pairs GROUP BY 1)
+SELECT sp.domain, sp.n,
+       CASE WHEN sp.n >= 3 AND varied THEN rho END AS spearman,
+       CASE WHEN sp.n >= 3 AND varied AND (n0 - n1) * (n0 - n2) > 0 THEN cd / sqrt((n0 - n1) * (n0 - n2)) END AS tau,
+       CASE WHEN sp.n < 3 THEN 'too few entities' END AS note
+FROM sp LEFT JOIN tau USING (domain)
+"""
