@@ -244,3 +244,39 @@ SELECT c.file_name, c.received_at,
        c.data_lines, coalesce(w.n, 0) AS readings_written
 FROM checks c LEFT JOIN written w USING (file_name)
 """
+
+VALIDATE_UPLOAD_SQL = "WITH " + ONBOARD + """,
+colinfo AS (
+  SELECT m.file_name, m.column_name, m.role, m.domain, p.null_count, p.total,
+         CAST(r.nnum AS DOUBLE) / greatest(r.nn, 1) AS rate
+  FROM mapping m LEFT JOIN profiles p USING (file_name, column_name)
+  LEFT JOIN numrate r USING (file_name, column_name)
+),
+col_issues AS (
+  SELECT file_name, column_name, 'error' AS severity, 'missing_column' AS code FROM colinfo WHERE total IS NULL
+  UNION ALL SELECT file_name, column_name, 'error', 'invalid_domain' FROM colinfo
+    WHERE role = 'metric' AND NOT coalesce(domain IN ('assets', 'operations', 'quality', 'maintenance', 'inventory',
+                                                       'workforce', 'finance', 'customers'), false)
+  UNION ALL SELECT file_name, column_name, 'error', 'non_numeric_metric' FROM colinfo WHERE role = 'metric' AND rate = 0
+  UNION ALL SELECT file_name, column_name, 'warning', 'low_numeric_rate' FROM colinfo
+    WHERE role = 'metric' AND rate > 0 AND rate < 0.8
+  UNION ALL SELECT file_name, column_name, 'warning', 'sparse_entity' FROM colinfo
+    WHERE role = 'entity' AND null_count > 0.5 * total
+),
+fr AS (
+  SELECT o.file_name, c.data_lines,
+         count(m.column_name) FILTER (WHERE m.role IN ('metric', 'entity')) AS active,
+         count(m.column_name) FILTER (WHERE m.role = 'entity') AS entities
+  FROM okf o JOIN checks c USING (file_name) LEFT JOIN mapping m USING (file_name) GROUP BY ALL
+),
+file_issues AS (
+  SELECT file_name, CAST(NULL AS VARCHAR) AS column_name, 'error' AS severity, 'empty_dataframe' AS code
+  FROM fr WHERE data_lines = 0
+  UNION ALL SELECT file_name, NULL, 'error', 'no_active_columns' FROM fr WHERE active = 0
+  UNION ALL SELECT file_name, NULL, 'warning', 'no_entity_column' FROM fr WHERE entities = 0
+),
+issues AS (SELECT * FROM col_issues UNION ALL SELECT * FROM file_issues)
+SELECT file_name, column_name, severity, code,
+       concat_ws(' ', code, 'in', file_name, coalesce('column ' || column_name, '')) AS message
+FROM issues
+"""
