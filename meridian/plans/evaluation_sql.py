@@ -281,3 +281,39 @@ SELECT sp.domain, sp.n,
        CASE WHEN sp.n < 3 THEN 'too few entities' END AS note
 FROM sp LEFT JOIN tau USING (domain)
 """
+
+LEAVE_ONE_OUT_STABILITY_SQL = "WITH " + RISK_CORE + """,
+big AS (SELECT domain FROM comp GROUP BY domain HAVING count(*) >= 3),
+drops AS (SELECT c.domain, c.dataset_id AS dd, c.entity_id AS de FROM comp c JOIN big USING (domain)),
+rem AS (
+  SELECT d.dd, d.de, c.* FROM drops d JOIN comp c
+    ON c.domain = d.domain AND NOT (c.dataset_id = d.dd AND c.entity_id = d.de)
+),
+b2 AS (
+  SELECT dd, de, domain, min(trend) AS t0, max(trend) AS t1, min(vol) AS v0, max(vol) AS v1,
+         min(anom) AS a0, max(anom) AS a1
+  FROM rem GROUP BY ALL
+),
+sc AS (
+  SELECT r.dd, r.de, r.domain, r.dataset_id, r.entity_id,
+         round(100 * (0.45 * CASE WHEN t1 - t0 < 1e-12 THEN 0 ELSE (trend - t0) / (t1 - t0) END
+                      + 0.25 * CASE WHEN v1 - v0 < 1e-12 THEN 0 ELSE (vol - v0) / (v1 - v0) END
+                      + 0.30 * CASE WHEN a1 - a0 < 1e-12 THEN 0 ELSE (anom - a0) / (a1 - a0) END), 2) AS new
+  FROM rem r JOIN b2 USING (dd, de, domain)
+),
+j AS (SELECT sc.*, k.risk_score AS old FROM sc JOIN risk k USING (dataset_id, domain, entity_id)),
+shifts AS (SELECT domain, avg(abs(new - old)) AS mean_shift, max(abs(new - old)) AS max_shift FROM j GROUP BY 1),
+pairs AS (
+  SELECT a.domain, a.dd, a.de, sign(a.old - b.old) * sign(a.new - b.new) AS s, a.old = b.old AS tx, a.new = b.new AS ty
+  FROM j a JOIN j b ON a.domain = b.domain AND a.dd = b.dd AND a.de = b.de
+   AND (a.dataset_id, a.entity_id) < (b.dataset_id, b.entity_id)
+),
+taus AS (
+  SELECT domain, CASE WHEN (n0 - n1) * (n0 - n2) > 0 THEN cd / sqrt((n0 - n1) * (n0 - n2)) END AS tau
+  FROM (SELECT domain, dd, de, sum(s) AS cd, count(*) AS n0, count(*) FILTER (WHERE tx) AS n1,
+               count(*) FILTER (WHERE ty) AS n2 FROM pairs GROUP BY ALL)
+)
+SELECT s.domain, (SELECT count(*) FROM comp c WHERE c.domain = s.domain) AS entities, s.mean_shift, s.max_shift,
+       (SELECT avg(tau) FROM taus t WHERE t.domain = s.domain) AS mean_tau
+FROM shifts s
+"""
