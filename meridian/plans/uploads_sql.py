@@ -280,3 +280,15 @@ SELECT file_name, column_name, severity, code,
        concat_ws(' ', code, 'in', file_name, coalesce('column ' || column_name, '')) AS message
 FROM issues
 """
+
+COLUMN_REVIEW_SQL = "WITH " + ONBOARD + """
+SELECT p.file_name, p.column_name, p.logical_type, p.is_identifier,
+       coalesce(m.domain, dom.d) AS domain, coalesce(m.role, 'skip') AS role,
+       CASE WHEN m.role IN ('metric', 'entity') THEN 'collected'
+            WHEN list_has_any(string_split(lower(p.column_name), '_'), ['date', 'time', 'timestamp'])
+                 OR suffix(lower(p.column_name), '_at') OR suffix(lower(p.column_name), '_on') THEN 'time'
+            ELSE 'missed' END AS review_state
+FROM profiles p
+LEFT JOIN mapping m ON m.file_name = p.file_name AND m.column_name = p.column_name
+LEFT JOIN dom ON dom.file_name = p.file_name AND dom.column_name = p.column_name
+"""
