@@ -301,3 +301,12 @@ def trend_movement(readings: DataFrame, k: int = 4) -> DataFrame:
     return (tagged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("dataset_id", "role", F.col("rank").cast("int"), "domain", "metric_name", "start_value",
                     "end_value", "change_pct", "direction", "movement"))
+
+
+def entity_chart_points(features: DataFrame) -> DataFrame:
+    """Chart-ready entity reads: average (null as 0), its magnitude and the slope's sign."""
+    avg = F.coalesce(F.col("avg_value"), F.lit(0.0))
+    s = F.col("trend_slope")
+    return features.select("dataset_id", "domain", "entity_ref", "metric_name", avg.alias("avg_value"),
+                           F.abs(avg).alias("magnitude"),
+                           F.when(s > 0, 1).when(s < 0, -1).when(s == 0, 0).alias("slope_sign"))

@@ -66,3 +66,7 @@ def domain_intelligence_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def trend_movement(spark: SparkSession, base: str) -> DataFrame:
     return V.trend_movement(load_readings(spark, base))
+
+
+def entity_chart_points(spark: SparkSession, base: str) -> DataFrame:
+    return V.entity_chart_points(model_inputs(spark, base, materialize=False).features)

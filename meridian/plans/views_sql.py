@@ -1,6 +1,6 @@
 """Independent DuckDB statements of the read-surface views (see ``hub_sql``)."""
 
-from meridian.plans.hub_sql import DAILY, FORECAST_LINEAR_CORE, GAP_FILLED, RISK_CORE
+from meridian.plans.hub_sql import DAILY, ENTITY_FEATURES_CORE, FORECAST_LINEAR_CORE, GAP_FILLED, RISK_CORE
 
 # clean readings, daily points, features, alerts, risk, gap-filled series, forecasts, metrics
 ALL_OUTPUTS = RISK_CORE + GAP_FILLED[len(DAILY):] + FORECAST_LINEAR_CORE[len(GAP_FILLED):] + """,
@@ -190,3 +190,11 @@ SELECT dataset_id, role, CAST(rank AS INTEGER) AS rank, domain, metric_name, sta
        ch * 100 AS change_pct, direction, movement
 FROM ranked WHERE rank <= 4
 """
+
+ENTITY_CHART_POINTS_SQL = "WITH " + ENTITY_FEATURES_CORE + """
+SELECT dataset_id, domain, entity_ref, metric_name, coalesce(avg_value, 0.0) AS avg_value,
+       abs(coalesce(avg_value, 0.0)) AS magnitude,
+       CAST(CASE WHEN trend_slope > 0 THEN 1 WHEN trend_slope < 0 THEN -1 WHEN trend_slope = 0 THEN 0 END AS INTEGER)
+         AS slope_sign
+FROM features
+"""
