@@ -292,3 +292,9 @@ FROM profiles p
 LEFT JOIN mapping m ON m.file_name = p.file_name AND m.column_name = p.column_name
 LEFT JOIN dom ON dom.file_name = p.file_name AND dom.column_name = p.column_name
 """
+
+INGESTION_RUN_SUMMARY_SQL = "WITH ledger AS (" + FILE_DROP_INGESTION_SQL + """)
+SELECT count(*) AS files, count(*) FILTER (WHERE status = 'ok') AS accepted, sum(readings_written) AS rows,
+       count(DISTINCT business_name) AS businesses
+FROM ledger
+"""

@@ -155,3 +155,8 @@ def streaming_daily_trend_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the streaming daily trend over the stored readings into a fresh folder."""
     out = scratch_dir(spark, "stream-trend")
     return streaming_daily_trend(spark, table_path(base, "readings"), f"{out}/daily_trend", f"{out}/_checkpoint")
+
+
+def ingestion_run_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the file-drop ingestion over the stored drops and summarise the run."""
+    return ingestion_run_summary(file_drop_ingestion_job(spark, base))
