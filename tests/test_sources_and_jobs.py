@@ -146,3 +146,6 @@ def test_file_drop_ledger_matches_statement(spark, odd, tmp_path):
     ledger = streaming.file_drop_ingestion(spark, os.path.join(odd, "upload_lines.parquet"),
                                            read_table(spark, odd, "datasets"), str(tmp_path / "drops"))
     assert not compare(ledger, FILE_DROP_INGESTION_SQL, odd)
+    summary = streaming.ingestion_run_summary(ledger).first()
+    assert summary.files == ledger.count()
+    assert summary.rows == ledger.agg(F.sum("readings_written")).first()[0]
