@@ -67,9 +67,15 @@ class ModelInputs:
     def alerts(self) -> DataFrame:
         return N.alerts(self.zscore, self.feature_alerts)
 
+    @cached_property
+    def forecasts_plan(self) -> DataFrame:
+        """Straight-line forecasts as a lazy plan over the stored daily points."""
+        return S.forecast_linear(self.readings, self.datasets, daily=self.daily)
+
     @cached_property
     def forecasts(self) -> DataFrame:
-        return self._keep(S.forecast_linear(self.readings, self.datasets, daily=self.daily))
+        """Forecasts stored once for reports that read them several times."""
+        return self._keep(self.forecasts_plan)
 
     @cached_property
     def risk_plan(self) -> DataFrame:

@@ -11,7 +11,7 @@ from meridian.sources.tables import load_readings
 
 def ml_overview(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.ml_overview(m.datasets, m.forecasts, m.alerts, m.risk_plan)
+    return V.ml_overview(m.datasets, m.forecasts_plan, m.alerts, m.risk_plan)
 
 
 def severity_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -20,7 +20,7 @@ def severity_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_board(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.metric_board(m.metrics, m.forecasts, m.alerts, m.risk_plan)
+    return V.metric_board(m.metrics, m.forecasts_plan, m.alerts, m.risk_plan)
 
 
 def top_movers(spark: SparkSession, base: str) -> DataFrame:
@@ -28,7 +28,7 @@ def top_movers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_movement(spark: SparkSession, base: str) -> DataFrame:
-    return V.forecast_movement(model_inputs(spark, base).forecasts)
+    return V.forecast_movement(model_inputs(spark, base).forecasts_plan)
 
 
 def history_tail(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +37,7 @@ def history_tail(spark: SparkSession, base: str) -> DataFrame:
 
 def headline_forecasts(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.headline_forecasts(m.forecasts, V.history_tail(m.readings, daily=m.daily))
+    return V.headline_forecasts(m.forecasts_plan, V.history_tail(m.readings, daily=m.daily))
 
 
 def executive_counters(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +61,7 @@ def active_domains(spark: SparkSession, base: str) -> DataFrame:
 
 def domain_intelligence_rollup(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
-    return V.domain_intelligence_rollup(m.metrics, m.forecasts, m.alerts, m.risk_plan)
+    return V.domain_intelligence_rollup(m.metrics, m.forecasts_plan, m.alerts, m.risk_plan)
 
 
 def trend_movement(spark: SparkSession, base: str) -> DataFrame:
