@@ -149,3 +149,22 @@ def test_file_drop_ledger_matches_statement(spark, odd, tmp_path):
     summary = streaming.ingestion_run_summary(ledger).first()
     assert summary.files == ledger.count()
     assert summary.rows == ledger.agg(F.sum("readings_written")).first()[0]
+
+
+def test_ground_truth_file_feeds_the_question_checks(spark, tmp_path):
+    from meridian.operators.evaluation import ground_truth_check
+    # made-up questions for the test: one repeated id, one answerable question without a document
+    doc = {"questions": [
+        {"id": 1, "scope": "in_scope", "question_type": "fact", "question": "What is the torque?",
+         "answer_keywords": ["torque"], "document": "sop.pdf", "section": "2"},
+        {"id": 1, "scope": "in_scope", "question_type": "fact", "question": "What is the torque?",
+         "answer_keywords": ["torque"], "document": "sop.pdf", "section": "2"},
+        {"id": 2, "scope": "distractor", "question_type": "fact", "question": "Which valve?",
+         "answer_keywords": [], "document": None, "section": "3"},
+        {"id": 3, "scope": "out_of_scope", "question_type": "other", "question": "Weather?", "section": "-"}]}
+    path = tmp_path / "questions.json"
+    path.write_text(json.dumps(doc))
+    questions = files.read_ground_truth(spark, str(path), dataset_id=7)
+    assert questions.count() == 4 and {r.dataset_id for r in questions.collect()} == {7}
+    problems = {(r.question_id, r.code) for r in ground_truth_check(questions).collect()}
+    assert problems == {(1, "duplicate_id"), (2, "document_mismatch")}
