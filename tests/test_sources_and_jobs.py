@@ -168,3 +168,19 @@ def test_ground_truth_file_feeds_the_question_checks(spark, tmp_path):
     assert questions.count() == 4 and {r.dataset_id for r in questions.collect()} == {7}
     problems = {(r.question_id, r.code) for r in ground_truth_check(questions).collect()}
     assert problems == {(1, "duplicate_id"), (2, "document_mismatch")}
+
+
+def test_indexing_and_quarantine_write_their_tables(spark, odd, tmp_path):
+    from meridian.plans import documents
+    out = str(tmp_path / "docs")
+    pages = read_table(spark, odd, "doc_pages")
+    status = {r.document_id: r for r in documents.index_and_store(spark, pages, out).collect()}
+    stored = spark.read.parquet(out + "/documents")
+    assert stored.where(F.col("status") == "processing").count() == 0
+    chunks = spark.read.parquet(out + "/chunks")
+    per_doc = {r.document_id: r["count"] for r in chunks.groupBy("document_id").count().collect()}
+    for doc_id, row in status.items():
+        assert row.chunk_count == per_doc.get(doc_id, 0)
+        assert (row.status == "indexed") == (row.chunk_count > 0)
+    bad = documents.quarantine_vectors(spark, read_table(spark, odd, "chunk_store"), out)
+    assert spark.read.parquet(out + "/chunk_quarantine").count() == bad.count() > 0
