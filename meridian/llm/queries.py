@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import pieces, pii, shards
+from meridian.llm import pieces, pii, repeats, shards
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -47,3 +47,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
                                            F.crc32(text.cast("binary")).alias("text_crc32"))
     return shards.shard_rows(rows, 40, "doc_id", "text_crc32", "size").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of 35-word windows that occur more than once, as a digest."""
+    return repeats.remove_repeats(documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
