@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import pieces, pii, repeats, shards
+from meridian.llm import context_tree, pieces, pii, repeats, shards
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -20,6 +20,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def part_of(id_column: str, parts: int) -> Column:
+    """A document's part for holding out: the checksum of its id, written as text, by its remainder."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % parts
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document, with counts and a digest of the basic kinds."""
     found = documents(spark, folder).select("doc_id", pii.find_pii(F.col("text")).alias("found"))
@@ -53,3 +58,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the words of 35-word windows that occur more than once, as a digest."""
     return repeats.remove_repeats(documents(spark, folder)).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a context tree learned from six sevenths of the documents."""
+    docs = documents(spark, folder)
+    held_out = part_of("doc_id", 7) == 2
+    return context_tree.score_texts(docs, F.coalesce(~held_out, F.lit(False))).select(
+        F.col("id").alias("doc_id"), (part_of("id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score", "bits_per_byte")
