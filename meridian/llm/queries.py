@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import context_tree, pieces, pii, repeats, shards
+from meridian.llm import context_tree, pieces, pii, repeats, shards, simhash
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -67,3 +67,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return context_tree.score_texts(docs, F.coalesce(~held_out, F.lit(False))).select(
         F.col("id").alias("doc_id"), (part_of("id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score", "bits_per_byte")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and its group of near-duplicates."""
+    return simhash.near_duplicates(documents(spark, folder)).withColumnRenamed("id", "doc_id")
