@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import context_tree, pieces, pii, repeats, shards, simhash
+from meridian.llm import context_tree, pieces, pii, quality, repeats, secrets, shards, simhash
+from meridian.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -72,3 +73,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and whether it is kept."""
+    measured = materialize(quality.measure(documents(spark, folder).select("doc_id", "lang", "text")))
+    return quality.judge(measured, quality.references(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of secrets in every document, with counts and a digest of those found by pattern."""
+    scanned = materialize(secrets.scan(documents(spark, folder).select("doc_id", "text")))
+    found = secrets.add_random(scanned.withColumn("base", F.col("spans")), secrets.limits(scanned))
+    ranks = F.transform("base", lambda s: s["rank"])
+    counts = [(F.size("base") - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
+    return found.select("doc_id", *counts, F.sha2(secrets.join_spans(F.col("base")), 256).alias("base_sha256"),
+                        secrets.join_spans(F.col("spans")).alias("spans"))
