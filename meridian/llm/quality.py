@@ -19,6 +19,7 @@ COMMON_WORDS = (
     "el y los se las por con no su para lo al").split()  # Spanish
 
 CLASSES = ("lower", "blank", "upper", "digit", "mark", "other")
+FEW_REPEATS = 16
 MIN_WORDS = 50
 MIN_COMMON = 20
 MAX_CLASS_DISTANCE = 0.28
@@ -42,11 +43,16 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
     steps = steps.withColumn("_hashes", F.slice(
         F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))),
         1, F.greatest(F.size("_words") - 2, F.lit(0))))
-    repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
-    steps = steps.withColumn("_sorted", F.when(repeats, F.array_sort(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    steps = steps.withColumn("_starts", F.sort_array(F.transform(F.filter(
-        "_sorted", lambda x, i: F.coalesce(F.get("_sorted", i - 1)["h"] == x["h"], F.lit(False))
-        | F.coalesce(F.get("_sorted", i + 1)["h"] == x["h"], F.lit(False))), lambda x: x["i"])))
+    steps = steps.withColumn("_sorted", F.sort_array("_hashes"))
+    steps = steps.withColumn("_twice", F.array_distinct(F.filter("_sorted", lambda h, i: h == F.get("_sorted", i - 1))))
+    # a few repeated windows are looked for one by one; many are brought together by sorting windows with their places
+    few = F.size("_twice") <= FEW_REPEATS
+    placed = F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    steps = steps.withColumn("_placed", F.when(~few, F.array_sort(placed)))
+    same = lambda x, i: F.coalesce(F.get("_placed", i)["h"] == x["h"], F.lit(False))
+    steps = steps.withColumn("_starts", F.when(F.size("_twice") == 0, F.array().cast("array<int>")).when(few, F.filter(
+        F.transform("_hashes", lambda h, i: F.when(F.array_contains("_twice", h), i)), lambda i: i.isNotNull())).otherwise(
+        F.sort_array(F.transform(F.filter("_placed", lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["i"]))))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     steps = steps.withColumn("_lines", lines)
     rests = ["_text"]
@@ -66,7 +72,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "n_repeat_words": F.coalesce(_covered("_starts"), F.lit(0)).cast("long"),
         "classes": F.array(*[(a - b).cast("double") for a, b in zip(lengths, lengths[1:])]),
         "common": counts,
-    }).drop("_text", "_words", "_hashes", "_sorted", "_starts", "_lines", "_common", *rests[1:])
+    }).drop("_text", "_words", "_hashes", "_sorted", "_twice", "_placed", "_starts", "_lines", "_common", *rests[1:])
 
 
 def references(measured: DataFrame, language_column: str = "lang") -> DataFrame:
