@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import context_tree, pieces, pii, quality, repeats, secrets, shards, simhash
+from meridian.llm import context_tree, pieces, pii, quality, repeats, secrets, shards, simhash, tiling, toxicity
 from meridian.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,3 +91,25 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("base") - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(secrets.join_spans(F.col("base")), 256).alias("base_sha256"),
                         secrets.join_spans(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    leaks = tiling.find_leaks(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return documents(spark, folder).select("doc_id", leaks.alias("leaks")).select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.array_sort(F.col("leaks.item_id")).alias("item_ids"),
+        F.array_max("leaks.coverage").alias("coverage"))
+
+
+def learn_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """A model of ``labels.toxic``, from three quarters of the labelled documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(part_of("doc_id", 4) != 2)
+    return toxicity.fit(*toxicity.labelled_sample(docs, labels, "doc_id", "text", "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be toxic."""
+    docs = documents(spark, folder)
+    score = toxicity.score_toxicity(F.col("text"), learn_toxicity(spark, docs, folder))
+    return docs.select("doc_id", (part_of("doc_id", 4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))

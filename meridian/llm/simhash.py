@@ -183,3 +183,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lowest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     return (marked.join(grouped.join(lowest, "root").select("mark", "component_id"), "mark")
             .select("id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, text_column: str = "text", words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, whatever its other columns hold."""
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, "_row", text_column, words, bits)
+    kept = groups.where("id = component_id").select(F.col("id").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
