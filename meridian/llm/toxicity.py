@@ -29,7 +29,8 @@ WORD_SLOTS, GRAM_SLOTS = 1 << 20, 1 << 16
 BATCH, STEPS, RATE = 256, 250, 0.01
 PARTS = 3
 PRIOR = 2.0
-AT_ONCE = 4096
+AT_ONCE = 2048
+TEXTS_AT_ONCE = 512
 
 
 def words_and_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -41,12 +42,23 @@ def words_and_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return (hash_words(data, starts, stops) % np.uint64(WORD_SLOTS)).astype(np.int64), grams >> np.uint32(16), starts, stops, bounds
 
 
-def evidence(slots: np.ndarray, texts: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """For each slot the log odds that a text which has it is toxic, against all texts; 0 if it is unknown."""
-    pairs = np.unique(texts.astype(np.int64) * size + slots)
-    has, bad = np.bincount(pairs % size, minlength=size), np.bincount(pairs % size, toxic[pairs // size], size)
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    return (np.log(bad + PRIOR * share) - np.log(has - bad + PRIOR * (1 - share)) - np.log(share / (1 - share))).astype(np.float32)
+class Evidence:
+    """For each slot, how many texts and how many toxic texts have it."""
+
+    def __init__(self, size: int) -> None:
+        self.has, self.bad = np.zeros(size), np.zeros(size)
+
+    def add(self, slots: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> None:
+        pairs = np.unique(texts.astype(np.int64) * len(self.has) + slots)
+        text, slot = np.divmod(pairs, len(self.has))
+        self.has += np.bincount(slot, minlength=len(self.has))
+        self.bad += np.bincount(slot, toxic[text], len(self.has))
+
+    def log_odds(self, toxic: np.ndarray) -> np.ndarray:
+        """Log odds that a text with the slot is toxic, against all texts; 0 for an unknown slot."""
+        share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+        good = self.has - self.bad
+        return (np.log(self.bad + PRIOR * share) - np.log(good + PRIOR * (1 - share)) - np.log(share / (1 - share))).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -178,13 +190,15 @@ class Model:
 
     def summary(self, texts: pa.Array) -> np.ndarray:
         """For each text: one, the strongest window, the sum of all windows' chances, and the number of windows."""
+        return np.concatenate([np.zeros((0, 4)), *(self.summarise(texts.slice(i, TEXTS_AT_ONCE))
+                                                   for i in range(0, len(texts), TEXTS_AT_ONCE))])
+
+    def summarise(self, texts: pa.Array) -> np.ndarray:
         inputs, bounds = self.inputs(texts)
         first, end, text = self.windows(bounds)
         logits = np.concatenate([np.zeros(0, np.float32), *(
             self.network.forward(self.read(inputs, first[i:i + AT_ONCE], end[i:i + AT_ONCE]))[0]
             for i in range(0, len(first), AT_ONCE))])
-        if not len(texts):
-            return np.zeros((0, 4))
         begin = np.searchsorted(text, np.arange(len(texts)))
         total = np.add.reduceat(sigmoid(logits.astype(float)), begin)
         return np.stack((np.ones(len(texts)), np.maximum.reduceat(logits, begin), np.log(total + 0.01),
@@ -196,11 +210,15 @@ class Model:
 
 def learn_evidence(texts: pa.Array, toxic: np.ndarray) -> Model:
     """A model with the evidence of words and trigrams and an untrained network."""
-    words, grams, starts, stops, bounds = words_and_grams(texts)
-    sizes, of_word = stops - starts, np.repeat(np.arange(len(texts)), np.diff(bounds))
-    inside = np.repeat(of_word, sizes)
-    places = np.arange(len(inside)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    return Model(evidence(words, of_word, toxic, WORD_SLOTS), evidence(grams[places].astype(np.int64), inside, toxic, GRAM_SLOTS))
+    of_words, of_grams = Evidence(WORD_SLOTS), Evidence(GRAM_SLOTS)
+    for low in range(0, len(texts), TEXTS_AT_ONCE):
+        some, known = texts.slice(low, TEXTS_AT_ONCE), toxic[low:low + TEXTS_AT_ONCE]
+        words, grams, starts, stops, bounds = words_and_grams(some)
+        sizes, text = stops - starts, np.repeat(np.arange(len(some)), np.diff(bounds))
+        places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        of_words.add(words, text, known)
+        of_grams.add(grams[places], np.repeat(text, sizes), known)
+    return Model(of_words.log_odds(toxic), of_grams.log_odds(toxic))
 
 
 def fit(texts: list[str | None], toxic: np.ndarray) -> Model:
@@ -218,15 +236,16 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> Model:
         return model
     shown, labels = [], []
     for side, rest, known in sides:
-        inputs, bounds = side.inputs(rest)
-        first, end, text = side.windows(bounds)
-        strong = np.concatenate(([0], np.cumsum(np.maximum(inputs[:, 0], 0))))
-        strong = strong[np.minimum(first + WINDOW, end)] - strong[first]
-        order = np.lexsort((-strong, text))  # each text's two strongest windows and one more
-        nth = np.arange(len(text)) - np.searchsorted(text, text)
-        chosen = order[(nth < 2) | (nth == 7)]
-        shown.append(side.read(inputs, first[chosen], end[chosen]))
-        labels.append(known[text[chosen]])
+        for low in range(0, len(rest), TEXTS_AT_ONCE):
+            inputs, bounds = side.inputs(rest.slice(low, TEXTS_AT_ONCE))
+            first, end, text = side.windows(bounds)
+            strong = np.concatenate(([0], np.cumsum(np.maximum(inputs[:, 0], 0))))
+            strong = strong[np.minimum(first + WINDOW, end)] - strong[first]
+            order = np.lexsort((-strong, text))  # each text's two strongest windows and one more
+            nth = np.arange(len(text)) - np.searchsorted(text, text)
+            chosen = order[(nth < 2) | (nth == 7)]
+            shown.append(side.read(inputs, first[chosen], end[chosen]))
+            labels.append(known[low + text[chosen]])
     model.network.train(np.concatenate(shown, 1), np.concatenate(labels))
     for side, _, _ in sides:
         side.network = model.network
