@@ -3,8 +3,8 @@
 For byte-pair vocabularies every prefix of a text has one last piece.  The table
 is filled from left to right: an automaton gives the pieces that end at a
 position, and the one piece that the encoding of the text before it can be
-followed by, without a merge across the border, is the last one there.  Ids are
-then read from the end of the table backwards.
+followed by, without a merge across the border, is the last one there.  Entries
+are filled as they are asked for, and ids are read from the end backwards.
 
 Where no piece holds a space mark after another character, or a line feed, a text
 falls into segments that begin at those and are encoded by themselves; segments
@@ -76,19 +76,32 @@ class Pieces(dict):
         self.follows[left, right] = known = self.merge(left + right) == [left, right][not left:]
         return known
 
-    def last_pieces(self, segment: str) -> list[str]:
-        """The last piece of each prefix; a character outside the vocabulary is a piece by itself."""
-        last, follows, ids = [""] * (len(segment) + 1), self.follows, self.ids
+    def last_pieces(self, segment: str) -> list[str | None]:
+        """The last piece of each prefix that the encoding needs; empty for a character outside the vocabulary."""
+        ending: list[list[str]] = [[] for _ in range(len(segment) + 1)]
         for end, piece in self.automaton.iter(segment):
-            end += 1
-            if last[end]:
-                continue
-            before = last[end - len(piece)]
-            if before not in ids:
-                before = ""
-            known = follows.get((before, piece))
-            if known or known is None and self.stays(before, piece):
-                last[end] = piece
+            ending[end + 1].append(piece)
+        last: list[str | None] = [None] * (len(segment) + 1)
+        last[0] = ""
+        follows, asked = self.follows, [len(segment)]
+        while asked:
+            end = asked[-1]
+            for piece in ending[end]:
+                before = last[end - len(piece)]
+                if before is None:
+                    asked.append(end - len(piece))
+                    break
+                known = follows.get((before, piece))
+                if known or known is None and self.stays(before, piece):
+                    last[end] = piece
+                    asked.pop()
+                    break
+            else:  # only a character outside the vocabulary has no piece
+                if last[end - 1] is None:
+                    asked.append(end - 1)
+                else:
+                    last[end] = ""
+                    asked.pop()
         return last
 
     def encode_segment(self, segment: str) -> list[int]:
