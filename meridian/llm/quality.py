@@ -82,25 +82,25 @@ def references(measured: DataFrame, language_column: str = "lang") -> DataFrame:
     return measured.groupBy(F.col(language_column).alias("_language")).agg(*sums)
 
 
-def distance(a: str, b: str) -> Column:
-    """Jensen-Shannon distance of two histograms; null if one is empty."""
-    total = [F.aggregate(x, F.lit(0.0), lambda s, v: s + v) for x in (a, b)]
-
+def distance(a: str, b: str, total_a: str, total_b: str) -> Column:
+    """Jensen-Shannon distance of two histograms with their totals; null if one is empty."""
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    terms = F.zip_with(a, b, lambda x, y: part(x / total[0], y / total[1]) + part(y / total[1], x / total[0]))
-    return F.when((total[0] > 0) & (total[1] > 0),
+    terms = F.zip_with(a, b, lambda x, y: part(x / F.col(total_a), y / F.col(total_b)) + part(y / F.col(total_b), x / F.col(total_a)))
+    return F.when((F.col(total_a) > 0) & (F.col(total_b) > 0),
                   F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda s, v: s + v) / 2)))
 
 
 def judge(measured: DataFrame, of_languages: DataFrame, language_column: str = "lang") -> DataFrame:
     """Adds both distances, ``base_failed`` and ``kept`` to measured documents."""
-    common = F.aggregate("common", F.lit(0.0), lambda s, v: s + v)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = measured.join(of_languages, F.col(language_column).eqNullSafe(F.col("_language")), "left").withColumns({
-        "class_distance": F.when(F.col("n_words") >= MIN_WORDS, distance("classes", "classes_of_language")),
-        "word_distance": F.when(common >= MIN_COMMON, distance("common", "common_of_language")),
+    judged = measured.join(of_languages, F.col(language_column).eqNullSafe(F.col("_language")), "left")
+    histograms = ("classes", "classes_of_language", "common", "common_of_language")
+    totals = {f"_{h}": F.aggregate(h, F.lit(0.0), lambda s, v: s + v) for h in histograms}
+    judged = judged.withColumns(totals).withColumns({
+        "class_distance": F.when(F.col("n_words") >= MIN_WORDS, distance(*histograms[:2], *list(totals)[:2])),
+        "word_distance": F.when(F.col("_common") >= MIN_COMMON, distance(*histograms[2:], *list(totals)[2:])),
         "base_failed": base_failed})
     far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("_language", "classes_of_language", "common_of_language")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("_language", *histograms[1::2], *totals)
