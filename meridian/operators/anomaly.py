@@ -13,6 +13,7 @@ from meridian.operators.analytics import METRIC_KEY, daily_points, label_with_bu
 Z_CUT = 2.5
 MIN_POINTS_Z = 4
 MIN_POINTS_FOREST = 8
+ROUNDING = 1e-9
 
 ALERT_COLUMNS = ["dataset_id", "domain", "entity_id", "metric_name", "anomaly_date",
                  "observed_value", "expected_value", "deviation", "severity", "method"]
@@ -22,12 +23,13 @@ def _zscore_flags(points: DataFrame, keys: list[str]) -> DataFrame:
     """Points (keys, day, value) flagged at |z| >= 2.5 against their own series.
 
     Series statistics come from a grouped aggregate joined back on the series key;
-    a series holds at most one point per day.
+    a series holds at most one point per day.  A deviation within rounding of
+    the averages counts as none, so a constant series has no alerts.
     """
     stats = (points.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean"),
-                  F.stddev_pop("value").alias("_sd"))
-             .where((F.col("_n") >= MIN_POINTS_Z) & (F.col("_sd") > 0)))
+                  F.stddev_pop("value").alias("_sd"), F.max(F.abs("value")).alias("_size"))
+             .where((F.col("_n") >= MIN_POINTS_Z) & (F.col("_sd") > ROUNDING * F.col("_size"))).drop("_size"))
     z = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return (points.join(stats, keys)
             .withColumn("_z", z)

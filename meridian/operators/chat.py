@@ -91,11 +91,12 @@ def metrics_seen(messages: DataFrame) -> DataFrame:
 
     Evidence is parsed as an array of raw JSON elements, so one malformed
     element does not hide the others; null or unparsable evidence, non-object
-    elements and elements without a metric contribute nothing.
+    elements and elements whose metric isn't a string contribute nothing.
     """
     items = F.from_json(F.col("evidence"), "array<string>")
     def metric(e: F.Column) -> F.Column:
-        return F.when(F.ltrim(e).startswith("{"), F.get_json_object(e, "$.metric"))
+        found = F.try_variant_get(F.try_parse_json(e), "$.metric", "variant")
+        return F.when(F.schema_of_variant(found) == "STRING", F.get_json_object(e, "$.metric"))
 
     metrics = (messages.where(F.col("evidence").isNotNull())
                .select("session_id", F.explode(F.transform(items, metric)).alias("metric"))

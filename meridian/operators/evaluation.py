@@ -464,7 +464,7 @@ def forecast_backtest(series: DataFrame, horizon: int = 7, folds: int = 3, min_t
         "domain", F.col("method").alias("baseline"), F.col("mae").alias("_bmae"))
     skill = (stats.where(F.col("method") == "linear_trend").join(base, "domain")
              .groupBy("domain").pivot("baseline", ["last_value", "seasonal_naive_7", "mean"])
-             .agg(F.first(1 - F.col("mae") / F.col("_bmae"))))
+             .agg(F.first(1 - F.try_divide("mae", "_bmae"))))
     skill = skill.select("domain", *[F.col(c).alias(f"skill_vs_{c}") for c in ("last_value", "seasonal_naive_7", "mean")])
     return stats.join(skill, "domain", "left").withColumn(
         "skill_vs_last_value", F.when(F.col("method") == "linear_trend", F.col("skill_vs_last_value"))) \

@@ -179,37 +179,29 @@ def active_domains(datasets: DataFrame, risks: DataFrame, alerts: DataFrame, fea
                     F.coalesce("insight_domains", empty_strings()).alias("insight_domains")))
 
 
-def _top_per_domain(df: DataFrame, order: list, k: int) -> DataFrame:
-    w = Window.partitionBy("dataset_id", "domain").orderBy(*order)
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+def domain_intelligence_rollup(metrics: DataFrame, forecasts: DataFrame, alerts: DataFrame, risks: DataFrame) -> DataFrame:
+    """Everything a domain page shows, one row per item, in sections ``current``, ``forecast``, ``alert`` and ``risk``.
 
-
-def domain_intelligence_rollup(metrics: DataFrame, forecasts: DataFrame, alerts: DataFrame,
-                               risks: DataFrame, k: int = 500) -> DataFrame:
-    """Per (dataset, domain): nested current metrics, forecasts, alerts and risks for a domain page.
-
-    Metrics and forecasts are bounded by the mapped columns of a domain; alerts
-    and risks grow with entities, so the page carries one page (``k``, 500 by
-    default) of each: alerts by severity then metric, risks by score; the
-    per-domain top-k is computed before anything is collected.
+    ``value`` is the average, forecast, observed value or score; ``low`` and
+    ``high`` are the range or band (of an alert: the expected value);
+    ``level`` is a severity or risk level, and ``urgency`` orders alerts, 0 first.
     """
-    key = ["dataset_id", "domain"]
-    alerts = _top_per_domain(alerts, [F.least(severity_rank("severity"), F.lit(2)), "metric_name",
-                                      F.col("anomaly_date").desc_nulls_last(), "entity_id"], k)
-    risks = _top_per_domain(risks, [F.col("risk_score").desc_nulls_last(), "entity_id"], k)
-    cur = metrics.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(
-        "metric_name", "row_count", "distinct_entities", "sum_value", "avg_value", "min_value",
-        "max_value"))).alias("current"))
-    fser = forecasts.groupBy(*METRIC_KEY).agg(F.sort_array(F.collect_list(F.struct(
-        "forecast_date", "forecast_value", "lower_bound", "upper_bound"))).alias("points"))
-    fut = fser.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("metric_name", "points"))).alias("future"))
-    al = alerts.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(
-        severity_rank("severity").alias("severity_rank"), "metric_name", "entity_id", "anomaly_date",
-        "severity", "observed_value", "expected_value"))).alias("alerts"))
-    rk = risks.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(
-        (-F.col("risk_score")).alias("neg_score"), "entity_id", "risk_score", "risk_level")))
-        .alias("risks"))
-    return cur.join(fut, key, "full_outer").join(al, key, "full_outer").join(rk, key, "full_outer")
+    def section(rows: DataFrame, name: str, **values) -> DataFrame:
+        types = {"metric_name": "string", "entity_id": "string", "item_date": "date", "value": "double", "low": "double",
+                 "high": "double", "level": "string", "urgency": "int"}
+        return rows.select("dataset_id", "domain", F.lit(name).alias("section"), *[
+            (F.lit(None) if (c := values.get(k)) is None else F.col(c) if isinstance(c, str) else c).cast(t).alias(k)
+            for k, t in types.items()])
+
+    parts = [
+        section(metrics, "current", metric_name="metric_name", value="avg_value", low="min_value", high="max_value"),
+        section(forecasts, "forecast", metric_name="metric_name", item_date="forecast_date", value="forecast_value",
+                low="lower_bound", high="upper_bound"),
+        section(alerts, "alert", metric_name="metric_name", entity_id="entity_id", item_date="anomaly_date",
+                value="observed_value", low="expected_value", high="expected_value", level="severity",
+                urgency=severity_rank("severity")),
+        section(risks, "risk", entity_id="entity_id", value="risk_score", level="risk_level")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
 
 
 def domain_scores(risks: DataFrame) -> DataFrame:

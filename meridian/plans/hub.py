@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meridian.model import registry_features_frame
 from meridian.operators import analytics as A
-from meridian.sources.store import replace_partitions
+from meridian.sources.store import replace_scope
 from meridian.sources.tables import load_datasets, load_readings, read_table
 
 
@@ -72,7 +72,7 @@ def run_analytics(spark: SparkSession, base: str, out_dir: str,
                   dataset_ids: list[int] | None = None) -> dict[str, str]:
     """Write domain metrics, daily trend and entity features, partitioned by dataset and domain.
 
-    Only partitions of the datasets present in this run are replaced.
+    All stored rows of the datasets in scope are replaced, those of vanished domains too.
     """
     readings = load_readings(spark, base, dataset_ids)
     datasets = load_datasets(spark, base)
@@ -84,7 +84,7 @@ def run_analytics(spark: SparkSession, base: str, out_dir: str,
     paths = {}
     for name, df in outputs.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        replace_partitions(df, path)
+        replace_scope(df, path, dataset_ids)
         paths[name] = path
     return paths
 
@@ -96,6 +96,7 @@ def load_hub(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """
     raw = read_table(spark, base, "readings")
     loaded, rejected = A.hub_split(raw)
-    replace_partitions(loaded, f"{out_dir.rstrip('/')}/readings")
-    replace_partitions(rejected, f"{out_dir.rstrip('/')}/readings_quarantine", ("dataset_id",))
+    scope = [r[0] for r in raw.select("dataset_id").distinct().collect()]
+    replace_scope(loaded, f"{out_dir.rstrip('/')}/readings", scope)
+    replace_scope(rejected, f"{out_dir.rstrip('/')}/readings_quarantine", scope, ("dataset_id",))
     return A.hub_load_report(raw)

@@ -15,7 +15,7 @@ from meridian.operators import analytics as A
 from meridian.operators import anomaly as N
 from meridian.operators import risk as R
 from meridian.operators import series as S
-from meridian.sources.store import append_rows, clear_partitions, registry_row, replace_partitions
+from meridian.sources.store import append_rows, registry_row, replace_scope
 from meridian.session import materialize
 from meridian.sources.tables import load_datasets, load_readings
 
@@ -144,16 +144,10 @@ def _write_with_registry(spark: SparkSession, df: DataFrame, out_dir: str, table
                          model_name: str, model_type: str, scope: list[int] | None,
                          params: dict) -> int:
     path = f"{out_dir.rstrip('/')}/{table}"
-    replace_partitions(df, path)
+    replace_scope(df, path, scope)
     written = spark.read.parquet(path)
     if scope is not None:
-        ids = [int(i) for i in scope]
-        # datasets in scope that produced nothing this time must not keep old rows
-        produced = {r[0] for r in df.select("dataset_id").distinct().collect()}
-        stale = [i for i in ids if i not in produced]
-        if stale:
-            clear_partitions(spark, path, "dataset_id", stale)
-        written = spark.read.parquet(path).where(F.col("dataset_id").isin(ids))
+        written = written.where(F.col("dataset_id").isin([int(i) for i in scope]))
     n = written.count()
     append_rows(registry_row(spark, model_name, model_type, scope, params, {"rows": n}, n),
                 f"{out_dir.rstrip('/')}/model_registry")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.session import materialize
+
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain")) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
@@ -55,22 +57,64 @@ def registry_row(spark: SparkSession, model_name: str, model_type: str, scope: l
         "metrics string, row_count long, status string, created_at timestamp")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists; any other trouble with the store raises."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def replace_scope(df: DataFrame, path: str, scope: list[int] | None,
+                  partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain")) -> None:
+    """Like :func:`replace_partitions`, and empties partitions in scope that ``df`` no longer holds.
+
+    ``scope`` lists dataset ids; ``None`` is every dataset.  Only partition names
+    are gathered on the driver.
+    """
+    spark, stale = df.sparkSession, set()
+    df = materialize(df)
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path)
+        if scope is not None:
+            stored = stored.where(F.col("dataset_id").isin([int(i) for i in scope]))
+        stale = {tuple(r) for r in stored.select(*partition_cols).distinct().collect()}
+        stale -= {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
+    replace_partitions(df, path, partition_cols)
+    _clear(spark, path, [dict(zip(partition_cols, values)) for values in stale])
+
+
+def replace_rows(df: DataFrame, keys: DataFrame, path: str) -> None:
+    """Replace the stored rows of the documents in ``keys`` (dataset_id, document_id) by ``df``.
+
+    Other documents of the same datasets stay.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        others = (spark.read.parquet(path).join(keys.select("dataset_id").distinct(), "dataset_id", "left_semi")
+                  .join(keys.select("dataset_id", "document_id").distinct(), ["dataset_id", "document_id"], "left_anti"))
+        df = others.unionByName(df)
+    replace_scope(df, path, [r[0] for r in keys.select("dataset_id").distinct().collect()], ("dataset_id",))
+
+
 def clear_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
-    """Empty the ``column=value`` partitions of a stored table, leaving every other partition alone.
+    """Empty the ``column=value`` partitions of a stored table, leaving every other partition alone."""
+    _clear(spark, path, [{column: v} for v in values])
+
+
+def _clear(spark: SparkSession, path: str, specs: list[dict]) -> None:
+    """Empty the partitions named by ``specs``, with all deeper levels.
 
     Dynamic partition overwrite cannot empty a partition (an empty result writes
     nothing), so this registers the folder as an external table for the length
     of the call and lets Spark's static partition overwrite replace each named
-    partition with no rows.  Deeper partition levels under it are cleared too.
+    partition with no rows.
     """
     import uuid
-    values = [v for v in values]
-    if not values:
+    if not specs:
         return
     stored = spark.read.parquet(path)
     parts = _partition_columns(spark, path)
-    if column not in parts:
-        raise ValueError(f"{path} is not partitioned by {column}")
+    if not set(specs[0]) <= set(parts):
+        raise ValueError(f"{path} is not partitioned by {', '.join(specs[0])}")
     data_cols = [f for f in stored.schema.fields if f.name not in parts]
     cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
     part_ddl = ", ".join(f"`{p}` {stored.schema[p].dataType.simpleString()}" for p in parts)
@@ -82,10 +126,10 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list)
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        rest = [p for p in parts if p != column]
+        rest = [p for p in parts if p not in specs[0]]
         rest_nulls = "".join(f", CAST(NULL AS {stored.schema[p].dataType.simpleString()}) AS `{p}`" for p in rest)
-        for v in values:
-            spec = ", ".join([f"`{column}` = {_sql_literal(v)}"] + [f"`{p}`" for p in rest])
+        for named in specs:
+            spec = ", ".join([f"`{c}` = {_sql_literal(v)}" for c, v in named.items()] + [f"`{p}`" for p in rest])
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls}{rest_nulls} WHERE false")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
