@@ -1,6 +1,6 @@
 """Independent DuckDB statements of the document and retrieval queries (see ``hub_sql``)."""
 
-from meridian.operators.retrieval import NO_DOCUMENTS_MESSAGE, NO_MATCH_MESSAGE
+from meridian.operators.retrieval import ANSWER_OPENING, NO_DOCUMENTS_MESSAGE, NO_MATCH_MESSAGE
 
 CLEAN_PAGES_SQL = r"""
 WITH t AS (
@@ -157,7 +157,7 @@ body AS (SELECT question_id, string_agg(line, chr(10) ORDER BY rank) AS joined F
 SELECT r.question_id, r.status = 'ok' AS grounded, CAST(least(3, len(r.chunk_ids)) AS INTEGER) AS n_passages,
        CASE WHEN r.status = 'no_documents' THEN """ + "'" + NO_DOCUMENTS_MESSAGE.replace("'", "''") + "'" + r"""
             WHEN r.status = 'no_match' THEN """ + "'" + NO_MATCH_MESSAGE.replace("'", "''") + "'" + r"""
-            ELSE regexp_replace('Here are the most relevant passages from the documents:' || chr(10) || chr(10)
+            ELSE regexp_replace('""" + ANSWER_OPENING + r"""' || chr(10) || chr(10)
                                 || b.joined, '^""" + WS + r"""+|""" + WS + r"""+$', '', 'g') END AS answer
 FROM retrieved r LEFT JOIN body b USING (question_id)
 """

@@ -60,6 +60,6 @@ def test_mirror_roots_merge_into_one_loop(spark):
     assert "operations" not in merged
     metrics = spark.createDataFrame([(1, "maintenance", "repair_cost")], "dataset_id long, domain string, metric_name string")
     text = {r.root: r for r in I.insight_narratives(I.feedback_loop_merge(scores, paths), paths, sig, graph, metrics).collect()}
-    assert "reinforcing loop" in text["maintenance"].narrative
-    assert text["maintenance"].recommendation.startswith("Break the loop at repair cost")
+    assert "feedback loop" in text["maintenance"].narrative
+    assert text["maintenance"].recommendation.startswith("Change one of the two, best repair cost")
     assert "finance" not in text  # lit, but no edge leaves it, so it roots no insight
