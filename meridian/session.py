@@ -46,13 +46,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Use the configured checkpoint folder; set one only when none is set.
 
-    Without an explicit ``fallback`` the folder goes under the session's
-    warehouse location, which on a cluster is shared storage like the tables.
+    Without an explicit ``fallback`` a local session uses a folder under its
+    warehouse; a cluster has to name one that all machines share.
     """
     current = checkpoint_dir(spark)
     if current:
         return current
     if fallback is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         fallback = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
