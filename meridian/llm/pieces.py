@@ -14,7 +14,7 @@ that occur often are kept in memory.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -52,12 +52,16 @@ class Pieces(dict):
         self.in_segments = not any(MARK in p.lstrip(MARK) for p in self.ids)
         self.in_lines = not any("\n" in p for p in self.ids)
         self.borders = {MARK, "\n"} if self.in_lines else {MARK}
-        self.automaton = ahocorasick.Automaton()
-        for p in self.ids:
-            self.automaton.add_word(p, p)
-        self.automaton.make_automaton()
         self.follows: dict[tuple[str, str], bool] = {}
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for p in self.ids:
+            found.add_word(p, p)
+        found.make_automaton()
+        return found
+
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by repeatedly merging the best pair, the leftmost among equals."""
         parts = list(text)
@@ -171,7 +175,8 @@ def decode(ids: Column, model: str) -> Column:
     """The text of each array of piece ids; null and empty arrays give an empty text."""
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        pieces = load(model)
-        return pa.array([pieces.decode(x or []) for x in arrays.to_pylist()], pa.string())
+        pieces, values = load(model), arrays.values.to_numpy(zero_copy_only=False)
+        ends, known = arrays.offsets.to_numpy(), arrays.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array([pieces.decode(values[a:b].tolist() if k else []) for a, b, k in zip(ends[:-1], ends[1:], known)], pa.string())
 
     return texts(ids)
