@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 SEGMENT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-KEPT_SEGMENTS = 500_000
+KEPT_SEGMENTS = 400_000
 
 
 class Pieces(dict):
@@ -53,6 +53,7 @@ class Pieces(dict):
         self.in_lines = not any("\n" in p for p in self.ids)
         self.borders = {MARK, "\n"} if self.in_lines else {MARK}
         self.follows: dict[tuple[str, str], bool] = {}
+        self.earlier: dict[str, bytes] = {}
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -124,8 +125,11 @@ class Pieces(dict):
     def __missing__(self, key: str) -> bytes:
         """A key that begins with a space mark or line feed is a segment as it stands; others lack their mark."""
         if len(self) > KEPT_SEGMENTS:
+            self.earlier = dict(self)  # what is asked for again moves back from here
             self.clear()
-        ids = np.array(self.encode_segment(key if key[:1] in self.borders else MARK + key), np.int32).tobytes()
+        ids = self.earlier.pop(key, None)
+        if ids is None:
+            ids = np.array(self.encode_segment(key if key[:1] in self.borders else MARK + key), np.int32).tobytes()
         if len(key) < 64:
             self[key] = ids
         return ids
