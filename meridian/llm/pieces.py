@@ -3,8 +3,8 @@
 For byte-pair vocabularies every prefix of a text has one last piece.  The table
 is filled from left to right: an automaton gives the pieces that end at a
 position, and the one piece that the encoding of the text before it can be
-followed by, without a merge across the border, is the last one there.  Entries
-are filled as they are asked for, and ids are read from the end backwards.
+followed by, without a merge across the border, is the last one there.  Ids are
+read from the end backwards.
 
 Where no piece holds a space mark after another character, or a line feed, a text
 falls into segments that begin at those and are encoded by themselves; segments
@@ -14,17 +14,21 @@ that occur often are kept in memory.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
 SEGMENT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 KEPT_SEGMENTS = 400_000
+KEPT_PAIRS = 1_000_000
+NONE = -1
 
 
 class Pieces(dict):
@@ -52,14 +56,16 @@ class Pieces(dict):
         self.in_segments = not any(MARK in p.lstrip(MARK) for p in self.ids)
         self.in_lines = not any("\n" in p for p in self.ids)
         self.borders = {MARK, "\n"} if self.in_lines else {MARK}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.width = [len(p) for p in self.pieces]
+        self.follows: list[dict[int, bool]] = [{} for _ in ids]  # by right piece, then by left piece
+        self.pairs = 0
         self.earlier: dict[str, bytes] = {}
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for p in self.ids:
-            found.add_word(p, p)
+        for p, i in self.ids.items():
+            found.add_word(p, (i, len(p), self.follows[i].get))
         found.make_automaton()
         return found
 
@@ -74,53 +80,48 @@ class Pieces(dict):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def stays(self, left: str, right: str) -> bool:
-        """Whether ``right`` stays a piece of its own after ``left`` (or at the start, if that is empty)."""
-        if len(self.follows) > KEPT_SEGMENTS:
-            self.follows.clear()
-        self.follows[left, right] = known = self.merge(left + right) == [left, right][not left:]
-        return known
-
-    def last_pieces(self, segment: str) -> list[str | None]:
-        """The last piece of each prefix that the encoding needs; empty for a character outside the vocabulary."""
-        ending: list[list[str]] = [[] for _ in range(len(segment) + 1)]
-        for end, piece in self.automaton.iter(segment):
-            ending[end + 1].append(piece)
-        last: list[str | None] = [None] * (len(segment) + 1)
-        last[0] = ""
-        follows, asked = self.follows, [len(segment)]
-        while asked:
-            end = asked[-1]
-            for piece in ending[end]:
-                before = last[end - len(piece)]
-                if before is None:
-                    asked.append(end - len(piece))
-                    break
-                known = follows.get((before, piece))
-                if known or known is None and self.stays(before, piece):
-                    last[end] = piece
-                    asked.pop()
-                    break
-            else:  # only a character outside the vocabulary has no piece
-                if last[end - 1] is None:
-                    asked.append(end - 1)
-                else:
-                    last[end] = ""
-                    asked.pop()
-        return last
+    def stays(self, left: int, right: int) -> bool:
+        """Whether the piece ``right`` stays one of its own after ``left`` (or at the start, if that is NONE)."""
+        if self.pairs > KEPT_PAIRS:
+            self.pairs = 0
+            for known in self.follows:
+                known.clear()
+        before, piece = "" if left == NONE else self.pieces[left], self.pieces[right]
+        self.pairs += 1
+        self.follows[right][left] = stays = self.merge(before + piece) == [before, piece][not before:]
+        return stays
+
+    def last_pieces(self, segment: str) -> list[int]:
+        """The last piece of each prefix; NONE for the empty one and after a character outside the vocabulary."""
+        last, filled = [NONE], 0
+        for end, (piece, width, follows) in self.automaton.iter(segment):
+            if end < filled:  # its piece is known
+                continue
+            while filled < end:  # only a character outside the vocabulary has no piece
+                last.append(NONE)
+                filled += 1
+            before = last[-width]
+            known = follows(before)
+            if known or known is None and self.stays(before, piece):
+                last.append(piece)
+                filled += 1
+        return last + [NONE] * (len(segment) - filled)
 
     def encode_segment(self, segment: str) -> list[int]:
-        last, ids, end = self.last_pieces(segment), [], len(segment)
+        last, width, ids, end = self.last_pieces(segment), self.width, [], len(segment)
         while end:
-            piece = last[end] or segment[end - 1]
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[b] for b in reversed(piece.encode()))
+            piece = last[end]
+            if piece != NONE:
+                ids.append(piece)
+                end -= width[piece]
+                continue
+            end -= 1
+            if self.byte_ids:
+                ids.extend(self.byte_ids[b] for b in reversed(segment[end].encode()))
             else:
                 ids.append(self.unknown)
-            end -= len(piece)
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
     def __missing__(self, key: str) -> bytes:
         """A key that begins with a space mark or line feed is a segment as it stands; others lack their mark."""
@@ -129,7 +130,7 @@ class Pieces(dict):
             self.clear()
         ids = self.earlier.pop(key, None)
         if ids is None:
-            ids = np.array(self.encode_segment(key if key[:1] in self.borders else MARK + key), np.int32).tobytes()
+            ids = array("i", self.encode_segment(key if key[:1] in self.borders else MARK + key)).tobytes()
         if len(key) < 64:
             self[key] = ids
         return ids
@@ -138,13 +139,25 @@ class Pieces(dict):
         """The text's ids as bytes of 32-bit integers."""
         if not text:
             return b""
-        if not self.in_segments:
-            return self[MARK + text.replace(" ", MARK)]
-        if text[0] == " " or "  " in text or MARK in text:
-            return b"".join(map(self.__getitem__, SEGMENT.findall(MARK + text.replace(" ", MARK))))
-        if self.in_lines:
-            text = text.replace("\n", " \n")
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        marked = MARK + text.replace(" ", MARK)
+        return b"".join(map(self.__getitem__, SEGMENT.findall(marked))) if self.in_segments else self[marked]
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of many texts; each different word of theirs is looked up once."""
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, f"^$|^ |  |{MARK}") if self.in_segments else pa.array([True] * len(texts))
+        plain = texts.filter(pc.invert(odd))
+        words = pc.split_pattern(pc.replace_substring(plain, "\n", " \n") if self.in_lines else plain, " ")
+        different = words.flatten().dictionary_encode()
+        coded = [self[w] for w in different.dictionary.to_pylist()]
+        n_words = len(coded)
+        coded += [self.encode(t) for t in texts.filter(odd).to_pylist()]
+        table = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(c) // 4 for c in coded)]), pa.int32()),
+                                         pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        ids = table.take(pa.concat_arrays([different.indices, pa.array(range(n_words, len(coded)), pa.int32())]))
+        ends = np.cumsum([0, *words.value_lengths().to_pylist(), *[1] * (len(coded) - n_words)])
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values).take(
+            pa.array(np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; byte pieces in a row are read as UTF-8."""
@@ -166,11 +179,7 @@ def encode(text: Column, model: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        pieces = load(model)
-        coded = [pieces.encode(t or "") for t in texts.to_pylist()]
-        offsets = np.zeros(len(coded) + 1, np.int32)
-        np.cumsum([len(c) // 4 for c in coded], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        return load(model).encode_all(texts)
 
     return ids(text)
 
