@@ -29,6 +29,7 @@ SEGMENT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 KEPT_SEGMENTS = 400_000
 KEPT_PAIRS = 1_000_000
 NONE = -1
+SLICE = 2_500  # texts encoded together
 
 
 class Pieces(dict):
@@ -179,7 +180,8 @@ def encode(text: Column, model: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return load(model).encode_all(texts)
+        pieces = load(model)
+        return pa.concat_arrays([pieces.encode_all(texts.slice(at, SLICE)) for at in range(0, max(len(texts), 1), SLICE)])
 
     return ids(text)
 
