@@ -108,41 +108,33 @@ def _c_factor(n: float) -> float:
     return 2.0 * (np.log(n - 1.0) + np.euler_gamma) - 2.0 * (n - 1.0) / n
 
 
-def isolation_scores(x: np.ndarray, n_trees: int = 100, seed: int = 42, max_samples: int = 256) -> np.ndarray:
+def isolation_scores(x: np.ndarray, n_trees: int = 100, seed: int = 42) -> np.ndarray:
     """Isolation-forest anomaly scores of 1-D values (higher = more isolated, 0..1).
 
-    Each tree isolates a random subsample by random split points between the
-    node's minimum and maximum; a point's score is ``2 ** (-E[h] / c(psi))``.
-    In one dimension every node holds a contiguous range of the sorted sample and
-    of the sorted data, so a node is four indexes and a split is two binary
-    searches.
+    Each tree isolates all values by random split points between the node's
+    minimum and maximum; a point's score is ``2 ** (-E[h] / c(n))``.  In one
+    dimension every node holds a contiguous range of the sorted values, so a node
+    is two indexes and a split is one binary search.
     """
     x = np.asarray(x, dtype=float)
     n = len(x)
     order = np.argsort(x, kind="stable")
     xs = x[order]
     rng = np.random.default_rng(seed)
-    psi = min(max_samples, n)
-    limit = int(np.ceil(np.log2(max(psi, 2))))
+    limit = int(np.ceil(np.log2(max(n, 2))))
     depth = np.zeros(n)
     for _ in range(n_trees):
-        sample = np.sort(x[rng.choice(n, size=psi, replace=False)])
-        stack = [(0, psi, 0, n, 0)]
+        stack = [(0, n, 0)]
         while stack:
-            a, b, c, d, dep = stack.pop()
-            if c >= d:
+            a, b, dep = stack.pop()
+            if dep >= limit or b - a <= 1 or xs[a] == xs[b - 1]:
+                depth[a:b] += dep + _c_factor(b - a)
                 continue
-            size = b - a
-            if dep >= limit or size <= 1 or sample[a] == sample[b - 1]:
-                depth[c:d] += dep + _c_factor(size)
-                continue
-            cut = rng.uniform(sample[a], sample[b - 1])
-            m = a + int(np.searchsorted(sample[a:b], cut, side="left"))
-            k = c + int(np.searchsorted(xs[c:d], cut, side="left"))
-            stack.append((a, m, c, k, dep + 1))
-            stack.append((m, b, k, d, dep + 1))
+            m = a + int(np.searchsorted(xs[a:b], rng.uniform(xs[a], xs[b - 1]), side="left"))
+            stack.append((a, m, dep + 1))
+            stack.append((m, b, dep + 1))
     scores = np.empty(n)
-    scores[order] = np.power(2.0, -(depth / n_trees) / _c_factor(psi))
+    scores[order] = np.power(2.0, -(depth / n_trees) / _c_factor(n))
     return scores
 
 

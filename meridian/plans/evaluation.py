@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators import anomaly as N
@@ -11,6 +13,7 @@ from meridian.operators import retrieval as RV
 from meridian.operators import risk as R
 from meridian.operators import series as S
 from meridian.plans.ml import model_inputs
+from meridian.session import materialize
 from meridian.sources.tables import load_readings, read_table
 
 
@@ -99,16 +102,18 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return E.forecast_backtest(S.gap_filled_series(load_readings(spark, base)))
 
 
+def _require_none(found: DataFrame, what: str) -> None:
+    """Fail if there are rows; the error gives their number and the folder that lists them all."""
+    found = materialize(found)
+    if n := found.count():
+        raise ValueError(f"{n} {what}, listed in {os.path.dirname(found.inputFiles()[0])}")
+
+
 def require_clean_ground_truth(questions: DataFrame) -> None:
     """Fail an evaluation run when the question set has any structural problem."""
-    problems = E.ground_truth_check(questions)
-    found = problems.limit(20).collect()
-    if found:
-        raise ValueError("question set has problems: " + ", ".join(f"{r.question_id}:{r.code}" for r in found))
+    _require_none(E.ground_truth_check(questions), "problems in the question set")
 
 
 def require_resolved_gold(gold: DataFrame) -> None:
     """Fail an evaluation run when an answerable question has no gold chunk."""
-    missing = gold.where(~gold["resolved"]).limit(20).collect()
-    if missing:
-        raise ValueError("questions without gold chunks: " + ", ".join(str(r.question_id) for r in missing))
+    _require_none(gold.where(~gold["resolved"]), "questions without gold chunks")

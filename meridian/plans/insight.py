@@ -8,13 +8,12 @@ from meridian.operators import insight as I
 from meridian.operators import risk as R
 from meridian.operators import views as V
 from meridian.plans.ml import ModelInputs, model_inputs
-from meridian.sources.store import bounded_broadcast
 from meridian.sources.tables import read_table
 
 
 def graph(spark: SparkSession, base: str) -> DataFrame:
-    """The normalised dependency graph, broadcast into joins only after its size is checked."""
-    return bounded_broadcast(I.graph_load(read_table(spark, base, "domain_edges")), max_rows=100_000)
+    """The normalised dependency graph."""
+    return I.graph_load(read_table(spark, base, "domain_edges"))
 
 
 graph_load = graph

@@ -32,16 +32,6 @@ def append_rows(df: DataFrame, path: str, partition_cols: list[str] | tuple[str,
     writer.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small.
-
-    Beyond ``max_rows`` the frame is returned unhinted, so the planner (and AQE at
-    run time) falls back to a shuffle join instead of shipping a large table.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def registry_row(spark: SparkSession, model_name: str, model_type: str, scope: list[int] | None,
                  params: dict, metrics: dict, row_count: int) -> DataFrame:
     """One model-run registry row: name, version ``name-YYYYmmddHHMMSS``, scope, params, metrics."""
@@ -73,7 +63,7 @@ def replace_scope(df: DataFrame, path: str, scope: list[int] | None,
     spark, stale = df.sparkSession, set()
     df = materialize(df)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(df.schema).parquet(path)  # may hold no rows yet
         if scope is not None:
             stored = stored.where(F.col("dataset_id").isin([int(i) for i in scope]))
         stale = {tuple(r) for r in stored.select(*partition_cols).distinct().collect()}

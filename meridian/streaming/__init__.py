@@ -12,7 +12,7 @@ from meridian.functions import utc_day
 from meridian.operators import uploads as U
 from meridian.plans.uploads import Onboarding
 from meridian.session import ensure_checkpoint_dir, materialize
-from meridian.sources.store import replace_partitions
+from meridian.sources.store import path_exists, replace_partitions, replace_scope
 from meridian.sources.tables import clean_readings, table_path
 
 
@@ -33,60 +33,73 @@ def stream_reader(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.load(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, empty before its first write; a read that fails raises."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-LEDGER_SCHEMA = ("file_name string, received_at timestamp, business_name string, status string, "
-                 "data_lines long, readings_written long, dataset_id long, batch_id long")
+IDS_SCHEMA = "file_name string, dataset_id long"
+LEDGER_SCHEMA = ("file_name string, received_at timestamp, business_name string, status string, error string, "
+                 "data_lines long, readings_written long, dataset_id long, archived_lines long")
 
 
 def file_drop_ingestion(spark: SparkSession, lines_path: str, datasets: DataFrame, out_dir: str,
                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest newly arrived CSV drops (held as lines) once each, and return the per-file ledger.
 
-    The stream discovers lines as they land; each micro-batch onboards the files it
-    holds that the ledger has not seen (a left anti-join, so a replayed batch loads
-    nothing twice), writes their readings partitioned by dataset and domain, and
-    appends one ledger row per file.  Source offsets live in ``checkpoint``, so a
-    stopped job resumes where it left off.  Processed files are recorded as
-    archived in the ledger; the landing table itself is never modified.
+    The stream moves arriving lines into ``out_dir/archive``, one partition per
+    micro-batch, so a replayed batch replaces itself.  Once everything that has
+    arrived is archived, each file with lines that the ledger doesn't count yet is
+    loaded from all of its lines.  A file split over several batches is thus loaded
+    whole, and one whose rest comes after it was loaded is loaded anew under the
+    same dataset, in place of its first readings.  Dataset ids are stored before the
+    readings, and the ledger after them, so a job stopped at any point goes on
+    without loading a file twice.
     """
-    checkpoint = checkpoint or f"{out_dir.rstrip('/')}/_checkpoint"
-    ledger_path = f"{out_dir.rstrip('/')}/ledger"
-    stream = stream_reader(spark, lines_path, max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ledger = _read_or_empty(spark, ledger_path, LEDGER_SCHEMA)
-        fresh = batch.join(ledger.select("file_name"), "file_name", "left_anti")
-        if fresh.isEmpty():
-            return
-        fresh = fresh.persist()
-        known = datasets.select("dataset_id").unionByName(ledger.select("dataset_id"))
-        ob = Onboarding(fresh, known)
-        readings = ob.readings()
-        replace_partitions(readings.drop("file_name"), f"{out_dir.rstrip('/')}/readings")
-        ids = U.assign_dataset_ids(ob.loadable_files(), known)
-        written = readings.groupBy("file_name").agg(F.count(F.lit(1)).alias("readings_written"))
-        rows = (ob.checks.join(written, "file_name", "left").join(ids, "file_name", "left")
-                .select("file_name", "received_at", U.business_name(F.col("file_name")).alias("business_name"),
-                        "status", "data_lines",
-                        F.coalesce("readings_written", F.lit(0)).cast("long").alias("readings_written"),
-                        "dataset_id", F.lit(int(batch_id)).cast("long").alias("batch_id")))
-        rows.write.mode("append").parquet(ledger_path)
-        fresh.unpersist()
-
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
+    out = out_dir.rstrip("/")
+    schema = spark.read.parquet(lines_path).schema
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/archive", ("batch_id",))
+
+    query = (stream_reader(spark, lines_path, max_files_per_trigger).writeStream.foreachBatch(archive)
+             .option("checkpointLocation", checkpoint or f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(ledger_path).select(
+    if path_exists(spark, f"{out}/archive"):
+        _load_files(spark, spark.read.schema(schema).parquet(f"{out}/archive").select(schema.names), datasets, out)
+    return _ledger(spark, out).select(
         "file_name", "received_at", "business_name", "status", "data_lines", "readings_written")
 
 
+def _ledger(spark: SparkSession, out: str) -> DataFrame:
+    """The newest ledger row of each file: the one that counts the most lines."""
+    rows = _stored(spark, f"{out}/ledger", LEDGER_SCHEMA)
+    return rows.groupBy("file_name").agg(F.max_by(F.struct(*rows.columns), "archived_lines").alias("r")).select("r.*")
+
+
+def _load_files(spark: SparkSession, lines: DataFrame, datasets: DataFrame, out: str) -> None:
+    """Load every archived file that has more lines than the ledger counts."""
+    due = materialize(lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("archived_lines"))
+                      .join(_ledger(spark, out).select("file_name", "archived_lines"), ["file_name", "archived_lines"], "left_anti"))
+    if due.isEmpty():
+        return
+    ids = _stored(spark, f"{out}/dataset_ids", IDS_SCHEMA)
+    begun = [r.dataset_id for r in ids.join(due, "file_name", "left_semi").collect()]  # of files loaded in part
+    ob = Onboarding(lines.join(due, "file_name", "left_semi"), datasets.select("dataset_id"))
+    new = U.assign_dataset_ids(ob.loadable_files().join(ids, "file_name", "left_anti"),
+                               datasets.select("dataset_id").unionByName(ids.select("dataset_id")))
+    materialize(new.select("file_name", F.col("dataset_id").cast("long"))).write.mode("append").parquet(f"{out}/dataset_ids")
+    ids = _stored(spark, f"{out}/dataset_ids", IDS_SCHEMA)
+    readings = materialize(ob.readings().drop("dataset_id").join(ids, "file_name"))
+    replace_scope(readings.drop("file_name"), f"{out}/readings", begun)
+    written = readings.groupBy("file_name").agg(F.count(F.lit(1)).alias("readings_written"))
+    (ob.checks.join(due, "file_name").join(written, "file_name", "left").join(ids, "file_name", "left")
+     .select("file_name", "received_at", U.business_name(F.col("file_name")).alias("business_name"), "status", "error", "data_lines",
+             F.coalesce("readings_written", F.lit(0)).cast("long").alias("readings_written"), "dataset_id", "archived_lines")
+     .write.mode("append").parquet(f"{out}/ledger"))
+
+
 def ingestion_run_summary(ledger: DataFrame) -> DataFrame:
     """Run summary over a ledger: files, accepted files, rows and distinct businesses."""
     return ledger.agg(F.count(F.lit(1)).alias("files"),
@@ -124,7 +137,7 @@ def streaming_daily_trend(spark: SparkSession, readings_path: str, out_path: str
         changed = (batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
                                 .alias("avg_value"))
                    .withColumn("month", F.trunc("day", "month")))
-        stored = _read_or_empty(spark, out_path, ", ".join(
+        stored = _stored(spark, out_path, ", ".join(
             ["dataset_id long", "domain string", "metric_name string", "day date", "row_count long",
              "sum_value double", "avg_value double", "month date"]))
         stored = (stored.withColumn("dataset_id", F.col("dataset_id").cast("long"))

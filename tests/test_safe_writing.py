@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators import anomaly, chat, uploads
@@ -58,3 +59,41 @@ def test_only_decimal_numbers_are_numbers(spark):
 def test_only_string_metrics_are_seen(spark):
     rows = [("s", '[{"metric": "speed"}, {"metric": 5}, 7, {"value": 1}]')]
     assert "speed" in str(seen := chat.metrics_seen(spark.createDataFrame(rows, "session_id string, evidence string")).collect()) and "5" not in str(seen)
+
+
+def _drop(spark, folder, name, lines, day="2024-05-01"):
+    """Add a part of a made-up file to the landing folder."""
+    rows = [(i, name, i, line) for i, line in lines]
+    (spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+     .withColumn("received_at", F.lit(f"{day} 08:00:00").cast("timestamp")).coalesce(1)
+     .write.mode("append").parquet(folder))
+
+
+def test_a_file_split_over_batches_and_runs_is_loaded_whole(spark, tmp_path):
+    from meridian import streaming
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    text = ["machine_id,date,defect_count,repair_cost"] + [f"M{i % 2},2024-04-{i + 1:02d},{i % 2},{i % 3}.5" for i in range(9)]
+    lines = list(enumerate(text))
+    datasets = spark.createDataFrame([(4,)], "dataset_id long")
+    _drop(spark, landing, "machine_log.csv", lines[:3])
+    _drop(spark, landing, "machine_log.csv", lines[3:7])
+    first = streaming.file_drop_ingestion(spark, landing, datasets, out, max_files_per_trigger=1).collect()
+    assert [(r.file_name, r.data_lines) for r in first] == [("machine_log.csv", 6)]
+    assert first[0].readings_written == spark.read.parquet(f"{out}/readings").count() > 0
+    _drop(spark, landing, "machine_log.csv", lines[7:])  # the rest comes after the file was loaded
+    for _ in range(2):
+        last = streaming.file_drop_ingestion(spark, landing, datasets, out).collect()
+        assert [(r.file_name, r.data_lines) for r in last] == [("machine_log.csv", 9)]
+        stored = spark.read.parquet(f"{out}/readings")
+        assert last[0].readings_written == stored.count() == first[0].readings_written * 9 // 6
+        assert [r[0] for r in stored.select("dataset_id").distinct().collect()] == [5]
+
+
+def test_a_failing_read_is_not_taken_for_an_empty_table(spark, tmp_path):
+    from meridian import streaming
+    path = tmp_path / "table"
+    assert streaming._stored(spark, str(path), "a long").count() == 0
+    path.mkdir()
+    (path / "part-0.parquet").write_bytes(b"no parquet file")
+    with pytest.raises(Exception):
+        streaming._stored(spark, str(path), "a long").count()
