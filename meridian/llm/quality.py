@@ -2,9 +2,9 @@
 
 Beside counts of words, symbols, repeated lines and repeated word windows, two
 histograms of a text are held against those of all texts in its language: kinds
-of characters, and the common words of the languages.  The measure is the
-Jensen-Shannon distance, 0 for equal histograms and 1 for disjoint ones.  Texts
-too short for a histogram aren't judged by it.
+of characters, and the common words of the languages beside all other words.  The
+measure is the Jensen-Shannon distance, 0 for equal histograms and 1 for disjoint
+ones.  Texts of too few words for a histogram aren't judged by it.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ COMMON_WORDS = (
 CLASSES = ("lower", "blank", "upper", "digit", "mark", "other")
 FEW_REPEATS = 16
 MIN_WORDS = 50
-MIN_COMMON = 20
 MAX_CLASS_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.23
 
 
 def _removed(text: Column, pattern: str) -> Column:
@@ -64,6 +63,7 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.filter("_words", lambda w: w.isin(COMMON_WORDS)), "  "), F.lit(" ")))
     counts = F.array(*[((F.char_length("_common") - F.char_length(F.replace("_common", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2))
                        .cast("double") for w in COMMON_WORDS])
+    others = F.size("_words") - F.aggregate(counts, F.lit(0.0), lambda s, v: s + v)
     return steps.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": (F.char_length("_text") - (lengths[1] - lengths[2])).cast("long"),
@@ -71,14 +71,14 @@ def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(_covered("_starts"), F.lit(0)).cast("long"),
         "classes": F.array(*[(a - b).cast("double") for a, b in zip(lengths, lengths[1:])]),
-        "common": counts,
+        "common": F.concat(counts, F.array(others)),
     }).drop("_text", "_words", "_hashes", "_sorted", "_twice", "_placed", "_starts", "_lines", "_common", *rests[1:])
 
 
 def references(measured: DataFrame, language_column: str = "lang") -> DataFrame:
     """Both histograms summed over all texts of each language; null is a language of its own."""
     sums = [F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(size)]).alias(f"{name}_of_language")
-            for name, size in (("classes", len(CLASSES)), ("common", len(COMMON_WORDS)))]
+            for name, size in (("classes", len(CLASSES)), ("common", len(COMMON_WORDS) + 1))]
     return measured.groupBy(F.col(language_column).alias("_language")).agg(*sums)
 
 
@@ -100,7 +100,7 @@ def judge(measured: DataFrame, of_languages: DataFrame, language_column: str = "
     totals = {f"_{h}": F.aggregate(h, F.lit(0.0), lambda s, v: s + v) for h in histograms}
     judged = judged.withColumns(totals).withColumns({
         "class_distance": F.when(F.col("n_words") >= MIN_WORDS, distance(*histograms[:2], *list(totals)[:2])),
-        "word_distance": F.when(F.col("_common") >= MIN_COMMON, distance(*histograms[2:], *list(totals)[2:])),
+        "word_distance": F.when(F.col("n_words") >= MIN_WORDS, distance(*histograms[2:], *list(totals)[2:])),
         "base_failed": base_failed})
     far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE)
     return judged.withColumn("kept", ~F.col("base_failed") & ~far).drop("_language", *histograms[1::2], *totals)
