@@ -4,8 +4,10 @@ Three patterns find assignments to secret names, access keys and long
 hexadecimal strings.  Other long tokens are put to a battery of tests against
 the hypothesis that they are ordinary words: how evenly the characters of their
 encoding are used (the chi-squared sum), how often the kind of character changes
-(runs), and how alike neighbours are (serial correlation).  The chances are
-combined, and for each length of token the share of false finds among all finds
+(runs), and how alike neighbours are (serial correlation).  Tokens of letters alone
+or digits alone have expected values of their own; their kinds are vowels and
+consonants, or low and high digits, and their neighbours are held against the
+habits of capitals in words.  The chances are combined, and for each length of token the share of false finds among all finds
 is held down by Benjamini and Hochberg's rule over the whole table.
 """
 
@@ -28,6 +30,12 @@ STEPS = 10  # classes of p-values for each power of ten
 TEXT_COINCIDENCE = 0.066  # chance that two letters of a text are equal
 TEXT_CHANGES = 0.15  # share of neighbours in tokens of words that differ in kind
 TEXT_CORRELATION = 0.5
+#: For joined words and for joined dates: chance that two characters are equal, two terms of the variance of their
+#: evenness (fixed and for each character), share of neighbours that differ in kind, and the runs of either kind.
+LETTERS = (0.084, 0.08, 0.008, 0.58, "[aeiouy]+|[b-df-hj-np-tv-xz]+")
+DIGITS = (0.18, 0.2, 0.02, 0.37, "[0-4]+|[5-9]+")
+#: Share of neighbours that are both capitals, or both small if that is less: mean and deviation in joined names of program code.
+WORD_CAPITALS = (0.013, 0.043)
 
 
 def find(text: str, pattern: str) -> Column:
@@ -49,6 +57,27 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, high).otherwise(1 - high)
 
 
+def _of_one_alphabet(content: Column) -> Column:
+    """Deviations by which a token of letters alone or digits alone looks more random than words or dates."""
+    bare = F.regexp_replace(content, "[^A-Za-z0-9]", "")
+    folded = F.lower(bare)
+    n = F.char_length(bare).cast("double")
+    characters = F.split(folded, "")
+    squares = F.aggregate(F.array_distinct(characters), F.lit(0.0),
+                          lambda s, c: s + F.pow(n - F.size(F.array_remove(characters, c)), F.lit(2.0)))
+
+    def even_and_runs(equal: float, fixed: float, each: float, changing: float, kinds: str, sign: int) -> Column:
+        changes = F.size(F.regexp_extract_all(folded, F.lit(kinds), F.lit(0))) - 1
+        return ((1 + (n - 1) * equal - squares / n) / F.sqrt(fixed + each * n)
+                + sign * (changes - (n - 1) * changing) / F.sqrt((n - 1) * changing * (1 - changing)))
+
+    alike = F.least(*[n - F.char_length(F.regexp_replace(bare, f"{c}(?={c})", "")) for c in ("[A-Z]", "[a-z]")])
+    capitals = (alike / (n - 1) - WORD_CAPITALS[0]) / WORD_CAPITALS[1]
+    letters = even_and_runs(*LETTERS, -1)
+    return (F.when(n < 2, -5.0).when(bare.rlike("[0-9]"), even_and_runs(*DIGITS, 1) / math.sqrt(2))
+            .when(bare.rlike("[A-Z]") & bare.rlike("[a-z]"), (letters + capitals) / math.sqrt(3)).otherwise(letters / math.sqrt(2)))
+
+
 def _tested(token: Column) -> Column:
     """A token's span with its length and the combined chance to look so random if it is made of words."""
     content = token["content"]
@@ -67,7 +96,7 @@ def _tested(token: Column) -> Column:
     together = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
     serial = F.when(spread > 0, (TEXT_CORRELATION - together / spread) * F.sqrt(n)).otherwise(-5.0)
     mixed = content.rlike("[0-9]") & content.rlike("[A-Za-z]")
-    chance = F.when(mixed, _tail((even + runs + serial) / math.sqrt(3))).otherwise(1.0)
+    chance = _tail(F.when(mixed, (even + runs + serial) / math.sqrt(3)).otherwise(_of_one_alphabet(content)))
     return F.struct(token["start"].alias("start"), token["end"].alias("end"), n.cast("int").alias("length"),
                     F.greatest(chance, F.lit(1e-30)).alias("chance"))
 
