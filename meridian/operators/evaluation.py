@@ -85,6 +85,30 @@ def retrieval_metrics(questions: DataFrame, gold: DataFrame, retrieved: DataFram
                     "abstention_rate").unionByName(oos)
 
 
+def document_hit_rate(questions: DataFrame, gold: DataFrame, retrieved: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Share of questions whose document is among the first 1/3/5 passages, and of those without a gold passage there."""
+    asked = gold.where("resolved").join(distinct_questions(questions).select("question_id", "scope"), "question_id")
+    passages = retrieved.select("question_id", F.posexplode("chunk_ids").alias("_place", "chunk_id"))
+    found = (passages.join(chunks.select("chunk_id", "filename"), "chunk_id")
+             .join(asked.select("question_id", "document", "gold_chunk_ids"), "question_id")
+             .groupBy("question_id").agg(
+                 F.min(F.when(F.col("filename") == F.col("document"), F.col("_place"))).alias("_document"),
+                 F.min(F.when(F.array_contains("gold_chunk_ids", F.col("chunk_id")), F.col("_place"))).alias("_gold")))
+    ks = F.explode(F.array(F.lit(1), F.lit(3), F.lit(5)))
+    per = (asked.join(found, "question_id", "left")
+           .withColumn("scope_group", F.explode(F.array(F.lit("answerable"), F.col("scope")))).withColumn("k", ks))
+    right = F.coalesce(F.col("_document") < F.col("k"), F.lit(False))
+    passage = F.coalesce(F.col("_gold") < F.col("k"), F.lit(False))
+    rates = per.groupBy("scope_group", "k").agg(
+        F.count(F.lit(1)).alias("questions"), F.avg(right.cast("double")).alias("document_hit_rate"),
+        F.avg((right & ~passage).cast("double")).alias("wrong_passage_rate"))
+    groups = questions.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, ("answerable", *ANSWERABLE)))).alias("scope_group")).withColumn("k", ks)
+    return groups.join(rates, ["scope_group", "k"], "left").select(
+        "scope_group", "k", F.coalesce("questions", F.lit(0)).cast("long").alias("questions"),
+        "document_hit_rate", "wrong_passage_rate")
+
+
 def distance_separation(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Nearest-distance statistics for answerable and out-of-scope questions, and the gap."""
     near = hits.where(F.col("rank") == 1).select("question_id", F.col("distance").alias("d"))

@@ -42,6 +42,11 @@ def retrieval_metrics(spark: SparkSession, base: str) -> DataFrame:
     return E.retrieval_metrics(qs, _gold(spark, base), RV.retrieve_passages(qs, _valid_chunks(spark, base)))
 
 
+def document_hit_rate(spark: SparkSession, base: str) -> DataFrame:
+    qs, chunks = _questions(spark, base), _valid_chunks(spark, base)
+    return E.document_hit_rate(qs, _gold(spark, base), RV.retrieve_passages(qs, chunks), chunks)
+
+
 def distance_separation(spark: SparkSession, base: str) -> DataFrame:
     qs = _questions(spark, base)
     return E.distance_separation(qs, RV.exact_vector_search(qs, _valid_chunks(spark, base)))

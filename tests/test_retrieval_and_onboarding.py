@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import documents as D
 from meridian.operators import retrieval as RV
-from meridian.plans import uploads
+from meridian.plans import evaluation, uploads
 from meridian.sources.tables import read_table
 
 
@@ -57,3 +57,15 @@ def test_onboarded_readings_keep_rows_with_empty_values(spark, odd):
     metrics = ob.mapping.where(F.col("role") == "metric").groupBy("file_name").count()
     expected = checks.join(metrics, "file_name").select((F.col("data_lines") * F.col("count")).alias("n"))
     assert readings.count() == expected.agg(F.sum("n")).first()[0]
+
+
+def test_document_hits_split_into_right_and_wrong_passages(spark, sf001):
+    rows = {(r["scope_group"], r["k"]): r for r in evaluation.document_hit_rate(spark, sf001).collect()}
+    hits = {(r["scope_group"], r["k"]): r for r in evaluation.retrieval_metrics(spark, sf001).where("k is not null").collect()}
+    assert len(rows) == 9 and set(hits) <= set(rows)
+    for key, r in hits.items():
+        assert rows[key]["questions"] == r["questions"]
+        assert abs(rows[key]["document_hit_rate"] - rows[key]["wrong_passage_rate"] - r["hit_rate"]) < 1e-9
+    for group in {g for g, _ in hits}:
+        rates = [rows[group, k]["document_hit_rate"] for k in (1, 3, 5)]
+        assert rates == sorted(rates) and rates[-1] > 0
