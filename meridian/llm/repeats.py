@@ -1,10 +1,9 @@
-"""Removing passages that occur more than once, by relative Lempel-Ziv parsing.
+"""Removing passages that occur more than once, by exact counts of word windows.
 
-All windows of 35 words are indexed in reference blocks.  Each document is then
-parsed from left to right against every block that can hold a part of it: a
-factor is the longest stretch whose windows one reference block holds in a row,
-and where it ends the next factor may begin inside it, so windows across the
-border are judged like all others.  Every word of a factor is a repeat.
+All windows of 35 words are counted over all documents, and each repeated window
+gets the first block of texts that holds it.  Every word of a repeated window is
+a repeat.  A factor is a stretch of repeated windows with the same block; it isn't
+matched word by word, so it needn't occur in that block as a whole.
 
 Blocks exchange 64-bit hashes of windows.  Two different windows share a hash
 with a chance of 1 in 10**19.
