@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import context_tree, pieces, pii, quality, repeats, secrets, shards, simhash, tiling, toxicity
+from meridian.llm import (context_tree, mixing, negatives, pieces, pii, quality, repeats, secrets, shards, simhash, tiling, toxicity,
+                          vectors, whitening)
 from meridian.session import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -113,3 +115,39 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.score_toxicity(F.col("text"), learn_toxicity(spark, docs, folder))
     return docs.select("doc_id", (part_of("doc_id", 4) == 2).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, on a scale of whole numbers."""
+    whole = F.transform(vectors.whole_numbers("embedding", 1024), lambda x: x + 100_000)
+    rows = vectors.usable(embeddings(spark, folder).select("vec_id", whole.alias("x")), "x")
+    model = whitening.fit(rows, "x", components=8)
+    white = rows.withColumn("parts", model.apply("x"))
+    error = whitening.covariance(white, "parts", *whitening.sum_vectors(white, "parts")) - np.eye(len(model.variances))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    sums = F.array(*[F.lit(int(s)) for s in model.sums])
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return white.select("vec_id", deviation.alias("deviation"), F.posexplode("parts").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).cast("double").alias("explained"), F.lit(float(np.abs(error).max(initial=0))).alias("identity_error"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred; one label in seven is shifted, to stand for wrong labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = embeddings(spark, folder).select("vec_id", label.alias("label"), vectors.whole_numbers("embedding", 256).alias("x"))
+    return negatives.mine(rows, F.col("vec_id") % 100 == 0, "vec_id", "label", "x", positives=5, negatives=5, percent=(80, 100))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of one and a half times all words, from sources weighted 5, 2 and 1 in turn; texts of letters are preferred."""
+    blank = " \t\n\v\f\r"
+    words = F.char_length(F.translate(F.regexp_replace("text", r"[^\x20\x09-\x0D]+", "w"), blank, ""))
+    letters = F.char_length(F.regexp_replace("text", r"\P{L}+", "")) / F.greatest(F.lit(1), F.char_length(F.translate("text", blank, "")))
+    return mixing.mix(documents(spark, folder), words, letters, (5, 2, 1), share=1.5, most_epochs=2).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
