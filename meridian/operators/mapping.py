@@ -92,15 +92,20 @@ def feature_records(entries: DataFrame, registry: DataFrame, status: str = "coll
     domain; its metric name defaults to the column name.  Skipped columns get one
     record each under their domain, or ``unmapped``.
     """
-    cur = current_entries(entries).where(F.col("column_name").isNotNull())
+    return entry_records(current_entries(entries), registry, status)
+
+
+def entry_records(entries: DataFrame, registry: DataFrame, status: str = "collected", keys: tuple[str, ...] = ("dataset_id",)) -> DataFrame:
+    """The records of :func:`feature_records` for the given entries, whatever their version."""
+    cur = entries.where(F.col("column_name").isNotNull())
     metrics = (cur.where((F.col("role") == "metric") & F.col("domain").isin(DOMAINS))
-               .select("dataset_id", "domain", "column_name",
+               .select(*keys, "domain", "column_name",
                        F.coalesce(F.nullif(F.trim("metric_name"), F.lit("")), F.col("column_name")).alias("metric")))
     collected = metrics.join(F.broadcast(registry), "domain").select(
-        "dataset_id", "domain", F.concat_ws(".", "metric", "feature_name").alias("feature_name"),
+        *keys, "domain", F.concat_ws(".", "metric", "feature_name").alias("feature_name"),
         F.col("column_name").alias("source_column"), "aggregation", F.lit(status).alias("status"))
     skipped = cur.where(F.col("role") == "skip").select(
-        "dataset_id", coverage_domain().alias("domain"), F.col("column_name").alias("feature_name"),
+        *keys, coverage_domain().alias("domain"), F.col("column_name").alias("feature_name"),
         F.col("column_name").alias("source_column"), F.lit(None).cast("string").alias("aggregation"),
         F.lit("skipped").alias("status"))
     return collected.unionByName(skipped)

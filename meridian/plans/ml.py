@@ -15,7 +15,7 @@ from meridian.operators import analytics as A
 from meridian.operators import anomaly as N
 from meridian.operators import risk as R
 from meridian.operators import series as S
-from meridian.sources.store import append_rows, registry_row, replace_scope
+from meridian.sources.store import append_rows, registry_row, replace_scope, stored_table
 from meridian.session import materialize
 from meridian.sources.tables import load_datasets, load_readings
 
@@ -140,12 +140,13 @@ def risk_index(spark: SparkSession, base: str) -> DataFrame:
     return R.risk_index(model_inputs(spark, base).risk_plan)
 
 
-def _write_with_registry(spark: SparkSession, df: DataFrame, out_dir: str, table: str,
-                         model_name: str, model_type: str, scope: list[int] | None,
-                         params: dict) -> int:
+def write_with_registry(spark: SparkSession, df: DataFrame, out_dir: str, table: str,
+                        model_name: str, model_type: str, scope: list[int] | None,
+                        params: dict) -> int:
+    """Replace the stored rows of the datasets in scope and append a registry row; returns the rows written."""
     path = f"{out_dir.rstrip('/')}/{table}"
     replace_scope(df, path, scope)
-    written = spark.read.parquet(path)
+    written = stored_table(spark, path, df.schema)  # may hold no rows
     if scope is not None:
         written = written.where(F.col("dataset_id").isin([int(i) for i in scope]))
     n = written.count()
@@ -157,20 +158,20 @@ def _write_with_registry(spark: SparkSession, df: DataFrame, out_dir: str, table
 def run_forecast_job(spark: SparkSession, base: str, out_dir: str, dataset_ids: list[int] | None = None) -> int:
     """Write forecasts (smoothing for long series, straight line for short) and a registry row."""
     m = model_inputs(spark, base, dataset_ids)
-    return _write_with_registry(spark, S.forecast_job(m.readings, m.datasets), out_dir, "forecasts",
-                                "forecasting", "forecast", dataset_ids, {"horizon": S.HORIZON})
+    return write_with_registry(spark, S.forecast_job(m.readings, m.datasets), out_dir, "forecasts",
+                               "forecasting", "forecast", dataset_ids, {"horizon": S.HORIZON})
 
 
 def run_anomaly_job(spark: SparkSession, base: str, out_dir: str, dataset_ids: list[int] | None = None) -> int:
     """Write anomalies (forest, z-score, feature level) and a registry row."""
     m = model_inputs(spark, base, dataset_ids)
-    return _write_with_registry(spark, N.anomaly_job(m.readings, m.features), out_dir, "anomalies",
-                                "anomaly_detection", "anomaly", dataset_ids,
-                                {"z_cut": N.Z_CUT, "contamination": 0.1, "trees": 100})
+    return write_with_registry(spark, N.anomaly_job(m.readings, m.features), out_dir, "anomalies",
+                               "anomaly_detection", "anomaly", dataset_ids,
+                               {"z_cut": N.Z_CUT, "contamination": 0.1, "trees": 100})
 
 
 def run_risk_job(spark: SparkSession, base: str, out_dir: str, dataset_ids: list[int] | None = None) -> int:
     """Write risk scores (after the anomaly job's alerts) and a registry row."""
     m = model_inputs(spark, base, dataset_ids)
-    return _write_with_registry(spark, m.risk_plan, out_dir, "risk_scores", "unsupervised_risk", "risk",
-                                dataset_ids, {"weights": R.WEIGHTS})
+    return write_with_registry(spark, m.risk_plan, out_dir, "risk_scores", "unsupervised_risk", "risk",
+                               dataset_ids, {"weights": R.WEIGHTS})

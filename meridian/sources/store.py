@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meridian.session import materialize
 
@@ -53,12 +54,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def stored_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored table, empty before its first write; a read that fails raises."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def replace_scope(df: DataFrame, path: str, scope: list[int] | None,
-                  partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain")) -> None:
+                  partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain"), within: DataFrame | None = None) -> None:
     """Like :func:`replace_partitions`, and empties partitions in scope that ``df`` no longer holds.
 
-    ``scope`` lists dataset ids; ``None`` is every dataset.  Only partition names
-    are gathered on the driver.
+    ``scope`` lists dataset ids; ``None`` is every dataset.  ``within`` narrows the
+    scope further, to partitions whose values match one of its rows.  Only
+    partition names are gathered on the driver.
     """
     spark, stale = df.sparkSession, set()
     df = materialize(df)
@@ -66,6 +73,8 @@ def replace_scope(df: DataFrame, path: str, scope: list[int] | None,
         stored = spark.read.schema(df.schema).parquet(path)  # may hold no rows yet
         if scope is not None:
             stored = stored.where(F.col("dataset_id").isin([int(i) for i in scope]))
+        if within is not None:
+            stored = stored.join(within, within.columns, "left_semi")
         stale = {tuple(r) for r in stored.select(*partition_cols).distinct().collect()}
         stale -= {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
     replace_partitions(df, path, partition_cols)

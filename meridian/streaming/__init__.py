@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +10,11 @@ from pyspark.sql import functions as F
 from meridian.functions import utc_day
 from meridian.operators import uploads as U
 from meridian.plans.uploads import Onboarding
-from meridian.session import ensure_checkpoint_dir, materialize
-from meridian.sources.store import path_exists, replace_partitions, replace_scope
+from meridian.session import materialize, scratch_dir
+from meridian.sources.store import path_exists, replace_partitions, replace_scope, stored_table
 from meridian.sources.tables import clean_readings, table_path
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the session's shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def stream_reader(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of a Parquet table folder (or of one Parquet file inside a folder)."""
     schema = spark.read.parquet(path).schema
@@ -33,11 +26,6 @@ def stream_reader(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.load(path)
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, empty before its first write; a read that fails raises."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-
-
 IDS_SCHEMA = "file_name string, dataset_id long"
 LEDGER_SCHEMA = ("file_name string, received_at timestamp, business_name string, status string, error string, "
                  "data_lines long, readings_written long, dataset_id long, archived_lines long")
@@ -74,7 +62,7 @@ def file_drop_ingestion(spark: SparkSession, lines_path: str, datasets: DataFram
 
 def _ledger(spark: SparkSession, out: str) -> DataFrame:
     """The newest ledger row of each file: the one that counts the most lines."""
-    rows = _stored(spark, f"{out}/ledger", LEDGER_SCHEMA)
+    rows = stored_table(spark, f"{out}/ledger", LEDGER_SCHEMA)
     return rows.groupBy("file_name").agg(F.max_by(F.struct(*rows.columns), "archived_lines").alias("r")).select("r.*")
 
 
@@ -84,13 +72,13 @@ def _load_files(spark: SparkSession, lines: DataFrame, datasets: DataFrame, out:
                       .join(_ledger(spark, out).select("file_name", "archived_lines"), ["file_name", "archived_lines"], "left_anti"))
     if due.isEmpty():
         return
-    ids = _stored(spark, f"{out}/dataset_ids", IDS_SCHEMA)
+    ids = stored_table(spark, f"{out}/dataset_ids", IDS_SCHEMA)
     begun = [r.dataset_id for r in ids.join(due, "file_name", "left_semi").collect()]  # of files loaded in part
     ob = Onboarding(lines.join(due, "file_name", "left_semi"), datasets.select("dataset_id"))
     new = U.assign_dataset_ids(ob.loadable_files().join(ids, "file_name", "left_anti"),
                                datasets.select("dataset_id").unionByName(ids.select("dataset_id")))
     materialize(new.select("file_name", F.col("dataset_id").cast("long"))).write.mode("append").parquet(f"{out}/dataset_ids")
-    ids = _stored(spark, f"{out}/dataset_ids", IDS_SCHEMA)
+    ids = stored_table(spark, f"{out}/dataset_ids", IDS_SCHEMA)
     readings = materialize(ob.readings().drop("dataset_id").join(ids, "file_name"))
     replace_scope(readings.drop("file_name"), f"{out}/readings", begun)
     written = readings.groupBy("file_name").agg(F.count(F.lit(1)).alias("readings_written"))
@@ -137,7 +125,7 @@ def streaming_daily_trend(spark: SparkSession, readings_path: str, out_path: str
         changed = (batch.select(*TREND_COLUMNS[:-1], F.when(F.col("_valued") > 0, F.col("sum_value") / F.col("_valued"))
                                 .alias("avg_value"))
                    .withColumn("month", F.trunc("day", "month")))
-        stored = _stored(spark, out_path, ", ".join(
+        stored = stored_table(spark, out_path, ", ".join(
             ["dataset_id long", "domain string", "metric_name string", "day date", "row_count long",
              "sum_value double", "avg_value double", "month date"]))
         stored = (stored.withColumn("dataset_id", F.col("dataset_id").cast("long"))
