@@ -142,14 +142,19 @@ FOREST_SCHEMA = ("dataset_id long, domain string, metric_name string, anomaly_da
                  "observed_value double, expected_value double, deviation double, severity string, method string")
 
 
-def _forest_group(pdf: pd.DataFrame, contamination: float, n_trees: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("day")
-    values = pdf["value"].to_numpy(dtype=float)
-    key = f"{pdf['dataset_id'].iloc[0]}|{pdf['domain'].iloc[0]}|{pdf['metric_name'].iloc[0]}"
+def forest_flags(values: np.ndarray, dataset_id: int, domain: str, metric: str, contamination: float, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which values of a series the forest flags, and their scores; the series' name seeds it."""
+    key = f"{dataset_id}|{domain}|{metric}"
     seed = int(np.frombuffer(key.encode("utf-8"), dtype=np.uint8).astype(np.int64).sum() * 2654435761 % (2**32))
     scores = isolation_scores(values, n_trees=n_trees, seed=seed)
     cut = np.quantile(scores, 1.0 - contamination)
-    flagged = scores > cut if np.any(scores > cut) else scores >= cut
+    return (scores > cut if np.any(scores > cut) else scores >= cut), scores
+
+
+def _forest_group(pdf: pd.DataFrame, contamination: float, n_trees: int) -> pd.DataFrame:
+    pdf = pdf.sort_values("day")
+    values = pdf["value"].to_numpy(dtype=float)
+    flagged, scores = forest_flags(values, *pdf[METRIC_KEY].iloc[0], contamination, n_trees)
     expected = float(np.median(values))
     sub = pdf.loc[flagged]
     sc = scores[flagged]

@@ -173,6 +173,30 @@ def answer_scoring(answers: DataFrame, questions: DataFrame) -> DataFrame:
                     F.col("answer").rlike(CITATION_PATTERN).alias("cited"))
 
 
+TRIVIAL_NUMBERS = ["0", "1", "2", "3", "4", "5"]
+
+
+def answer_groundedness(scored: DataFrame, passages: DataFrame) -> DataFrame:
+    """Numbers of each scored answer that its source passages don't hold, and each run's share of grounded answers.
+
+    A number with a decimal part may stand in the sources without its trailing
+    zeros.  The numbers 0 to 5 aren't checked.  Refusals have no verdict, and the
+    share of a run leaves them and questions out of scope aside.
+    """
+    sources = passages.select("answer_id", F.array_join("passages", " ").alias("sources"))
+    df = scored.join(sources, "answer_id", "left").withColumn("sources", F.coalesce("sources", F.lit("")))
+
+    def missing(n: F.Column) -> F.Column:
+        short = F.regexp_replace(F.regexp_replace(n, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+        return (F.instr(F.col("sources"), n) == 0) & (F.instr(F.col("sources"), short) == 0)
+
+    df = df.withColumn("checked", F.filter("numbers", lambda n: ~n.isin(TRIVIAL_NUMBERS))).withColumn("unsupported", F.filter("checked", missing))
+    df = df.withColumn("grounded", F.when(~F.col("refusal"), F.size("unsupported") == 0))
+    counted = F.when(F.col("scope") != "out_of_scope", F.col("grounded").cast("double"))
+    rates = df.groupBy("run_name").agg(F.avg(counted).alias("run_rate"))
+    return df.join(rates, "run_name").select("answer_id", "run_name", "checked", "unsupported", "grounded", "run_rate")
+
+
 def generation_rates(scored: DataFrame, answers: DataFrame) -> DataFrame:
     """Per run and scope (and per run overall): refusal, correctness, citation and mean seconds."""
     s = scored.join(answers.select("answer_id", "seconds"), "answer_id")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators import anomaly as N
+from meridian.operators import benchmarks as B
 from meridian.operators import documents as D
 from meridian.operators import evaluation as E
 from meridian.operators import retrieval as RV
@@ -81,6 +82,19 @@ def anomaly_injection_benchmark(spark: SparkSession, base: str) -> DataFrame:
     return E.anomaly_injection_benchmark(N.metric_points(load_readings(spark, base)))
 
 
+def answer_groundedness(spark: SparkSession, base: str) -> DataFrame:
+    scored = E.answer_scoring(read_table(spark, base, "answers"), _questions(spark, base))
+    return E.answer_groundedness(scored, read_table(spark, base, "answer_passages"))
+
+
+def forecast_smoothing_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return B.smoothing_backtest(S.gap_filled_series(load_readings(spark, base)))
+
+
+def forest_injection_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    return B.forest_injection(N.metric_points(load_readings(spark, base)))
+
+
 def _components(spark: SparkSession, base: str) -> DataFrame:
     m = model_inputs(spark, base)
     return R.risk_components(m.features, m.alerts)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from meridian.model import registry_features_frame
 from meridian.operators import analytics as A
+from meridian.operators.redelivery import redelivered_readings
+from meridian.session import materialize
 from meridian.sources.store import replace_scope
 from meridian.sources.tables import load_datasets, load_readings, read_table
 
@@ -100,3 +102,22 @@ def load_hub(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     replace_scope(loaded, f"{out_dir.rstrip('/')}/readings", scope)
     replace_scope(rejected, f"{out_dir.rstrip('/')}/readings_quarantine", scope, ("dataset_id",))
     return A.hub_load_report(raw)
+
+
+def remove_redelivered_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings that count twice because they were delivered again, with the copy that stays."""
+    return redelivered_readings(read_table(spark, base, "readings"))
+
+
+def clean_hub(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Take redelivered readings out of a hub store that :func:`load_hub` wrote; returns those removed.
+
+    Only partitions that hold a removed reading are written again.
+    """
+    path = f"{out_dir.rstrip('/')}/readings"
+    stored = spark.read.parquet(path)
+    removed = materialize(redelivered_readings(stored))
+    touched = materialize(stored.join(removed, "reading_id", "left_semi").select("dataset_id", "domain").distinct())
+    kept = stored.join(touched, ["dataset_id", "domain"], "left_semi").join(removed, "reading_id", "left_anti")
+    replace_scope(kept, path, None, within=touched)
+    return removed
