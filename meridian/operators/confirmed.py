@@ -79,22 +79,70 @@ def _value(position: F.Column) -> F.Column:
     return F.when(~U.is_null_value(raw), raw)
 
 
+def columns_without_numbers(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those of the ``wanted`` columns (file_name, separator, position) in which no data line has a number."""
+    files = wanted.groupBy("file_name", "separator").agg(F.collect_set("position").alias("positions"))
+    cells = _split(lines, files).select("file_name", F.explode(F.transform(
+        "positions", lambda p: F.named_struct(F.lit("position"), p, F.lit("number"), U._number(_value(p)).isNotNull()))).alias("cell"))
+    return (cells.groupBy("file_name", F.col("cell.position").alias("position")).agg(F.max("cell.number").alias("_any"))
+            .where(~F.col("_any")).drop("_any"))
+
+
+def judge_requests(requests: DataFrame, stored: DataFrame, checks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Requests to collect a skipped column, each with its ``outcome``: added, or why not.
+
+    A request refers to the latest stored submission of its file.  Of several
+    sound requests for a column the earliest counts, on ties the smallest id.
+    """
+    latest = latest_submissions(stored).select("dataset_id", "file_name", "position", "role", "column_name")
+    empty = columns_without_numbers(lines, requests.join(checks.select("file_name", "separator"), "file_name")).withColumn("_empty", F.lit(True))
+    problem = (F.when(F.col("role").isNull(), "column has no stored decision").when(F.col("role") != "skip", "column is collected already")
+               .when(F.col("column_name").isNull() | F.col("_empty").isNotNull(), "column holds no number")
+               .when(~F.coalesce(F.col("domain").isin(DOMAINS), F.lit(False)), "domain is not known")
+               .when(F.coalesce("metric_name", F.lit("")) == "", "metric has no name"))
+    order = Window.partitionBy("dataset_id", "file_name", "position", F.col("_problem").isNull()).orderBy("requested_at", "request_id")
+    judged = (requests.join(latest, ["dataset_id", "file_name", "position"], "left").join(empty, ["file_name", "position"], "left")
+              .withColumn("_problem", problem).withColumn("_place", F.row_number().over(order)))
+    outcome = F.coalesce("_problem", F.when(F.col("_place") > 1, "column was asked for before").otherwise("added"))
+    return judged.select(*requests.columns, outcome.alias("outcome"))
+
+
+def versions_with_requests(judged: DataFrame, stored: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The next mapping version of each file with added columns: its latest one, in which they are metrics."""
+    added = judged.where("outcome = 'added'").select("dataset_id", "file_name", "position", "requested_at", F.col("domain").alias("_domain"),
+                                                     F.col("metric_name").alias("_metric"), "request_id")
+    times = added.groupBy("dataset_id", "file_name").agg(F.max("requested_at").alias("_asked"))
+    rows = latest_submissions(stored).join(times, ["dataset_id", "file_name"]).join(
+        added.drop("requested_at"), ["dataset_id", "file_name", "position"], "left")
+    new = F.col("request_id").isNotNull()
+    changed = rows.select(
+        "dataset_id", "file_name", F.greatest("_asked", F.col("submitted_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("submitted_at"),
+        F.when(new, -F.col("request_id")).otherwise(F.col("decision_id")).alias("decision_id"), "position", "column_name",
+        F.when(new, F.col("_domain")).otherwise(F.col("domain")).alias("domain"),
+        F.when(new, F.col("_metric")).otherwise(F.col("metric_name")).alias("metric_name"),
+        F.when(new, "metric").otherwise(F.col("role")).alias("role"), F.when(new, "added_later").otherwise(F.col("status")).alias("_status"))
+    numbered = next_versions(changed.withColumn("problem", F.lit(None).cast("string")), mappings, stored)
+    return numbered.join(changed.select(*SUBMISSION, "decision_id", "_status"), [*SUBMISSION, "decision_id"]).withColumn(
+        "status", F.col("_status")).drop("_status")
+
+
+def latest_submissions(stored: DataFrame) -> DataFrame:
+    """The decisions of the latest stored submission of each dataset and file."""
+    latest = stored.groupBy("dataset_id", "file_name").agg(F.max("submitted_at").alias("submitted_at"))
+    return stored.join(latest, SUBMISSION, "left_semi")
+
+
 def load_plans(stored: DataFrame, checks: DataFrame, columns: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per dataset and file: how its latest stored submission loads it, or the ``reason`` why it can't."""
-    latest = stored.groupBy("dataset_id", "file_name").agg(F.max("submitted_at").alias("submitted_at"))
     metric, entity = F.col("role") == "metric", F.col("role") == "entity"
-    plans = stored.join(latest, SUBMISSION, "left_semi").groupBy(*SUBMISSION).agg(
+    plans = latest_submissions(stored).groupBy(*SUBMISSION).agg(
         F.collect_list(F.when(metric, F.struct("position", "decision_id", "domain", "metric_name"))).alias("metrics"),
         F.array_sort(F.collect_set(F.when(entity, F.struct("position", "column_name")))).alias("entities"),
         F.sort_array(F.collect_set(F.when((metric | entity) & F.col("column_name").isNull(), F.col("position")))).alias("lost"))
     times = (columns.where(~F.col("dropped") & U.substring_time_column(F.col("final_name")))
              .groupBy("file_name").agg(F.min("position").alias("time_position")))
     plans = plans.join(checks.select("file_name", "separator"), "file_name").join(times, "file_name", "left")
-    wanted = (plans.select("file_name", "separator", F.explode("metrics.position").alias("position")).distinct()
-              .groupBy("file_name", "separator").agg(F.collect_list("position").alias("positions")))
-    cells = _split(lines, wanted).select("file_name", F.explode(F.transform(
-        "positions", lambda p: F.named_struct(F.lit("position"), p, F.lit("number"), U._number(_value(p)).isNotNull()))).alias("cell"))
-    empty = (cells.groupBy("file_name", "cell.position").agg(F.max("cell.number").alias("any")).where(~F.col("any"))
+    empty = (columns_without_numbers(lines, plans.select("file_name", "separator", F.explode("metrics.position").alias("position")))
              .groupBy("file_name").agg(F.sort_array(F.collect_list("position")).alias("_empty")))
     empty_metrics = F.array_intersect("_empty", F.col("metrics.position"))
     reason = (F.when(F.size("lost") > 0, F.concat(F.lit("no kept column at position "), F.array_join("lost", ", ")))

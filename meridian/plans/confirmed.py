@@ -32,6 +32,8 @@ READINGS = ("decision_id long, line_id long, dataset_id long, domain string, ent
 LOADS = "dataset_id long, file_name string, submitted_at timestamp, reason string, readings long"
 DAYS = ("dataset_id long, file_name string, submitted_at timestamp, domain string, metric_name string, entity_ref string, day date, "
         "row_count long, value_count long, sum_value double, min_value double, max_value double")
+REQUESTS = ("request_id long, dataset_id long, file_name string, position int, domain string, metric_name string, requested_at timestamp, "
+            "outcome string")
 HUB = "stored readings"
 
 
@@ -60,14 +62,14 @@ def store_versions(spark: SparkSession, base: str, store: str, drops: Drops | No
     return C.submission_report(decisions, stored_table(spark, path, C.VERSIONS))
 
 
-def load_files(spark: SparkSession, base: str, store: str) -> DataFrame:
+def load_files(spark: SparkSession, base: str, store: str, drops: Drops | None = None) -> DataFrame:
     """Load each file by its latest stored submission, unless that was done; returns the files of this run.
 
     A file that can't be loaded has a ``reason``.  Writes ``readings`` by dataset,
     domain and file, in place of the file's earlier ones, ``feature_records`` of
     collected and skipped columns, and the list ``file_loads``.
     """
-    drops = Drops(spark, base)
+    drops = drops or Drops(spark, base)
     store_versions(spark, base, store, drops)
     versions = stored_table(spark, f"{store}/mapping_versions", C.VERSIONS)
     done = stored_table(spark, f"{store}/file_loads", LOADS)
@@ -76,14 +78,37 @@ def load_files(spark: SparkSession, base: str, store: str) -> DataFrame:
     loaded = plans.where("reason IS NULL").select(*FILE)
     replace_scope(readings, f"{store}/readings", None, ("dataset_id", "domain", "file_name"), within=loaded)
     entries = versions.join(plans.where("reason IS NULL").select(*C.SUBMISSION), C.SUBMISSION, "left_semi")
-    replace_scope(M.entry_records(entries, registry_features_frame(spark), keys=("dataset_id", "file_name")), f"{store}/feature_records",
-                  None, ("dataset_id", "file_name"), within=loaded)
+    later, registry = F.col("status") == "added_later", registry_features_frame(spark)
+    records = M.entry_records(entries.where(~later), registry, keys=("dataset_id", "file_name")).unionByName(
+        M.entry_records(entries.where(later), registry, "added_later", ("dataset_id", "file_name")))
+    replace_scope(records, f"{store}/feature_records", None, ("dataset_id", "file_name"), within=loaded)
     counts = readings.groupBy(*FILE).agg(F.count("*").alias("readings"))
     report = materialize(plans.join(counts, FILE, "left").select(*C.SUBMISSION, "reason", F.coalesce("readings", F.lit(0)).cast("long").alias("readings")))
     append_rows(report, f"{store}/file_loads")
     return report
 
 
+def collect_skipped(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Collect columns that were skipped when their file was confirmed; returns each request with its outcome.
+
+    The file gets a further mapping version in which these columns are metrics with
+    status ``added_later``, and is loaded again by it.  So their readings and feature
+    records come to the others, a later refresh takes them up, and a second run finds
+    nothing left to add.
+    """
+    drops = Drops(spark, base)
+    load_files(spark, base, store, drops)
+    path, handled = f"{store}/mapping_versions", f"{store}/column_requests"
+    done = stored_table(spark, handled, REQUESTS)
+    requests = read_table(spark, base, "column_requests").join(done, "request_id", "left_anti")
+    stored = stored_table(spark, path, C.VERSIONS)
+    judged = materialize(C.judge_requests(requests, stored, drops.checks, drops.lines))
+    append_rows(materialize(C.versions_with_requests(judged, stored, read_table(spark, base, "mapping_entries"))), path, ("dataset_id",))
+    load_files(spark, base, store, drops)
+    append_rows(judged, handled)
+    return judged
+
+
 def day_parts(readings: DataFrame) -> DataFrame:
     """Partial results of each file: readings per entity, metric and UTC day, undated ones under a null day."""
     return readings.groupBy(*C.SUBMISSION, "domain", "metric_name", "entity_ref", utc_day("recorded_at").alias("day")).agg(
@@ -203,3 +228,13 @@ def confirmed_file_load(spark: SparkSession, base: str) -> DataFrame:
 def refresh_after_load(spark: SparkSession, base: str) -> DataFrame:
     """What a refresh changes for each dataset and domain with newly loaded readings, in a new store."""
     return refresh(spark, base, scratch_dir(spark, "confirmed"))
+
+
+def add_missed_column(spark: SparkSession, base: str) -> DataFrame:
+    """The readings of skipped columns that users asked for later, after adding them in a new store."""
+    store = scratch_dir(spark, "confirmed")
+    added = collect_skipped(spark, base, store).where("outcome = 'added'")
+    readings = stored_table(spark, f"{store}/readings", READINGS)
+    return readings.join(added.select((-F.col("request_id")).alias("decision_id"), "request_id", "position"), "decision_id").select(
+        "request_id", "line_id", "dataset_id", "file_name", "position", "domain", "entity_ref", "metric_name", "metric_value", "attributes",
+        "recorded_at", F.lit("added_later").alias("status"))

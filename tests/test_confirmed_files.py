@@ -97,6 +97,32 @@ def test_lines_become_readings(spark, base, tmp_path):
     assert {r["source_column"]: r["status"] for r in records} == {"users": "collected", "notes": "skipped"}
 
 
+def test_skipped_columns_are_added_once(spark, tmp_path):
+    decisions = submit(10, 1, "machines.csv", 5, (0, "assets", None, "entity"), (2, None, None, "skip"), (3, None, None, "skip"), (4, None, None, "skip"))
+    base = write(spark, tmp_path / "in", decisions + submit(60, 1, "towers.csv", 4, (1, "customers", "users", "metric"), (2, None, None, "skip")), FILES)
+    asked = [(1, 2, "quality", "late", 9), (2, 2, "assets", "made", 8), (3, 2, "Assets", "bad", 7), (4, 3, "assets", "text", 8), (5, 4, "assets", "gone", 8),
+             (6, 0, "assets", "entity", 8), (7, 9, "assets", "beyond", 8)]
+    spark.createDataFrame([(i, 1, "machines.csv", p, d, m, moment(t)) for i, p, d, m, t in asked],
+                          P.REQUESTS.removesuffix(", outcome string")).write.parquet(f"{base}/column_requests.parquet")
+    store = str(tmp_path / "store")
+    got = {r["request_id"]: r["outcome"] for r in P.collect_skipped(spark, base, store).collect()}
+    assert got == {1: "column was asked for before", 2: "added", 3: "domain is not known", 4: "column holds no number", 5: "column holds no number",
+                   6: "column is collected already", 7: "column has no stored decision"}
+
+    def state():
+        readings = spark.read.schema(P.READINGS).parquet(f"{store}/readings")
+        versions = spark.read.parquet(f"{store}/mapping_versions").where("position = 2 AND file_name = 'machines.csv'")
+        records = spark.read.parquet(f"{store}/feature_records").where("file_name = 'machines.csv'").select("source_column", "status").distinct()
+        return (sorted((r["metric_name"], r["entity_ref"], r["line_id"], r["metric_value"]) for r in readings.collect()),
+                sorted((r["config_version"], r["status"]) for r in versions.collect()), sorted(map(tuple, records.collect())))
+
+    assert state() == (
+        [("made", "M1", 1, 5.0), ("made", "M1", 5, None), ("made", "M2", 2, None), ("made", "row_2", 4, 7.5), ("users", "row_0", 1001, 10.0), ("users", "row_1", 1002, 20.0)],
+        [(6, "skipped"), (7, "added_later")], [("operator", "skipped"), ("units_made", "added_later")])
+    before = state()
+    assert P.collect_skipped(spark, base, store).count() == 0 and state() == before
+
+
 def snapshot(folder, dataset):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, files in os.walk(folder) for f in files
             if f"dataset_id={dataset}" in d and "/entity_" not in d}
