@@ -436,8 +436,8 @@ VALIDITY_SCHEMA = "domain string, n long, spearman double, tau double, note stri
 
 
 def _validity(pdf: pd.DataFrame) -> pd.DataFrame:
+    dom, pdf = pdf["domain"].iloc[0], pdf.dropna(subset=["level"])
     n = len(pdf)
-    dom = pdf["domain"].iloc[0]
     x, y = pdf["risk_score"].to_numpy(float), pdf["level"].to_numpy(float)
     if n < 3:
         return pd.DataFrame([(dom, n, None, None, "too few entities")], columns=VALIDITY_COLS)
@@ -453,10 +453,13 @@ VALIDITY_METRICS = ["downtime_minutes", "breakdowns"]
 
 
 def convergent_validity(scores: DataFrame, features: DataFrame) -> DataFrame:
-    """Per scored domain: rank correlation of risk score with mean downtime/breakdown level."""
+    """Per scored domain: rank correlation of risk score with mean downtime/breakdown level.
+
+    Entities without such a level are left out; a domain with none still has its row.
+    """
     level = (features.where(F.col("metric_name").isin(VALIDITY_METRICS))
              .groupBy("dataset_id", F.col("entity_ref").alias("entity_id")).agg(F.avg("avg_value").alias("level")))
-    paired = scores.join(level, ["dataset_id", "entity_id"]).select("domain", "risk_score", "level")
+    paired = scores.join(level, ["dataset_id", "entity_id"], "left").select("domain", "risk_score", "level")
     return paired.groupBy("domain").applyInPandas(_validity, VALIDITY_SCHEMA)
 
 

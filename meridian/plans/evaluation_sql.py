@@ -275,11 +275,11 @@ pairs AS (
 ),
 tau AS (SELECT domain, sum(s) AS cd, count(*) AS n0, count(*) FILTER (WHERE tx) AS n1, count(*) FILTER (WHERE ty) AS n2
         FROM pairs GROUP BY 1)
-SELECT sp.domain, sp.n,
+SELECT d.domain, coalesce(sp.n, 0) AS n,
        CASE WHEN sp.n >= 3 AND varied THEN rho END AS spearman,
        CASE WHEN sp.n >= 3 AND varied AND (n0 - n1) * (n0 - n2) > 0 THEN cd / sqrt((n0 - n1) * (n0 - n2)) END AS tau,
-       CASE WHEN sp.n < 3 THEN 'too few entities' END AS note
-FROM sp LEFT JOIN tau USING (domain)
+       CASE WHEN coalesce(sp.n, 0) < 3 THEN 'too few entities' END AS note
+FROM (SELECT DISTINCT domain FROM risk) d LEFT JOIN sp USING (domain) LEFT JOIN tau USING (domain)
 """
 
 LEAVE_ONE_OUT_STABILITY_SQL = "WITH " + RISK_CORE + """,

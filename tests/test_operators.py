@@ -13,6 +13,7 @@ from meridian.operators import analytics as A
 from meridian.operators import documents as D
 from meridian.operators import evaluation as E
 from meridian.operators import insight as I
+from meridian.operators import retrieval as R
 from meridian.operators import series as S
 from meridian.operators import uploads as U
 from meridian.operators.anomaly import isolation_scores
@@ -220,3 +221,36 @@ def test_zscore_ignores_constant_and_short_series(spark):
     got = _zscore_flags(pts, ["k"]).collect()
     assert [(r.k, r.anomaly_date.day) for r in got] == [("x", 20)]
     assert got[0].severity == "high"
+
+
+def test_validity_keeps_domains_without_levels(spark):
+    scores = spark.createDataFrame([(1, "assets", f"E{i}", float(i)) for i in range(4)] + [(1, "maintenance", "M", 5.0)],
+                                   "dataset_id long, domain string, entity_id string, risk_score double")
+    features = spark.createDataFrame([(1, "assets", f"E{i}", "breakdowns", float(i * i)) for i in range(4)],
+                                     "dataset_id long, domain string, entity_ref string, metric_name string, avg_value double")
+    got = {r["domain"]: tuple(r)[1:] for r in E.convergent_validity(scores, features).collect()}
+    assert got["assets"][0] == 4 and got["assets"][1:3] == pytest.approx((1, 1)) and got["maintenance"] == (0, None, None, "too few entities")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_match_in_either_mode(spark, ansi):
+    vector = [1.0] + [0.0] * 383
+    question = (1, 1, vector), (2, 1, [-x for x in vector]), (3, 2, vector)
+    questions = spark.createDataFrame(question, "question_id long, dataset_id long, embedding array<float>")
+    chunks = spark.createDataFrame([(7, 1, vector)], "chunk_id long, dataset_id long, embedding array<float>")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {r["question_id"]: (r["status"], r["chunk_ids"]) for r in R.retrieve_passages(questions, chunks).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == {1: ("ok", [7]), 2: ("no_match", []), 3: ("no_documents", [])}
+
+
+def test_metric_without_name_is_an_error(spark):
+    mapping = spark.createDataFrame([("f.csv", "made", 0, "assets", "", "metric"), ("f.csv", "unit", 1, "assets", None, "entity")],
+                                    "file_name string, column_name string, position int, domain string, metric_name string, role string")
+    profiles = spark.createDataFrame([("f.csv", c, 0, 9, 1.0) for c in ("made", "unit")],
+                                     "file_name string, column_name string, null_count long, total long, numeric_rate double")
+    checks = spark.createDataFrame([("f.csv", "ok", 9)], "file_name string, status string, data_lines long")
+    assert [(r["column_name"], r["code"]) for r in U.validate_upload(mapping, profiles, checks).collect()] == [("made", "missing_metric_name")]
