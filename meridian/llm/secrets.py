@@ -14,6 +14,7 @@ is held down by Benjamini and Hochberg's rule over the whole table.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ HEX = "[0-9a-f]{16,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
+BLOCK = 64
 LENGTHS = (20, 32, 48, 96)
 FALSE_SHARE = 0.001
 STEPS = 10  # classes of p-values for each power of ten
@@ -38,13 +40,33 @@ DIGITS = (0.18, 0.2, 0.02, 0.37, "[0-4]+|[5-9]+")
 WORD_CAPITALS = (0.013, 0.043)
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, though lambdas inside ``body`` use it again and again."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running_starts(steps: Column) -> Column:
+    """The sum of all numbers before each block of BLOCK numbers."""
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int")),
+                         lambda b: F.aggregate(F.slice(steps, b * BLOCK + 1, F.lit(BLOCK)), F.lit(0), lambda total, x: total + x))
+    return F.aggregate(blocks, F.array(F.lit(0)), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+
+
 def find(text: str, pattern: str) -> Column:
     """Start, end and content of all matches of a pattern in a column."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    size = lambda total, x: total + F.char_length(x)
-    start = lambda i: F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), size) + F.aggregate(F.slice(hits, 1, i), F.lit(0), size)
-    return F.transform(hits, lambda h, i: F.struct(start(i).alias("start"), (start(i) + F.char_length(h)).alias("end"), h.alias("content")))
+    def place(hits: Column, gaps: Column) -> Column:
+        steps = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: gap + F.char_length(hit))
+
+        def placed(steps: Column, before: Column) -> Column:
+            start = lambda i: F.get(before, F.floor(i / BLOCK).cast("int")) + F.aggregate(
+                F.slice(steps, i - i % BLOCK + 1, i % BLOCK), F.lit(0), lambda total, x: total + x) + F.get(gaps, i)
+            starts = F.transform(hits, lambda h, i: start(i))
+            return F.zip_with(starts, hits, lambda s, h: F.named_struct(F.lit("start"), s, F.lit("end"), s + F.char_length(h), F.lit("content"), h))
+
+        return bind(steps, lambda steps: bind(running_starts(steps), lambda before: placed(steps, before)))
+
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: bind(gaps, lambda gaps: place(hits, gaps)))
 
 
 def _spans(found: Column, kind: str) -> Column:
@@ -80,25 +102,30 @@ def _of_one_alphabet(content: Column) -> Column:
 
 def _tested(token: Column) -> Column:
     """A token's span with its length and the combined chance to look so random if it is made of words."""
-    content = token["content"]
-    n = F.char_length(content).cast("double")
-    codes = F.transform(F.split(content, ""), lambda c: F.ascii(c).cast("double"))
+    codes = F.transform(F.split(token["content"], ""), lambda c: F.ascii(c).cast("double"))
+    mean = lambda codes: F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / F.size(codes)
+    chance = bind(codes, lambda codes: bind(mean(codes), lambda mean: _chance(token["content"], codes, mean)))
+    return F.struct(token["start"].alias("start"), token["end"].alias("end"), F.char_length(token["content"]).alias("length"),
+                    F.greatest(chance, F.lit(1e-30)).alias("chance"))
+
+
+def _chance(content: Column, codes: Column, mean: Column) -> Column:
+    """The combined chance of a token, from the codes of its characters and their mean."""
+    n = F.size(codes).cast("double")
     letters = F.when(content.rlike("^[0-9A-Fa-f]+$"), 16.0).when(content.rlike("^[A-Z2-7=]+$"), 32.0).otherwise(64.0)
     squares = F.aggregate(F.array_distinct(codes), F.lit(0.0), lambda s, c: s + F.pow(n - F.size(F.array_remove(codes, c)), F.lit(2.0)))
     chi, chi_of_text = letters / n * squares - n, letters * (1 + (n - 1) * TEXT_COINCIDENCE) - n
     even = (chi_of_text - chi) / (letters * F.sqrt(2 * TEXT_COINCIDENCE * (n - 1) / n))
     kind = lambda c: F.when(c >= 97, 3).when(c >= 65, 2).when((c >= 48) & (c <= 57), 1).otherwise(0)
-    pairs = F.slice(F.transform(codes, lambda c, i: F.struct(c.alias("a"), F.get(codes, i + 1).alias("b"))), 1, (n - 1).cast("int"))
-    changes = F.size(F.filter(pairs, lambda p: kind(p["a"]) != kind(p["b"])))
+    firsts, seconds = F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes))
+    changes = F.size(F.filter(F.zip_with(firsts, seconds, lambda a, b: kind(a) != kind(b)), lambda changed: changed))
     runs = (changes - (n - 1) * TEXT_CHANGES) / F.sqrt((n - 1) * TEXT_CHANGES * (1 - TEXT_CHANGES))
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / n
+    add = lambda s, x: s + x
     spread = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - mean) * (c - mean))
-    together = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
+    together = F.aggregate(F.zip_with(firsts, seconds, lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), add)
     serial = F.when(spread > 0, (TEXT_CORRELATION - together / spread) * F.sqrt(n)).otherwise(-5.0)
     mixed = content.rlike("[0-9]") & content.rlike("[A-Za-z]")
-    chance = _tail(F.when(mixed, (even + runs + serial) / math.sqrt(3)).otherwise(_of_one_alphabet(content)))
-    return F.struct(token["start"].alias("start"), token["end"].alias("end"), n.cast("int").alias("length"),
-                    F.greatest(chance, F.lit(1e-30)).alias("chance"))
+    return _tail(F.when(mixed, (even + runs + serial) / math.sqrt(3)).otherwise(_of_one_alphabet(content)))
 
 
 def scan(docs: DataFrame, text_column: str = "text") -> DataFrame:
