@@ -82,7 +82,7 @@ def _value(position: F.Column) -> F.Column:
 def columns_without_numbers(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """Those of the ``wanted`` columns (file_name, separator, position) in which no data line has a number."""
     files = wanted.groupBy("file_name", "separator").agg(F.collect_set("position").alias("positions"))
-    cells = _split(lines, files).select("file_name", F.explode(F.transform(
+    cells = split_lines(lines, files).select("file_name", F.explode(F.transform(
         "positions", lambda p: F.named_struct(F.lit("position"), p, F.lit("number"), U._number(_value(p)).isNotNull()))).alias("cell"))
     return (cells.groupBy("file_name", F.col("cell.position").alias("position")).agg(F.max("cell.number").alias("_any"))
             .where(~F.col("_any")).drop("_any"))
@@ -151,7 +151,7 @@ def load_plans(stored: DataFrame, checks: DataFrame, columns: DataFrame, lines:
         *SUBMISSION, "separator", "metrics", "entities", "time_position", reason.alias("reason"))
 
 
-def _split(lines: DataFrame, files: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data lines of the given files (with their ``separator``), split into fields."""
     body = lines.where((F.col("line_no") > 0) & (U.strip_ws(F.col("line")) != ""))
     return body.join(files, "file_name").withColumn("fields", U._fields(F.col("line"), F.col("separator")))
@@ -170,6 +170,13 @@ def line_chunks(lines: DataFrame) -> DataFrame:
     return chunks.withColumn("before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
 
 
+def place_lines(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Data lines with their ``place`` among the data lines of their file, from 0."""
+    skipped = F.size(F.filter("others", lambda n: n < F.col("line_no")))
+    return (rows.withColumn("chunk", F.shiftright("line_no", CHUNK_BITS)).join(chunks, ["file_name", "chunk"])
+            .withColumn("place", (F.col("before") + F.col("line_no") - F.col("first") - skipped).cast("long")).drop("chunk", "before", "first", "others"))
+
+
 def utc_time(text: F.Column) -> F.Column:
     """A date with or without a time of day, read as UTC; null for any other text."""
     full = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
@@ -183,10 +190,8 @@ def confirmed_readings(lines: DataFrame, plans: DataFrame, chunks: DataFrame) ->
     or ``row_N`` with the line's place among the data lines; further entity
     columns become attributes.  Missing and non-numeric values stay as null.
     """
-    rows = _split(lines, plans.where("reason IS NULL").drop("reason")).withColumn("chunk", F.shiftright("line_no", CHUNK_BITS))
-    rows = rows.join(chunks, ["file_name", "chunk"])
-    skipped = F.size(F.filter("others", lambda n: n < F.col("line_no")))
-    place = (F.col("before") + F.col("line_no") - F.col("first") - skipped).cast("long")
+    rows = place_lines(split_lines(lines, plans.where("reason IS NULL").drop("reason")), chunks)
+    place = F.col("place")
     rest = F.transform(F.slice("entities", 2, F.greatest(F.size("entities"), F.lit(1))),
                        lambda e: F.named_struct(F.lit("key"), e["column_name"], F.lit("value"), _value(e["position"])))
     attributes = F.map_from_entries(F.filter(rest, lambda e: e["value"].isNotNull()))
