@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import anomaly, chat, uploads
 from meridian.plans import documents
-from meridian.sources.store import replace_partitions, replace_scope
+from meridian.sources.store import replace_partitions, replace_scope, stored_table
 
 
 def pages(spark, *rows):
@@ -90,10 +90,9 @@ def test_a_file_split_over_batches_and_runs_is_loaded_whole(spark, tmp_path):
 
 
 def test_a_failing_read_is_not_taken_for_an_empty_table(spark, tmp_path):
-    from meridian import streaming
     path = tmp_path / "table"
-    assert streaming._stored(spark, str(path), "a long").count() == 0
+    assert stored_table(spark, str(path), "a long").count() == 0
     path.mkdir()
     (path / "part-0.parquet").write_bytes(b"no parquet file")
     with pytest.raises(Exception):
-        streaming._stored(spark, str(path), "a long").count()
+        stored_table(spark, str(path), "a long").count()
