@@ -133,6 +133,7 @@ def test_pipeline_takes_effect(spark, folder):
 
 
 @pytest.mark.parametrize("query", [queries.personal_data, queries.piece_ids, queries.document_shards, queries.repeated_passages, queries.language_model_scores,
-                                   queries.near_duplicate_groups, queries.quality_verdicts, queries.secret_spans, queries.benchmark_leaks])
+                                   queries.near_duplicate_groups, queries.quality_verdicts, queries.secret_spans, queries.benchmark_leaks,
+                                   queries.toxicity_scores, corpus_pipeline.run])
 def test_empty_table(spark, tmp_path, query):
     assert query(spark, write(spark, tmp_path, [])).collect() == []
