@@ -221,11 +221,12 @@ def learn_evidence(texts: pa.Array, toxic: np.ndarray) -> Model:
     return Model(of_words.log_odds(toxic), of_grams.log_odds(toxic))
 
 
-def fit(texts: list[str | None], toxic: np.ndarray) -> Model:
+def fit(texts: list[str | None], toxic: np.ndarray, windows: int | None = 3) -> Model:
     """Train a model on labelled texts; without any it gives every text one half.
 
     The network learns from windows whose evidence comes from other texts than
-    their own, part by part.
+    their own, part by part.  Of each text it sees at most ``windows`` windows, the
+    strongest and one of the rest, or all with None; scores always cover all windows.
     """
     column, toxic = pa.array(texts, pa.string()), np.asarray(toxic, float)
     model = learn_evidence(column, toxic)
@@ -241,9 +242,9 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> Model:
             first, end, text = side.windows(bounds)
             strong = np.concatenate(([0], np.cumsum(np.maximum(inputs[:, 0], 0))))
             strong = strong[np.minimum(first + WINDOW, end)] - strong[first]
-            order = np.lexsort((-strong, text))  # each text's two strongest windows and one more
+            order = np.lexsort((-strong, text))
             nth = np.arange(len(text)) - np.searchsorted(text, text)
-            chosen = order[(nth < 2) | (nth == 7)]
+            chosen = order if windows is None else order[(nth < windows - 1) | (nth == 7)]
             shown.append(side.read(inputs, first[chosen], end[chosen]))
             labels.append(known[low + text[chosen]])
     model.network.train(np.concatenate(shown, 1), np.concatenate(labels))
