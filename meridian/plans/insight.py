@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meridian.operators import insight as I
 from meridian.operators import risk as R
 from meridian.operators import views as V
+from meridian.operators.analytics import daily_points
+from meridian.operators.evidence import edge_evidence
 from meridian.plans.ml import ModelInputs, model_inputs
-from meridian.sources.tables import read_table
+from meridian.session import materialize
+from meridian.sources.tables import load_readings, read_table
 
 
 def graph(spark: SparkSession, base: str) -> DataFrame:
@@ -19,6 +22,11 @@ def graph(spark: SparkSession, base: str) -> DataFrame:
 graph_load = graph
 
 
+def graph_edge_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """Each edge of the graph held against the daily series of every dataset."""
+    return edge_evidence(materialize(daily_points(load_readings(spark, base))), graph(spark, base))
+
+
 def _signals(m: ModelInputs) -> DataFrame:
     return I.domain_signals(m.forecasts, m.alerts, m.risk)
 
