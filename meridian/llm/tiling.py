@@ -118,14 +118,15 @@ class Items:
         seeds, whole = hash_windows(hashes, self.size), fits(bounds, self.size)
         first, end = np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right")
         hit = np.flatnonzero((end > first) & whole[:len(seeds)])
+        equal = end - first
         of_text = np.searchsorted(bounds, hit, "right") - 1
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for t in np.unique(of_text):
             places = hit[slice(*np.searchsorted(of_text, (t, t + 1)))]
-            many = (end - first)[places].sum() > HELD_PAIRS
+            many = equal[places].sum() > HELD_PAIRS
             if many:  # each different seed once tells which items to look at
                 places = places[np.unique(seeds[places], return_index=True)[1]]
-            count = (end - first)[places]
+            count = equal[places]
             place = np.repeat(places, count)
             seed = self.at[np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[places], count)]
             item = np.searchsorted(self.bounds, seed, "right") - 1
