@@ -24,6 +24,32 @@ def test_indexing_a_second_document_keeps_the_first(spark, tmp_path):
         assert sorted(r[0] for r in spark.read.parquet(f"{out}/{table}").select("document_id").collect()) == [1, 2]
 
 
+def test_a_document_that_fails_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    out, embed = str(tmp_path), documents.D.embed_texts
+
+    def stored():
+        return {r["document_id"]: (r["status"], r["error"], r["chunk_count"]) for r in spark.read.parquet(f"{out}/documents").collect()}
+
+    def embed_but_one(chunks):
+        return embed(chunks).withColumn("embedding", F.when(F.col("document_id") != 2, F.col("embedding")))
+
+    monkeypatch.setattr(documents.D, "embed_texts", embed_but_one)
+    rows = pages(spark, (1, 5), (2, 5), (3, 6)).withColumn("text", F.when(F.col("document_id") != 3, F.col("text")).otherwise(" "))
+    status = documents.index_and_store(spark, rows, out)
+    want = {1: ("indexed", None, 1), 2: ("failed", "1 chunks but 0 vectors", 0), 3: ("failed", "No extractable text", 0)}
+    assert stored() == want and status.count() == 3
+    assert [r[0] for r in spark.read.parquet(f"{out}/chunks").select("document_id").collect()] == [1]
+
+    def stop(chunks):
+        assert stored()[4][0] == "processing"
+        raise RuntimeError("no room left " * 200)
+
+    monkeypatch.setattr(documents.D, "embed_texts", stop)
+    with pytest.raises(RuntimeError):
+        documents.index_and_store(spark, pages(spark, (4, 5)), out)
+    assert stored() == want | {4: ("failed", ("no room left " * 200)[:1000], 0)}
+
+
 def test_deleting_the_only_document_of_a_dataset(spark, tmp_path):
     rows = pages(spark, (1, 5), (2, 6))
     chunks = rows.withColumn("chunk_id", F.col("page_id"))
