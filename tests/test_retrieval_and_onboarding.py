@@ -1,6 +1,9 @@
 """Approximate search against exact search, and onboarding jobs over the stored drops."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +72,22 @@ def test_document_hits_split_into_right_and_wrong_passages(spark, sf001):
     for group in {g for g, _ in hits}:
         rates = [rows[group, k]["document_hit_rate"] for k in (1, 3, 5)]
         assert rates == sorted(rates) and rates[-1] > 0
+
+
+def test_search_task_holds_few_distances_at_a_time():
+    """Random vectors with many exact copies: the nearest of all pairs, in less room than all distances take."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 8))[rng.integers(0, 1000, 4000)]
+    chunks = pd.DataFrame({"chunk_id": rng.permutation(4000), "embedding": list(vectors)})
+    asked = pd.DataFrame({"question_id": np.arange(3000), "embedding": list(rng.normal(size=(3000, 8)))})
+    tracemalloc.start()
+    got = RV._local_topk(5)(chunks, asked)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 4000 * 8
+    assert got.groupby("question_id").size().tolist() == [5] * 3000
+    for q in range(0, 3000, 300):
+        x = asked["embedding"][q]
+        dist = 1 - vectors @ x / np.linalg.norm(vectors, axis=1) / np.linalg.norm(x)
+        want = sorted(zip(dist.round(12), chunks["chunk_id"]))[:5]
+        assert got.loc[got["question_id"] == q, "chunk_id"].tolist() == [c for _, c in want]
