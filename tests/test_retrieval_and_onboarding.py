@@ -32,6 +32,13 @@ def test_approximate_search_recall_and_exact_distances(spark, odd):
         assert r.distance == pytest.approx(1 - q @ c / (np.linalg.norm(q) * np.linalg.norm(c)), abs=1e-5)
 
 
+def test_approximate_search_makes_no_row_for_each_pair(spark, odd):
+    """Questions meet the chunks of a cell inside tasks; a join on cells would write both vectors once for each pair."""
+    found = RV.approximate_vector_search(read_table(spark, odd, "questions"), D.valid_chunks(read_table(spark, odd, "chunk_store")))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("cell#" in line for line in joins)
+
+
 def test_exact_search_ranks_are_dense_and_sorted(spark, odd):
     rows = RV.exact_vector_search(read_table(spark, odd, "questions"),
                                   D.valid_chunks(read_table(spark, odd, "chunk_store"))).collect()
