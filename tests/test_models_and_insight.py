@@ -3,10 +3,14 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators import anomaly as N
+from meridian.operators import evaluation as E
 from meridian.operators import insight as I
+from meridian.operators import risk as R
 from meridian.operators import series as S
 
 
@@ -63,3 +67,34 @@ def test_mirror_roots_merge_into_one_loop(spark):
     assert "feedback loop" in text["maintenance"].narrative
     assert text["maintenance"].recommendation.startswith("Change one of the two, best repair cost")
     assert "finance" not in text  # lit, but no edge leaves it, so it roots no insight
+
+
+COMPONENTS = "dataset_id long, domain string, entity_id string, trend double, vol double, anom double"
+
+
+def test_leave_one_out_equals_rescoring_without_each_entity(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i % 3, d, f"e{i}", *map(float, v)) for d, n, top in (("assets", 40, 50), ("maintenance", 12, 2), ("quality", 3, 1), ("finance", 2, 9))
+            for i, v in enumerate(rng.integers(0, top, (n, 3)))]
+    got = {r["domain"]: r for r in E.leave_one_out_stability(spark.createDataFrame(rows, COMPONENTS)).collect()}
+    table = pd.DataFrame(rows, columns=["dataset_id", "domain", "entity_id", "trend", "vol", "anom"])
+    assert set(got) == {"assets", "maintenance", "quality"}
+    for domain, r in got.items():
+        part = table[table["domain"] == domain]
+        base, shifts, taus = E._score(part, R.WEIGHTS), [], []
+        for i in range(len(part)):
+            keep = np.arange(len(part)) != i
+            new = E._score(part[keep], R.WEIGHTS)
+            shifts.extend(abs(new - base[keep]))
+            taus.append(E.kendall_tau_b(base[keep], new))
+        taus = [t for t in taus if t is not None]
+        assert (r["entities"], r["mean_shift"], r["max_shift"]) == pytest.approx((len(part), np.mean(shifts), max(shifts)))
+        assert r["mean_tau"] == (pytest.approx(np.mean(taus)) if taus else None)
+
+
+def test_leave_one_out_takes_no_pass_for_each_entity(spark):
+    """With 200,000 entities, a pass over all for each of them would take days."""
+    entities = spark.range(200_000).selectExpr("1L AS dataset_id", "'assets' AS domain", "string(id) AS entity_id", "double(id) AS trend",
+                                               "double(id % 1000) AS vol", "double(id % 7) AS anom")
+    row = E.leave_one_out_stability(entities).first()
+    assert row["entities"] == 200_000 and row["max_shift"] == pytest.approx(0.01) and 0.9999 < row["mean_tau"] <= 1
