@@ -74,7 +74,9 @@ def _load_files(spark: SparkSession, lines: DataFrame, datasets: DataFrame, out:
         return
     ids = stored_table(spark, f"{out}/dataset_ids", IDS_SCHEMA)
     begun = [r.dataset_id for r in ids.join(due, "file_name", "left_semi").collect()]  # of files loaded in part
-    ob = Onboarding(lines.join(due, "file_name", "left_semi"), datasets.select("dataset_id"))
+    # a batch is archived in few files; every later step reads the lines again and needs them in many parts
+    spread = materialize(lines.join(due, "file_name", "left_semi").repartition("file_name", "line_no"))
+    ob = Onboarding(spread, datasets.select("dataset_id"))
     new = U.assign_dataset_ids(ob.loadable_files().join(ids, "file_name", "left_anti"),
                                datasets.select("dataset_id").unionByName(ids.select("dataset_id")))
     materialize(new.select("file_name", F.col("dataset_id").cast("long"))).write.mode("append").parquet(f"{out}/dataset_ids")

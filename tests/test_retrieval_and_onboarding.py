@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import documents as D
 from meridian.operators import retrieval as RV
+from meridian.operators import uploads as U
 from meridian.plans import evaluation, uploads
 from meridian.sources.tables import read_table
 
@@ -98,3 +99,13 @@ def test_search_task_holds_few_distances_at_a_time():
         dist = 1 - vectors @ x / np.linalg.norm(vectors, axis=1) / np.linalg.norm(x)
         want = sorted(zip(dist.round(12), chunks["chunk_id"]))[:5]
         assert got.loc[got["question_id"] == q, "chunk_id"].tolist() == [c for _, c in want]
+
+
+def test_cells_are_not_shuffled_to_learn_their_columns(spark):
+    """One row for each file and column goes to the lines, not the lines to them."""
+    lines = spark.createDataFrame([("a.csv", i, line, None) for i, line in enumerate(["x,y", "1,2", "3,", "5,6"])],
+                                  "file_name string, line_no int, line string, received_at timestamp")
+    found = U.column_cells(lines, U.clean_upload_columns(lines))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") >= 2
+    assert {(r["column_name"], r["line_no"], r["value"]) for r in found.collect()} == {
+        ("x", 1, "1"), ("y", 1, "2"), ("x", 2, "3"), ("y", 2, None), ("x", 3, "5"), ("y", 3, "6")}
