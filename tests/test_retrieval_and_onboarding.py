@@ -33,9 +33,11 @@ def test_approximate_search_recall_and_exact_distances(spark, odd):
         assert r.distance == pytest.approx(1 - q @ c / (np.linalg.norm(q) * np.linalg.norm(c)), abs=1e-5)
 
 
-def test_approximate_search_makes_no_row_for_each_pair(spark, odd):
+def test_approximate_search_makes_no_row_for_each_pair(spark):
     """Questions meet the chunks of a cell inside tasks; a join on cells would write both vectors once for each pair."""
-    found = RV.approximate_vector_search(read_table(spark, odd, "questions"), D.valid_chunks(read_table(spark, odd, "chunk_store")))
+    rows = [(1, i, [float(i % 7), 1.0, float(i % 3)]) for i in range(40)]
+    questions, chunks = (spark.createDataFrame(rows, f"dataset_id long, {key} long, embedding array<float>") for key in ("question_id", "chunk_id"))
+    found = RV.approximate_vector_search(questions, chunks)
     joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     assert joins and not any("cell#" in line for line in joins)
 
