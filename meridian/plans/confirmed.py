@@ -76,12 +76,12 @@ def load_files(spark: SparkSession, base: str, store: str, drops: Drops | None =
     plans = materialize(C.load_plans(versions, drops.checks, drops.columns, drops.lines).join(done, C.SUBMISSION, "left_anti"))
     readings = materialize(C.confirmed_readings(drops.lines, plans, materialize(C.line_chunks(drops.lines))))
     loaded = plans.where("reason IS NULL").select(*FILE)
-    replace_scope(readings, f"{store}/readings", None, ("dataset_id", "domain", "file_name"), within=loaded)
+    replace_scope(readings, f"{store}/readings", None, ("dataset_id", "domain", "file_name"), within=loaded, stored=True)
     entries = versions.join(plans.where("reason IS NULL").select(*C.SUBMISSION), C.SUBMISSION, "left_semi")
     later, registry = F.col("status") == "added_later", registry_features_frame(spark)
     records = M.entry_records(entries.where(~later), registry, keys=("dataset_id", "file_name")).unionByName(
         M.entry_records(entries.where(later), registry, "added_later", ("dataset_id", "file_name")))
-    replace_scope(records, f"{store}/feature_records", None, ("dataset_id", "file_name"), within=loaded)
+    replace_scope(records, f"{store}/feature_records", None, ("dataset_id", "file_name"), within=loaded, small=True)
     counts = readings.groupBy(*FILE).agg(F.count("*").alias("readings"))
     report = materialize(plans.join(counts, FILE, "left").select(*C.SUBMISSION, "reason", F.coalesce("readings", F.lit(0)).cast("long").alias("readings")))
     append_rows(report, f"{store}/file_loads")
@@ -127,20 +127,21 @@ class MergedInputs(ModelInputs):
     def features(self) -> DataFrame:
         return self._features
 
-    def _merged(self, parts: DataFrame, *keys: str) -> DataFrame:
+    def _merged(self, parts: DataFrame, keys: list[str], *more: F.Column) -> DataFrame:
         return self._keep(parts.groupBy(*keys).agg(
-            F.sum("row_count").alias("row_count"), F.countDistinct("entity_ref").alias("distinct_entities"),
-            F.sum(F.col("row_count") - F.col("value_count")).alias("null_value_count"), F.sum("sum_value").alias("sum_value"),
-            (F.sum("sum_value") / F.nullif(F.sum("value_count"), F.lit(0))).alias("avg_value"),
-            F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.min("entity_ref").alias("first_entity")))
+            F.sum("row_count").alias("row_count"), F.sum("sum_value").alias("sum_value"),
+            (F.sum("sum_value") / F.nullif(F.sum("value_count"), F.lit(0))).alias("avg_value"), *more))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._merged(self.parts.where("day IS NOT NULL"), *A.METRIC_KEY, "day")
+        return self._merged(self.parts.where("day IS NOT NULL"), [*A.METRIC_KEY, "day"])
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return self._merged(self.parts, *A.METRIC_KEY)
+        return self._merged(
+            self.parts, A.METRIC_KEY, F.countDistinct("entity_ref").alias("distinct_entities"),
+            F.sum(F.col("row_count") - F.col("value_count")).alias("null_value_count"),
+            F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.min("entity_ref").alias("first_entity"))
 
 
 def readings_of(spark: SparkSession, base: str, store: str, ids: list[int]) -> DataFrame:
@@ -175,7 +176,7 @@ def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
     new = materialize(new)
     ids = [r[0] for r in new.select("dataset_id").distinct().collect()]
     before, files = stored.where(F.col("dataset_id").isin(ids)), new.select(*FILE).distinct()
-    parts = materialize(before.join(files, FILE, "left_anti").unionByName(new))
+    parts = new if stored.isEmpty() else materialize(before.join(files, FILE, "left_anti").unionByName(new))
 
     readings, others = readings_of(spark, base, store, ids), None
     if not first:
@@ -196,7 +197,7 @@ def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
         write_with_registry(spark, results["anomalies"], store, "anomalies", "anomaly_detection", "anomaly", ids, {"z_cut": N.Z_CUT})
         scores = R.risk_scores(*(stored_table(spark, f"{store}/{name}", results[name].schema) for name in ("entity_features", "anomalies")))
         write_with_registry(spark, scores, store, "risk_scores", "unsupervised_risk", "risk", None, {"weights": R.WEIGHTS})
-        replace_scope(new, path, None, ("dataset_id", "file_name"), within=files)
+        replace_scope(new, path, None, ("dataset_id", "file_name"), within=files, stored=True)
     return refresh_report(new.where(F.col("file_name") != HUB), {name: stored_table(spark, f"{store}/{name}", df.schema) for name, df in results.items()})
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meridian.functions import spread_groups
 from meridian.session import materialize
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain")) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain"),
+                       small: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Dynamic partition overwrite: partitions of other datasets (or domains) already
@@ -17,9 +19,11 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | tup
     idempotent and never touches the rest of the table.  Rows are rebalanced on
     the partition columns first (adaptive execution splits oversized partitions
     and merges small ones), so each partition gets a few well-sized files rather
-    than one file per task.
+    than one file per task.  Thousands of ``small`` partitions would all be merged
+    into one task that opens file after file; these are dealt over all cores instead.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+    dealt = spread_groups(df, list(partition_cols)) if small else df.hint("rebalance", *partition_cols)
+    (dealt.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))
@@ -60,24 +64,27 @@ def stored_table(spark: SparkSession, path: str, schema: str | StructType) -> Da
 
 
 def replace_scope(df: DataFrame, path: str, scope: list[int] | None,
-                  partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain"), within: DataFrame | None = None) -> None:
+                  partition_cols: list[str] | tuple[str, ...] = ("dataset_id", "domain"), within: DataFrame | None = None,
+                  small: bool = False, stored: bool = False) -> None:
     """Like :func:`replace_partitions`, and empties partitions in scope that ``df`` no longer holds.
 
     ``scope`` lists dataset ids; ``None`` is every dataset.  ``within`` narrows the
     scope further, to partitions whose values match one of its rows.  Only
-    partition names are gathered on the driver.
+    partition names are gathered on the driver.  ``df`` is stored first, as it may
+    read ``path``, unless it is ``stored`` elsewhere already.  ``small`` is as in
+    :func:`replace_partitions`.
     """
     spark, stale = df.sparkSession, set()
-    df = materialize(df)
+    df = df if stored else materialize(df)
     if path_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path)  # may hold no rows yet
+        earlier = spark.read.schema(df.schema).parquet(path)  # may hold no rows yet
         if scope is not None:
-            stored = stored.where(F.col("dataset_id").isin([int(i) for i in scope]))
+            earlier = earlier.where(F.col("dataset_id").isin([int(i) for i in scope]))
         if within is not None:
-            stored = stored.join(within, within.columns, "left_semi")
-        stale = {tuple(r) for r in stored.select(*partition_cols).distinct().collect()}
+            earlier = earlier.join(within, within.columns, "left_semi")
+        stale = {tuple(r) for r in earlier.select(*partition_cols).distinct().collect()}
         stale -= {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
-    replace_partitions(df, path, partition_cols)
+    replace_partitions(df, path, partition_cols, small)
     _clear(spark, path, [dict(zip(partition_cols, values)) for values in stale])
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from meridian.operators import anomaly, chat, uploads
 from meridian.plans import documents
+from meridian.session import materialize
+from meridian.sources import store
 from meridian.sources.store import replace_partitions, replace_scope, stored_table
 
 
@@ -122,3 +124,18 @@ def test_a_failing_read_is_not_taken_for_an_empty_table(spark, tmp_path):
     (path / "part-0.parquet").write_bytes(b"no parquet file")
     with pytest.raises(Exception):
         stored_table(spark, str(path), "a long").count()
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path):
+    path = f"{tmp_path}/records"
+    rows = spark.range(200).select((F.col("id") % 5).alias("dataset_id"), F.col("id").alias("file_name"), F.lit("made up").alias("note"))
+    replace_scope(rows, path, None, ("dataset_id", "file_name"), small=True)
+    files = spark.read.parquet(path).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"), "file_name").collect()
+    assert len(files) == 200 and len({f["task"] for f in files}) > 1
+
+
+def test_a_stored_table_is_not_copied_before_it_is_written(spark, tmp_path, monkeypatch):
+    rows = materialize(spark.createDataFrame([(1, "assets", 1), (2, "assets", 3)], "dataset_id long, domain string, n int"))
+    monkeypatch.setattr(store, "materialize", lambda df: pytest.fail("copied again"))
+    replace_scope(rows, f"{tmp_path}/rows", None, stored=True)
+    assert sorted(r["n"] for r in spark.read.parquet(f"{tmp_path}/rows").collect()) == [1, 3]
