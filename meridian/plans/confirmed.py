refresh_after_load: keep totals per entity and per day

Symptom: A refresh copied and merged nearly as many partial results as there are readings.
Evidence: With 2.6 million readings and 400,005 dropped lines, 3.5 million partial results were written twice and read five times. They were kept for each entity on each day, which no result needs.
Fix: One pass now keeps totals per entity and totals per day (table reading_parts, was reading_days). Finished entity features are no longer copied again before they are written. A store from before is refreshed in full once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2846 -> 2272 s, shuffle 4.98 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.28 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 604 -> 417 MB; at 6 GB of input CPU 11599 -> 8094 s, shuffle 29.24 -> 13.25 GB, spill 2.48 -> 0.00 GB, read 25.58 -> 19.18 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 1174 -> 604 MB; with hot keys, at 1 GB of input CPU 2744 -> 2178 s, shuffle 4.76 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.29 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 570 -> 405 MB.

@@ -30,8 +30,8 @@ FILE = ["dataset_id", "file_name"]
 READINGS = ("decision_id long, line_id long, dataset_id long, domain string, entity_ref string, metric_name string, metric_value double, "
             "attributes map<string,string>, recorded_at timestamp, row_idx long, file_name string, submitted_at timestamp")
 LOADS = "dataset_id long, file_name string, submitted_at timestamp, reason string, readings long"
-DAYS = ("dataset_id long, file_name string, submitted_at timestamp, domain string, metric_name string, entity_ref string, day date, "
-        "row_count long, value_count long, sum_value double, min_value double, max_value double")
+PARTS = ("dataset_id long, file_name string, submitted_at timestamp, domain string, metric_name string, by_day boolean, entity_ref string, day date, "
+         "row_count long, value_count long, sum_value double, min_value double, max_value double")
 REQUESTS = ("request_id long, dataset_id long, file_name string, position int, domain string, metric_name string, requested_at timestamp, "
             "outcome string")
 HUB = "stored readings"
@@ -109,10 +109,17 @@ def collect_skipped(spark: SparkSession, base: str, store: str) -> DataFrame:
     return judged
 
 
-def day_parts(readings: DataFrame) -> DataFrame:
-    """Partial results of each file: readings per entity, metric and UTC day, undated ones under a null day."""
-    return readings.groupBy(*C.SUBMISSION, "domain", "metric_name", "entity_ref", utc_day("recorded_at").alias("day")).agg(
-        F.count("*").alias("row_count"), F.count("metric_value").alias("value_count"), F.sum("metric_value").alias("sum_value"),
+def file_parts(readings: DataFrame) -> DataFrame:
+    """Partial results of each file and metric, once per entity and once per UTC day (``by_day``), undated readings under a null day.
+
+    Nothing needs the readings of one entity on one day, of which there are often as many as readings.
+    """
+    series = [*C.SUBMISSION, "domain", "metric_name"]
+    dated = readings.select(*series, "entity_ref", utc_day("recorded_at").alias("day"), "metric_value")
+    parts = dated.groupingSets([[*series, "entity_ref"], [*series, "day"]], *series, "entity_ref", "day")
+    return parts.agg(
+        (F.grouping("entity_ref") == 1).alias("by_day"), F.count("*").alias("row_count"),
+        F.count("metric_value").alias("value_count"), F.sum("metric_value").alias("sum_value"),
         F.min("metric_value").alias("min_value"), F.max("metric_value").alias("max_value"))
 
 
@@ -134,12 +141,12 @@ class MergedInputs(ModelInputs):
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._merged(self.parts.where("day IS NOT NULL"), [*A.METRIC_KEY, "day"])
+        return self._merged(self.parts.where("by_day AND day IS NOT NULL"), [*A.METRIC_KEY, "day"])
 
     @cached_property
     def rollup(self) -> DataFrame:
         return self._merged(
-            self.parts, A.METRIC_KEY, F.countDistinct("entity_ref").alias("distinct_entities"),
+            self.parts.where("NOT by_day"), A.METRIC_KEY, F.countDistinct("entity_ref").alias("distinct_entities"),
             F.sum(F.col("row_count") - F.col("value_count")).alias("null_value_count"),
             F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.min("entity_ref").alias("first_entity"))
 
@@ -154,7 +161,7 @@ def readings_of(spark: SparkSession, base: str, store: str, ids: list[int]) -> D
 def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
     """Load newly confirmed files and bring the stored results of their datasets up to date.
 
-    Files are reduced to partial results (``reading_days``), which are kept.
+    Files are reduced to partial results (``reading_parts``), which are kept.
     Metrics, trend, forecasts and alerts of the datasets concerned come from merged
     partial results; entity features are computed anew only for entities that the
     files touch.  Risk compares all entities of a domain, so it is scored again from
@@ -164,15 +171,15 @@ def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
     Returns one row for each dataset and domain with new readings.
     """
     load_files(spark, base, store)
-    path, datasets = f"{store}/reading_days", load_datasets(spark, base)
-    stored = stored_table(spark, path, DAYS)
+    path, datasets = f"{store}/reading_parts", load_datasets(spark, base)
+    stored = stored_table(spark, path, PARTS)
     loads = stored_table(spark, f"{store}/file_loads", LOADS).where("readings > 0")
     pending = loads.groupBy(*FILE).agg(F.max("submitted_at").alias("submitted_at")).join(stored, C.SUBMISSION, "left_anti")
-    new = day_parts(stored_table(spark, f"{store}/readings", READINGS).join(pending, C.SUBMISSION, "left_semi"))
+    new = file_parts(stored_table(spark, f"{store}/readings", READINGS).join(pending, C.SUBMISSION, "left_semi"))
     first = stored.where(F.col("file_name") == HUB).isEmpty()
     if first:
         hub = load_readings(spark, base).withColumns({"file_name": F.lit(HUB), "submitted_at": F.lit(None).cast("timestamp")})
-        new = new.unionByName(day_parts(hub))
+        new = new.unionByName(file_parts(hub))
     new = materialize(new)
     ids = [r[0] for r in new.select("dataset_id").distinct().collect()]
     before, files = stored.where(F.col("dataset_id").isin(ids)), new.select(*FILE).distinct()
@@ -180,7 +187,7 @@ def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
 
     readings, others = readings_of(spark, base, store, ids), None
     if not first:
-        touched = materialize(new.unionByName(before.join(files, FILE, "left_semi")).select(*A.ENTITY_KEY).distinct())
+        touched = materialize(new.unionByName(before.join(files, FILE, "left_semi")).where("NOT by_day").select(*A.ENTITY_KEY).distinct())
         readings = readings.join(touched, A.ENTITY_KEY, "left_semi")
         others = spark.read.parquet(f"{store}/entity_features").where(F.col("dataset_id").isin(ids)).join(touched, A.ENTITY_KEY, "left_anti")
     features = A.entity_features(readings, datasets)
@@ -192,7 +199,7 @@ def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
                "forecasts": inputs.forecasts_plan, "anomalies": inputs.alerts}
     if ids:
         for name in ("domain_metrics", "daily_trend", "entity_features"):
-            replace_scope(results[name], f"{store}/{name}", ids)
+            replace_scope(results[name], f"{store}/{name}", ids, stored=name == "entity_features")
         write_with_registry(spark, results["forecasts"], store, "forecasts", "forecasting", "forecast", ids, {"horizon": S.HORIZON})
         write_with_registry(spark, results["anomalies"], store, "anomalies", "anomaly_detection", "anomaly", ids, {"z_cut": N.Z_CUT})
         scores = R.risk_scores(*(stored_table(spark, f"{store}/{name}", results[name].schema) for name in ("entity_features", "anomalies")))
@@ -204,7 +211,7 @@ def refresh(spark: SparkSession, base: str, store: str) -> DataFrame:
 def refresh_report(new: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
     """Per dataset and domain with new partial results: readings added, and the size of each stored result."""
     keys, count = ["dataset_id", "domain"], F.count("*")
-    report = new.groupBy(*keys).agg(F.sum("row_count").alias("readings_added"))
+    report = new.where("by_day").groupBy(*keys).agg(F.sum("row_count").alias("readings_added"))
     for table, *sizes in (("domain_metrics", count.alias("metrics"), F.sum("sum_value").alias("value_total")),
                           ("daily_trend", count.alias("trend_days"), F.max("day").alias("last_day")), ("entity_features", count.alias("features")),
                           ("forecasts", count.alias("forecasts")), ("anomalies", F.count("anomaly_date").alias("alerts"))):

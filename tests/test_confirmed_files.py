@@ -159,6 +159,20 @@ def test_refresh_equals_full_run(spark, tmp_path):
     assert results == {name: rows(spark.read.parquet(f"{store}/{name}")) for name in full}
 
 
+def test_partial_results_dont_multiply_entities_by_days(spark):
+    """One row per entity and one per day, from which the totals of all readings follow, odd ones included."""
+    readings = [(1, "f.csv", moment(1), "assets", f"E{e}", "made", float(e * d), moment(d)) for e in range(20) for d in range(1, 16)]
+    readings += [(1, "f.csv", moment(1), "assets", None, "made", 3.0, moment(1)), (1, "f.csv", moment(1), "assets", "E1", "made", 2.5, None),
+                 (1, "f.csv", moment(1), "assets", "E2", "made", None, moment(20)), (2, "f.csv", moment(1), "assets", "E2", "made", None, None)]
+    df = spark.createDataFrame(readings * 2, "dataset_id long, file_name string, submitted_at timestamp, domain string, entity_ref string, "
+                                             "metric_name string, metric_value double, recorded_at timestamp")
+    parts = materialize(P.file_parts(df))
+    assert parts.groupBy("dataset_id", "by_day").count().sort("dataset_id", "by_day").collect() == [(1, False, 21), (1, True, 17), (2, False, 1), (2, True, 1)]
+    merged = P.MergedInputs(parts, None, None)
+    for got, expected in ((merged.daily, A.daily_points(df)), (merged.rollup, A.metric_rollup(df))):
+        assert rows(got.select(*expected.columns)) == rows(expected)
+
+
 def clean_columns(header, body):
     """Final name by position of the columns that are kept."""
     names, used = {}, set()
