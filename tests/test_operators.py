@@ -29,6 +29,20 @@ def _slope(ys):
     return float(np.polyfit(x, np.asarray(ys, dtype=float), 1)[0])
 
 
+def test_metric_rollup_sums_up_entities_before_it_looks_for_a_name(spark):
+    """Missing entities and values count as before, and readings are hashed, not sorted."""
+    data = [(1, "assets", f"E{i % 7}", "made", float(i % 5) if i % 4 else None) for i in range(100)]
+    data += [(1, "assets", None, "made", 9.0), (1, "assets", "E0", "empty", None), (2, None, None, None, None), (2, None, None, None, 1.5)]
+    df = spark.createDataFrame(data * 2, "dataset_id long, domain string, entity_ref string, metric_name string, metric_value double")
+    rollup = A.metric_rollup(df)
+    direct = df.groupBy(*A.METRIC_KEY).agg(
+        F.count("*"), F.countDistinct("entity_ref"), F.count_if(F.col("metric_value").isNull()), F.sum("metric_value"),
+        F.avg("metric_value"), F.min("metric_value"), F.max("metric_value"), F.min("entity_ref"))
+    assert sorted(map(tuple, rollup.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+    first_read = [x for x in rollup._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate" in x][-1]
+    assert "HashAggregate" in first_read and "entity_ref" in first_read
+
+
 def test_ordered_group_stats_matches_brute_force_with_hot_group(spark):
     rng = random.Random(3)
     rows = []
