top_risks: compare numbers, not names, when readings are sorted

Symptom: Sorting readings for the trend of each entity is the most expensive step of the query, and costs more per reading as tasks get fuller.
Evidence: With 2.6 million readings the sorting stage took 15.4 of 48.4 CPU seconds of tasks. Most comparisons went through dataset, domain, entity and metric names. Two of its sums followed from the number of rows.
Fix: Inside a task, groups are told apart by a hash first; names still decide when hashes are equal. Undated readings sort first without a column of their own, and the two sums are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 503 s, shuffle 0.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 1817 -> 1375 s, shuffle 5.53 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 8.18 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 585 -> 459 s, shuffle 0.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -91,15 +91,15 @@ def ordered_group_stats(df: DataFrame, group_cols: list[str], order_cols: list[s
     exact pairwise-update formulas.  Only the small segment table is windowed.
     """
     keys = list(group_cols) + list(order_cols)
-    ordered = df.select(*keys, value_col).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges = df.select(*keys, value_col).repartitionByRange(*keys)
+    # Any order of the groups will do inside a task; comparing their hashes first spares most comparisons of names.
+    ordered = ranges.withColumn("_group", F.xxhash64(*group_cols)).sortWithinPartitions("_group", *keys)
     pid = F.spark_partition_id()
     pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     y = F.col(value_col)
     seg = (ordered.select(*group_cols, y.alias("_y"), pid.alias("_pid"), pos.alias("_pos"))
            .groupBy(*group_cols, "_pid")
            .agg(F.count(F.lit(1)).alias("_n"),
-                F.min("_pos").alias("_p0"),
-                F.avg("_pos").alias("_px"),
                 F.avg("_y").alias("_my"),
                 F.regr_sxy("_y", "_pos").alias("_sxy"),
                 F.regr_syy("_y", "_pos").alias("_syy"),
@@ -113,7 +113,7 @@ def ordered_group_stats(df: DataFrame, group_cols: list[str], order_cols: list[s
     seg = (seg.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
               .withColumn("n", F.sum("_n").over(whole))
               .withColumn("_ybar", F.sum(F.col("_n") * F.col("_my")).over(whole) / F.col("n")))
-    seg = seg.withColumn("_gx", F.col("_off") + F.col("_px") - F.col("_p0") + F.lit(1.0))
+    seg = seg.withColumn("_gx", F.col("_off") + (F.col("_n") + F.lit(1.0)) / F.lit(2.0))
     merged = seg
     n = F.col("n").cast("double")
     xbar = (n + F.lit(1.0)) / F.lit(2.0)
@@ -134,15 +134,15 @@ def ordered_group_stats(df: DataFrame, group_cols: list[str], order_cols: list[s
 
 
 def reading_order_columns(df: DataFrame) -> DataFrame:
-    """Adds non-null sort keys equal to (recorded_at nulls first, row_idx, reading_id)."""
+    """Adds non-null sort keys for recorded_at, nulls first: ``_ts`` alone, or after ``_dated``."""
     return (df.withColumn("_dated", F.col("recorded_at").isNotNull().cast("int"))
-              .withColumn("_ts", F.coalesce(F.unix_micros("recorded_at"), F.lit(0))))
+              .withColumn("_ts", F.coalesce(F.unix_micros("recorded_at"), F.lit(-2**63))))
 
 
 def entity_features(readings: DataFrame, datasets: DataFrame) -> DataFrame:
     """Per (dataset, domain, entity, metric) over non-null values ordered by time."""
     valued = reading_order_columns(readings.where(F.col("metric_value").isNotNull()))
-    stats = ordered_group_stats(valued, ENTITY_KEY, ["_dated", "_ts", "row_idx", "reading_id"])
+    stats = ordered_group_stats(valued, ENTITY_KEY, ["_ts", "row_idx", "reading_id"])
     return label_with_business(stats, datasets).select(
         "dataset_id", "business_name", "industry", "domain", "entity_ref", "metric_name",
         "obs_count", "avg_value", "std_value", "min_value", "max_value", "last_value", "trend_slope")

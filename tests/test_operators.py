@@ -70,6 +70,21 @@ def test_ordered_group_stats_matches_brute_force_with_hot_group(spark):
             assert got[g]["std_value"] is None and got[g]["trend_slope"] is None
 
 
+def test_entity_features_order_undated_readings_first(spark):
+    """Undated readings precede even those before 1970; the sort in each task tells groups apart by a number, not by names."""
+    old, new = dt.datetime(1960, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    data = [(1, new, 0, 8.0), (2, old, 0, 4.0), (3, None, 7, 2.0), (4, None, 5, 1.0), (5, new, 0, 16.0), (6, new, 9, None)]
+    readings = spark.createDataFrame([(i, 1, "assets", e, "made", v, at, idx) for e in ("E1", "E2", None) for i, at, idx, v in data],
+                                     "reading_id long, dataset_id long, domain string, entity_ref string, metric_name string, "
+                                     "metric_value double, recorded_at timestamp, row_idx long")
+    features = A.entity_features(readings, spark.createDataFrame([(1, "B", None)], "dataset_id long, business_name string, industry string"))
+    got = {r["entity_ref"]: r for r in features.collect()}
+    assert set(got) == {"E1", "E2", None}
+    for r in got.values():
+        assert (r["obs_count"], r["last_value"]) == (5, 16.0) and r["trend_slope"] == pytest.approx(_slope([1.0, 2.0, 4.0, 8.0, 16.0]))
+    assert "Sort [_group" in features._jdf.queryExecution().executedPlan().toString()
+
+
 def test_score_band_boundaries(spark):
     df = spark.createDataFrame([(v,) for v in [0.0, 32.9, 33.0, 65.9, 66.0, 100.0]], "s double")
     got = [r[0] for r in df.select(score_band("s")).collect()]
